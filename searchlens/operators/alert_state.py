@@ -128,3 +128,22 @@ def state_from_deliveries(deliveries: DataFrame) -> DataFrame:
                            F.when(last.isNull(), "FIRING").otherwise("RESOLVED").alias("current_state"),
                            F.count(F.lit(1)).alias("fire_count"))
                       .select(*STATE_COLUMNS))
+
+
+def fold_firings_state(key, batches, state):
+    """Streaming fold of one alert's firings (``applyInPandasWithState``);
+    the same transition as the batch fold."""
+    (name,) = key
+    if state.exists:
+        last_minute, last_fired, last_resolved, current, count = state.get
+        st = AlertState(last_minute, last_fired, last_resolved, current, count)
+    else:
+        st = AlertState()
+    for pdf in batches:
+        for ts in sorted(pdf["evaluated_at"]):
+            step(st, pd.Timestamp(ts), FIRE)
+    if st.fire_count:
+        state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count))
+        yield pd.DataFrame({"alert_name": [name], "last_fired": [st.last_fired],
+                            "last_resolved": [st.last_resolved], "current_state": [st.current_state],
+                            "fire_count": [st.fire_count]})

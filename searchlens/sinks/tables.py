@@ -107,3 +107,10 @@ def append_new(spark: SparkSession, path: str, schema: str, rows: DataFrame, key
     fresh = rows.join(stored, key, "left_anti")
     fresh = fresh.checkpoint(eager=True) if path_exists(spark, path) else fresh
     append_rows(fresh, path)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())

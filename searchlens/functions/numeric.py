@@ -67,3 +67,29 @@ def mean_round(total: Column, count: Column, digits: int = 2) -> Column:
 def money_round(col: Column, digits: int) -> Column:
     """Round a decimal amount half away from zero, keeping decimal(38,6)."""
     return F.round(col.cast("decimal(38,12)"), digits).cast("decimal(38,6)")
+
+
+def div_round(num: Column, den: Column) -> Column:
+    """round(num / den) to a whole number, halves away from zero, for
+    integral inputs of up to 38 digits and den > 0. Exact: the floor
+    division is done on decimal(38,0) through ``pmod``, so no intermediate
+    rounding can tip a result."""
+    n = num.cast("decimal(38,0)")
+    d = den.cast("decimal(38,0)")
+    top = F.abs(n) * 2 + d
+    bottom = d * 2
+    q = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
+    return (F.signum(n).cast("decimal(38,0)") * q).cast("decimal(38,0)")
+
+
+MICRO = 1_000_000
+
+
+def micros(amount: Column) -> Column:
+    """An amount with at most six decimals as whole millionths (exact)."""
+    return (amount.cast("decimal(38,6)") * MICRO).cast("decimal(38,0)")
+
+
+def from_units(units: Column, digits: int) -> Column:
+    """Whole units of 10^-digits back to a decimal(38,6) amount (exact)."""
+    return (units.cast("decimal(38,6)") / F.lit(10 ** digits).cast("decimal(38,0)")).cast("decimal(38,6)")

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.numeric import money_round, pct, strict_long
+from searchlens.functions.numeric import div_round, from_units, micros, pct, strict_long
 from searchlens.functions.timecols import (add_months, add_years, date_lit, hour_start, month_start_date, ntz,
                                            to_date, to_datetime, week_start_date)
 from searchlens.operators.parse import DEFAULT_AS_OF, time_window
@@ -24,10 +24,18 @@ MONITOR_WAREHOUSE = "OBS_MONITOR_WH"
 CREDIT = "decimal(38,6)"
 
 
+RATE_SCALE = 10_000
+
+
 def _usd(rate: float) -> Column:
     return F.lit(str(rate)).cast("decimal(10,4)")
 
 
+def _rate_units(rate: float) -> Column:
+    """Dollars per credit in whole ten-thousandths."""
+    return F.lit(int(round(rate * RATE_SCALE))).cast("decimal(38,0)")
+
+
 def _date_window(df: DataFrame, column: str, start, end) -> DataFrame:
     return df.filter((F.col(column) >= date_lit(start)) & (F.col(column) < date_lit(end)))
 
@@ -55,12 +63,14 @@ def allocate(counts: DataFrame, group: list[str], credits: DataFrame | None, cou
     out = counts.join(totals, group, "inner")
     if credits is not None:
         out = out.join(credits, group, "left")
-    billed = F.col("_credits").cast("decimal(30,6)")
-    share = F.round((billed * F.col(count_col)) / F.col(total_col), 6).cast(CREDIT)
+    # Exact rounding: credits are whole millionths and the share is a ratio
+    # of counts, so both roundings are integer divisions.
+    share_micro = div_round(micros(F.col("_credits")) * F.col(count_col), F.col(total_col))
+    usd_units = div_round(share_micro * _rate_units(rate), F.lit(100 * RATE_SCALE))
     return (out.withColumn(pct_col, pct(F.col(count_col), F.col(total_col)))
                .withColumn(billed_col, F.coalesce(F.col("_credits"), F.lit(0)).cast(CREDIT))
-               .withColumn(share_col, share)
-               .withColumn(usd_col, F.round(F.col(share_col) * _usd(rate), 4).cast(CREDIT))
+               .withColumn(share_col, from_units(share_micro, 6))
+               .withColumn(usd_col, from_units(usd_units, 4))
                .drop("_credits"))
 
 
@@ -130,7 +140,7 @@ def cost_by_service(req: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
     zero = F.lit(0).cast(CREDIT)
     total = F.coalesce(F.col("_total").cast(CREDIT), zero)
     requests = F.coalesce(F.col("monthly_requests"), F.lit(0).cast("long"))
-    per_request = F.when(requests > 0, F.round(total.cast("decimal(30,6)") / requests, 8).cast("double"))
+    per_request = F.when(requests > 0, div_round(micros(total) * 100, requests).cast("double") / 1e8)
     return joined.select(
         "service_name", "usage_month", requests.alias("monthly_requests"),
         F.coalesce(F.col("unique_users"), F.lit(0).cast("long")).alias("unique_users"),
@@ -186,12 +196,13 @@ def compute_cost_attribution(req: DataFrame, metering: DataFrame, as_of=DEFAULT_
               .groupBy(hour_start(F.col("start_time")).alias("hour_bucket")).agg(F.sum("credits_used").alias("_credits")))
     totals = counts.groupBy("hour_bucket").agg(F.sum("request_count").alias("_total"))
     out = counts.join(totals, "hour_bucket").join(hourly, "hour_bucket", "inner")
-    credits = F.col("_credits").cast("decimal(30,6)")
+    cm = micros(F.col("_credits"))
+    n, total = F.col("request_count"), F.col("_total")
+    cost_units = div_round(cm * _rate_units(rate) * n, total * (100 * RATE_SCALE))
     return out.select(
         "hour_bucket", "service_name", "user_name", "role_name", "request_count",
-        F.round((credits * _usd(rate) * F.col("request_count")) / F.col("_total"), 4).cast(CREDIT)
-         .alias("attributed_cost_usd"),
-        F.round((credits * F.col("request_count")) / F.col("_total"), 6).cast(CREDIT).alias("attributed_credits"))
+        from_units(cost_units, 4).alias("attributed_cost_usd"),
+        from_units(div_round(cm * n, total), 6).alias("attributed_credits"))
 
 
 def cost_showback(user_costs: DataFrame) -> DataFrame:
@@ -245,11 +256,15 @@ def budget_burn(metering: DataFrame, warehouse: str = MONITOR_WAREHOUSE, budgets
                        .groupBy(month_start_date(F.to_date("start_time")).alias("usage_month"))
                        .agg(F.sum("credits_used").cast(CREDIT).alias("month_credits")))
     per_budget = monthly.select("usage_month", "month_credits", F.explode(_budget_literal(budgets)).alias("_b"))
-    exact = (F.col("month_credits") * 100) / F.col("_b.quota").cast("decimal(18,6)")
-    reached = F.array_max(F.filter(F.col("_b.triggers"), lambda t: t["pct"] <= F.col("_exact")))
-    return (per_budget.withColumn("_exact", exact)
+    # Percent = credits * 100 / quota, compared and rounded in exact integers.
+    used = micros(F.col("month_credits")) * 100
+    quota = micros(F.col("_b.quota"))
+    reached = F.array_max(F.filter(F.col("_b.triggers"),
+                                   lambda t: t["pct"].cast("decimal(38,0)") * F.col("_quota") <= F.col("_used")))
+    return (per_budget.withColumn("_used", used).withColumn("_quota", quota)
                       .withColumn("_hit", reached)
                       .select(F.col("_b.budget_name").alias("budget_name"), "usage_month", "month_credits",
-                              F.round(F.col("_exact"), 2).cast("double").alias("pct_of_quota"),
+                              (div_round(F.col("_used") * 100, F.col("_quota")).cast("double") / 100)
+                               .alias("pct_of_quota"),
                               F.col("_hit.pct").alias("highest_trigger_pct"),
                               F.col("_hit.action").alias("trigger_action")))

@@ -103,9 +103,13 @@ def _fold_group(cooldown: int):
                 resolved.append(None)
             elif action == RESOLVE and before == "FIRING" and fired:
                 resolved[-1] = ts
-        name = pdf["alert_name"].iloc[0] if len(pdf) else None
-        return pd.DataFrame({"alert_name": [name] * len(fired), "fired_at": pd.Series(fired, dtype="datetime64[us]"),
-                             "resolved_at": pd.Series(resolved, dtype="datetime64[us]")})
+        if not fired:
+            return pd.DataFrame({"alert_name": pd.Series([], dtype="object"),
+                                 "fired_at": pd.Series([], dtype="datetime64[us]"),
+                                 "resolved_at": pd.Series([], dtype="datetime64[us]")})
+        name = pdf["alert_name"].iloc[0]
+        return pd.DataFrame({"alert_name": [name] * len(fired), "fired_at": pd.to_datetime(pd.Series(fired)),
+                             "resolved_at": pd.to_datetime(pd.Series(resolved))})
     return fold
 
 

@@ -89,8 +89,8 @@ ASSERTIONS = [
 
 
 def run_data_checks(spark: SparkSession, data_dir: str, as_of=parse.DEFAULT_AS_OF, run_id: str | None = None,
-                    executed_by: str = "searchlens") -> tuple[DataFrame, DataFrame]:
-    """Evaluate the assertions; returns (result rows, the run row)."""
+                    executed_by: str = "searchlens") -> DataFrame:
+    """Evaluate the assertions: one result row each, under one run id."""
     run_id = run_id or uuid.uuid4().hex
     figures = _figures(spark, data_dir, as_of)
     cols = {c: F.col(c) for c in figures.columns}
@@ -99,22 +99,27 @@ def run_data_checks(spark: SparkSession, data_dir: str, as_of=parse.DEFAULT_AS_O
                  F.lit(desc).alias("test_description"), F.lit(expected).alias("expected_result"),
                  cols[actual].cast("string").alias("actual_result"), check(cols).alias("passed"))
         for cat, tid, name, desc, expected, actual, check in ASSERTIONS])
-    results = (figures.select(F.inline(rows))
-               .withColumn("test_suite_run_id", F.lit(run_id))
-               .withColumn("test_run_id", F.concat_ws("-", F.lit(run_id), F.col("test_id")))
-               .withColumn("execution_time_ms", F.lit(0).cast("long"))
-               .withColumn("error_message", F.when(~F.col("passed"), F.concat(F.lit("expected "),
-                           F.col("expected_result"), F.lit(", got "), F.col("actual_result"))))
-               .withColumn("executed_at", F.localtimestamp().cast("timestamp_ntz"))
-               .withColumn("executed_by", F.lit(executed_by))
-               .select(*RESULT_COLUMNS))
-    run = results.agg(F.count(F.lit(1)).alias("total_tests"), F.count_if(F.col("passed")).alias("passed_tests"),
-                      F.min("executed_at").alias("started_at"), F.max("executed_at").alias("completed_at"))
-    run = run.select(F.lit(run_id).alias("suite_run_id"), "started_at", "completed_at", "total_tests", "passed_tests",
-                     (F.col("total_tests") - F.col("passed_tests")).alias("failed_tests"),
-                     F.lit(0).cast("long").alias("skipped_tests"),
-                     F.when(F.col("total_tests") == F.col("passed_tests"), "PASSED").otherwise("FAILED")
-                      .alias("overall_status"),
-                     F.lit(0).cast("long").alias("run_duration_sec"), F.lit(executed_by).alias("triggered_by"),
-                     F.lit("MANUAL").alias("trigger_type"))
-    return results, run
+    return (figures.select(F.inline(rows))
+            .withColumn("test_suite_run_id", F.lit(run_id))
+            .withColumn("test_run_id", F.concat_ws("-", F.lit(run_id), F.col("test_id")))
+            .withColumn("execution_time_ms", F.lit(0).cast("long"))
+            .withColumn("error_message", F.when(~F.col("passed"), F.concat(F.lit("expected "),
+                        F.col("expected_result"), F.lit(", got "), F.col("actual_result"))))
+            .withColumn("executed_at", F.localtimestamp().cast("timestamp_ntz"))
+            .withColumn("executed_by", F.lit(executed_by))
+            .select(*RESULT_COLUMNS))
+
+
+def summarize_run(results: DataFrame, executed_by: str = "searchlens", trigger_type: str = "MANUAL") -> DataFrame:
+    """The run row of one suite run from its stored result rows."""
+    run = results.groupBy("test_suite_run_id").agg(
+        F.count(F.lit(1)).alias("total_tests"), F.count_if(F.col("passed")).alias("passed_tests"),
+        F.min("executed_at").alias("started_at"), F.max("executed_at").alias("completed_at"))
+    duration = F.col("completed_at").cast("timestamp").cast("long") - F.col("started_at").cast("timestamp").cast("long")
+    return run.select(F.col("test_suite_run_id").alias("suite_run_id"), "started_at", "completed_at", "total_tests",
+                      "passed_tests", (F.col("total_tests") - F.col("passed_tests")).alias("failed_tests"),
+                      F.lit(0).cast("long").alias("skipped_tests"),
+                      F.when(F.col("total_tests") == F.col("passed_tests"), "PASSED").otherwise("FAILED")
+                       .alias("overall_status"),
+                      duration.alias("run_duration_sec"), F.lit(executed_by).alias("triggered_by"),
+                      F.lit(trigger_type).alias("trigger_type"))

@@ -10,14 +10,15 @@ rows. Parameters default to the reporting moment ``AS_OF``.
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.timecols import add_months, add_years, date_lit, to_date, to_datetime
-from searchlens.operators import (alert_state as state_ops, alerts, cost, health, parse, privacy, quality,
-                                  reports, rollups, sla, traffic)
+from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, health, parse, privacy,
+                                  quality, reports, rollups, sla, traffic)
 from searchlens.sinks import tables as sinks
 from searchlens.sources.tables import read_table
 
@@ -349,12 +350,13 @@ def check_trend(spark, data_dir):
 
 def run_data_checks(spark, data_dir, store: str | None = None, run_id: str | None = None):
     """Run the data-check suite; writes its result rows and run row."""
-    from searchlens.operators import checks
     root = _store(spark, store, "checks")
-    results, run = checks.run_data_checks(spark, data_dir, AS_OF, run_id)
-    sinks.append_rows(results, os.path.join(root, "check_results"))
-    sinks.append_rows(run, os.path.join(root, "check_runs"))
-    return spark.read.parquet(os.path.join(root, "check_results"))
+    run_id = run_id or uuid.uuid4().hex
+    path = os.path.join(root, "check_results")
+    sinks.append_rows(checks.run_data_checks(spark, data_dir, AS_OF, run_id), path)
+    this_run = spark.read.parquet(path).filter(F.col("test_suite_run_id") == run_id)
+    sinks.append_rows(checks.summarize_run(this_run), os.path.join(root, "check_runs"))
+    return this_run
 
 
 # Rollups

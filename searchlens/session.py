@@ -16,6 +16,11 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Exact percentiles aggregate in object buffers; with many groups per task
+    # (users, query texts) the default of 128 groups switches to a sort-based
+    # path early. The buffers are small (distinct whole-ms latencies), so
+    # allow more groups before falling back.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
 

@@ -2,15 +2,16 @@
 services by request share, compute metering and quota burn.
 
 Money stays in decimals. Dollars are credits times ``dollars_per_credit``
-(3.00 by default). Allocation aggregates requests first and joins the small
-per-group totals back, so no group's detail rows ever meet in one task.
+(3.00 by default). Allocation aggregates requests first; the per-group
+totals are window sums over those aggregated rows (one per user and role),
+so the log is scanned once and no group's requests meet in one task.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.numeric import div_round, from_units, micros, pct, strict_long
@@ -59,8 +60,9 @@ def allocate(counts: DataFrame, group: list[str], credits: DataFrame | None, cou
     ``credits`` one row per ``group`` with ``_credits``. Unbilled groups keep
     NULL shares and 0 credits.
     """
-    totals = counts.groupBy(*group).agg(F.sum(count_col).alias(total_col))
-    out = counts.join(totals, group, "inner")
+    # The totals come from a window over the aggregated rows (one per user
+    # and role, not per request), so the log is read once.
+    out = counts.withColumn(total_col, F.sum(count_col).over(Window.partitionBy(*group)))
     if credits is not None:
         out = out.join(credits, group, "left")
     # Exact rounding: credits are whole millionths and the share is a ratio
@@ -194,8 +196,8 @@ def compute_cost_attribution(req: DataFrame, metering: DataFrame, as_of=DEFAULT_
                            "role_name").agg(F.count(F.lit(1)).alias("request_count")))
     hourly = (time_window(metering, "start_time", start, end).filter(F.col("warehouse_name") == warehouse)
               .groupBy(hour_start(F.col("start_time")).alias("hour_bucket")).agg(F.sum("credits_used").alias("_credits")))
-    totals = counts.groupBy("hour_bucket").agg(F.sum("request_count").alias("_total"))
-    out = counts.join(totals, "hour_bucket").join(hourly, "hour_bucket", "inner")
+    out = (counts.withColumn("_total", F.sum("request_count").over(Window.partitionBy("hour_bucket")))
+                 .join(hourly, "hour_bucket", "inner"))
     cm = micros(F.col("_credits"))
     n, total = F.col("request_count"), F.col("_total")
     cost_units = div_round(cm * _rate_units(rate) * n, total * (100 * RATE_SCALE))

@@ -5,12 +5,17 @@ from __future__ import annotations
 import pytest
 
 from searchlens.plans import jobs, oracles
+from searchlens.streaming import consumers
 from compare import assert_same_rows
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(consumers, name)
+
+
 @pytest.mark.parametrize("name", oracles.names())
 def test_job_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, oracles.load(name))
+    assert_same_rows(job(name)(spark, sf001), sf001, oracles.load(name))
 
 
 @pytest.mark.parametrize("name", ["service_metrics", "query_quality", "data_quality", "tenant_metrics"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -457,17 +457,13 @@ def weekly_summary(spark, data_dir):
     return rollups.weekly_summary(rollups.daily_service_summary(_hourly(spark, data_dir)))
 
 
-# Incoming prices of the pricing merge: the seed price plus one new
-# embedding price in force from 2025-04-01.
-INCOMING_PRICES = rollups.SEED_PRICES + [("EMBED_TEXT_TOKENS", 0.00003, date(2025, 4, 1), None)]
-
-
 def merge_pricing(spark, data_dir, store: str | None = None, incoming=None):
-    """Merge the incoming prices into the pricing table and write it."""
+    """Merge incoming prices (default: the seed prices) into the pricing
+    table and write it; prices already present are left as they are."""
     path = os.path.join(_store(spark, store, "pricing"), "pricing_config")
     current = sinks.read_stored(spark, path, rollups.PRICING_SCHEMA) if sinks.path_exists(spark, path) \
         else read_table(spark, data_dir, "pricing_config")
-    new = spark.createDataFrame(incoming or INCOMING_PRICES, rollups.PRICING_SCHEMA)
+    new = spark.createDataFrame(incoming or rollups.SEED_PRICES, rollups.PRICING_SCHEMA)
     merged = rollups.merge_pricing(current, new)
     sinks.ensure_checkpoint_dir(spark)
     sinks.overwrite_table(merged.checkpoint(eager=True).coalesce(1), path)

@@ -53,8 +53,9 @@ def test_retention_drops_old_rows_in_place(spark, sf001):
 
 def test_merge_pricing_twice_equals_once(spark, sf001):
     store = tempfile.mkdtemp(prefix="store-")
-    once = rows_of(jobs.merge_pricing(spark, sf001, store))
-    twice = rows_of(jobs.merge_pricing(spark, sf001, store))
+    incoming = [("SEARCH_SERVICE", 0.001, date(2024, 1, 1), None), ("NEW_TYPE", 0.5, date(2025, 4, 1), None)]
+    once = rows_of(jobs.merge_pricing(spark, sf001, store, incoming=incoming))
+    twice = rows_of(jobs.merge_pricing(spark, sf001, store, incoming=incoming))
     base = spark.read.parquet(os.path.join(sf001, "pricing_config.parquet")).count()
     assert once == twice and len(once) == base + 1
 

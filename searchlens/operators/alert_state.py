@@ -135,8 +135,10 @@ def state_from_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def fold_firings_state(key, batches, state):
-    """Streaming fold of one alert's firings (``applyInPandasWithState``);
-    the same transition as the batch fold."""
+    """Streaming fold of one alert's signals (``applyInPandasWithState``),
+    with the same transition as the batch fold. Rows without an ``action``
+    column are firings. Each micro-batch is applied in time order, FIRE
+    before RESOLVE at equal times."""
     (name,) = key
     if state.exists:
         last_minute, last_fired, last_resolved, current, count = state.get
@@ -144,10 +146,13 @@ def fold_firings_state(key, batches, state):
     else:
         st = AlertState()
     for pdf in batches:
-        for ts in sorted(pdf["evaluated_at"]):
-            step(st, pd.Timestamp(ts), FIRE)
+        actions = pdf["action"] if "action" in pdf.columns else pd.Series([FIRE] * len(pdf), index=pdf.index)
+        ordered = pd.DataFrame({"t": pd.to_datetime(pdf["evaluated_at"]), "a": actions,
+                                "o": (actions != FIRE).astype(int)}).sort_values(["t", "o"], kind="stable")
+        for ts, action in zip(ordered["t"], ordered["a"]):
+            step(st, pd.Timestamp(ts), action)
+    state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count))
     if st.fire_count:
-        state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count))
         yield pd.DataFrame({"alert_name": [name], "last_fired": [st.last_fired],
                             "last_resolved": [st.last_resolved], "current_state": [st.current_state],
                             "fire_count": [st.fire_count]})

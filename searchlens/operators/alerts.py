@@ -190,10 +190,16 @@ def alert_user_volume(req: DataFrame, ticks: Ticks | None = None, width: timedel
     """One user sends more than 10,000 requests within the last hour.
 
     Counts are first taken per user and tick-grid bucket (map-side combined,
-    so a very active user costs one small row per bucket)."""
+    so a very active user costs one small row per bucket). A user whose
+    total over the whole range does not exceed the threshold cannot exceed
+    it within one hour, so only the other users' buckets are spread over
+    ticks; the result is unchanged."""
     ticks = ticks or Ticks(step=timedelta(minutes=2))
     n = int(width.total_seconds()) // ticks.step
     buckets = _bucket_counts(ticks.window_rows(req, "event_timestamp", width), "event_timestamp", ticks, ["user_name"])
+    heavy = (buckets.groupBy(F.col("user_name").alias("_u")).agg(F.sum("_c").alias("_total"))
+                    .filter(F.col("_total") > threshold))
+    buckets = buckets.join(heavy, buckets["user_name"].eqNullSafe(heavy["_u"]), "left_semi")
     per = (buckets.select("user_name", "_c", F.explode(_bucket_ticks(ticks, 1, n)).alias("_k"))
                   .groupBy("_k", "user_name").agg(F.sum("_c").alias("_n")).filter(F.col("_n") > threshold))
     return _firings(per, "user_volume", ticks, F.col("user_name"), F.col("_n"), F.lit(threshold))

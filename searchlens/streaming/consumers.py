@@ -240,6 +240,42 @@ def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str
          os.path.join(root, "_checkpoints", "alert_state"))
 
 
+STATE_OUTPUT = ("alert_name string, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
+                "fire_count long")
+STATE_SCHEMA = ("last_minute long, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
+                "fire_count long")
+
+
+def consume_alert_signals(spark: SparkSession, signals_path: str, root: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Fold a stream of alert signals (FIRE and RESOLVE) into alert state;
+    every batch writes the states it changed under its batch id."""
+    reader = spark.readStream.schema(SCHEMAS["alert_signals"])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if sinks.is_directory(spark, signals_path):
+        signals = reader.parquet(signals_path)
+    else:
+        signals = reader.option("pathGlobFilter", os.path.basename(signals_path)).parquet(os.path.dirname(signals_path))
+    states = signals.groupBy("alert_name").applyInPandasWithState(
+        state_ops.fold_firings_state, STATE_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    state_path = os.path.join(root, "alert_state_updates")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), state_path, "batch_id")
+
+    _run(states.writeStream.outputMode("update").foreachBatch(write_batch),
+         os.path.join(root, "_checkpoints", "signal_state"))
+
+
+def current_alert_state(spark: SparkSession, root: str) -> DataFrame:
+    """The newest state per alert among the stored batch updates."""
+    schema = STATE_OUTPUT.replace(" long", " bigint") + ", batch_id bigint"
+    updates = sinks.read_stored(spark, os.path.join(root, "alert_state_updates"), schema)
+    newest = updates.groupBy("alert_name").agg(F.max_by(F.struct(*state_ops.STATE_COLUMNS[1:]), "batch_id").alias("s"))
+    return newest.select("alert_name", *[F.col("s." + c).alias(c) for c in state_ops.STATE_COLUMNS[1:]])
+
+
 def stored_firings(spark: SparkSession, root: str) -> DataFrame:
     parts = [sinks.read_stored(spark, os.path.join(root, "alert_firings", name), FIRING_SCHEMA) for name in RULES]
     out = parts[0]

@@ -44,3 +44,20 @@ def test_request_check_and_rollups_survive_restart(spark, sf001):
     assert totals.high_latency_count == log.filter(F.col("response_time_ms") > 3000).count()
     streamed = consumers.stored_hourly_rollup(spark, store).collect()
     assert normalize(streamed) == normalize(rollups.hourly_service_rollup(log).collect())
+
+
+def test_streamed_alert_state_equals_batch_fold(spark, sf001):
+    from searchlens.operators import alert_state
+    store = tempfile.mkdtemp(prefix="stream-state-")
+    root = tempfile.mkdtemp(prefix="signals-")
+    signals_dir = os.path.join(root, "alert_signals.parquet")
+    signals = read_table(spark, sf001, "alert_signals")
+    # Made-up arrival split: the signals arrive in two time-ordered files.
+    cut = signals.agg(F.expr("percentile(unix_micros(cast(evaluated_at as timestamp)), 0.5)")).first()[0]
+    micros = F.expr("unix_micros(cast(evaluated_at as timestamp))")
+    signals.filter(micros <= cut).coalesce(1).write.parquet(signals_dir)
+    consumers.consume_alert_signals(spark, signals_dir, store)
+    signals.filter(micros > cut).coalesce(1).write.mode("append").parquet(signals_dir)
+    consumers.consume_alert_signals(spark, signals_dir, store)
+    streamed = consumers.current_alert_state(spark, store).collect()
+    assert normalize(streamed) == normalize(alert_state.alert_state(signals).collect())

@@ -309,3 +309,30 @@ def alert_job_stale(req_log: DataFrame, ticks: Ticks | None = None, event_critic
     a = _firings(ev, "job_stale", ticks, F.lit("EVENT_INGESTION"), F.col("_age"), F.lit(event_critical_hours))
     b = _firings(ro, "job_stale", ticks, F.lit("DAILY_AGGREGATION"), F.col("_age"), F.lit(rollup_critical_hours))
     return a.unionByName(b)
+
+
+def firings_at(rows: DataFrame, name: str, as_of, key: Column, observed: Column, threshold: Column) -> DataFrame:
+    """Firings of a rule evaluated once at ``as_of`` over rows that fire."""
+    return rows.select(F.lit(name).alias("alert_name"), ntz(as_of).alias("evaluated_at"),
+                       key.cast("string").alias("alert_key"), observed.cast("double").alias("observed"),
+                       threshold.cast("double").alias("threshold"))
+
+
+def abuse_firings(abuse: DataFrame, as_of) -> DataFrame:
+    """One evaluation of the abuse rule over an abuse_detection result."""
+    hot = abuse.filter(F.col("abuse_classification").isin("CRITICAL_ABUSE", "HIGH_RATE"))
+    key = F.concat_ws("|", F.coalesce(F.col("user_name"), F.lit("")), F.coalesce(F.col("role_name"), F.lit("")),
+                      F.coalesce(F.col("service_name"), F.lit("")))
+    return firings_at(hot, "abuse_rate", as_of, key, F.col("peak_rpm"), F.lit(50))
+
+
+def pipeline_stale_firings(health: DataFrame, as_of) -> DataFrame:
+    """One evaluation of the job-health rule: every CRITICAL check fires."""
+    critical = health.filter(F.col("pipeline_status") == "CRITICAL")
+    return firings_at(critical, "job_stale", as_of, F.col("check_name"), F.col("hours_since_last_run"), F.lit(0))
+
+
+def stale_index_firings(freshness: DataFrame, as_of) -> DataFrame:
+    """One evaluation of the stale-index rule over a freshness_status result."""
+    stale = freshness.filter(F.col("freshness_status") == "STALE")
+    return firings_at(stale, "stale_index", as_of, F.col("service_name"), F.lit(1), F.lit(0))

@@ -120,9 +120,10 @@ def chargeback_by_role(req: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
 
 
 def cost_by_service(req: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
-                    rate: float = DOLLARS_PER_CREDIT) -> DataFrame:
+                    rate: float = DOLLARS_PER_CREDIT, current_month_only: bool = False) -> DataFrame:
     """Monthly requests, users, credits by type, dollars, tokens and credits
-    per request per service; months present on either side are kept."""
+    per request per service; months present on either side are kept.
+    ``current_month_only`` keeps the month of the last day before ``as_of``."""
     end = to_datetime(as_of)
     start = to_date(add_years(end, -1))
     rows = (req.filter((F.col("event_timestamp") >= date_lit(start).cast("timestamp_ntz"))
@@ -139,6 +140,9 @@ def cost_by_service(req: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
                    F.sum(F.when(kind == "BATCH", cr)).alias("_batch"), F.sum(cr).alias("_total"),
                    F.sum(strict_long(F.col("tokens"))).alias("_tokens")))
     joined = usage.join(billed, ["service_name", "usage_month"], "full")
+    if current_month_only:
+        last_day = to_date(end - timedelta(microseconds=1))
+        joined = joined.filter(F.col("usage_month") == date_lit(last_day.replace(day=1)))
     zero = F.lit(0).cast(CREDIT)
     total = F.coalesce(F.col("_total").cast(CREDIT), zero)
     requests = F.coalesce(F.col("monthly_requests"), F.lit(0).cast("long"))

@@ -233,10 +233,16 @@ def adoption_trend(req: DataFrame) -> DataFrame:
     return weekly.withColumn("wow_growth_pct", growth)
 
 
-def latency_pivot(profile: DataFrame, n: int = 168) -> DataFrame:
+NO_SERVICE = "(none)"
+
+
+def latency_pivot(profile: DataFrame, n: int = 168, services: list[str] | None = None) -> DataFrame:
     """The newest ``n`` rows of latency_analysis as an hour-by-service matrix
-    of p95, one column per service. Only the ``n`` rows reach the pivot."""
+    of p95, one column per service (``(none)`` for rows without a service).
+    Only the ``n`` rows reach the pivot; passing ``services`` fixes the
+    columns and saves the job that would find them."""
     newest = profile.orderBy(F.desc("hour_bucket"), F.asc_nulls_last("service_name")).limit(n)
-    return (newest.withColumn("service", F.coalesce(F.col("service_name"), F.lit("(none)")))
-                  .groupBy("hour_bucket").pivot("service").agg(F.first("p95_ms"))
-                  .orderBy("hour_bucket"))
+    keyed = newest.withColumn("service", F.coalesce(F.col("service_name"), F.lit(NO_SERVICE)))
+    grouped = keyed.groupBy("hour_bucket")
+    pivoted = grouped.pivot("service", services) if services is not None else grouped.pivot("service")
+    return pivoted.agg(F.first("p95_ms")).orderBy("hour_bucket")

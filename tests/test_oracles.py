@@ -18,6 +18,6 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_same_rows(job(name)(spark, sf001), sf001, oracles.load(name))
 
 
-@pytest.mark.parametrize("name", ["service_metrics", "query_quality", "data_quality", "tenant_metrics"])
+@pytest.mark.parametrize("name", oracles.names())
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, oracles.load(name))
+    assert_same_rows(job(name)(spark, odd_dir), odd_dir, oracles.load(name))

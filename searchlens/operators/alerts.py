@@ -208,24 +208,26 @@ def alert_user_volume(req: DataFrame, ticks: Ticks | None = None, width: timedel
 def alert_stale_index(log: DataFrame, ticks: Ticks | None = None) -> DataFrame:
     """A service whose latest snapshot at or before the tick is stale.
 
-    Snapshots are reduced to one row per service and time; each stale one
-    fires for the ticks up to (not including) that service's next snapshot.
+    Snapshots are first reduced, per service, to the state each tick sees
+    from snapshots since the previous tick: the newest time, stale if any
+    row at that time is. The ordered window then runs over at most one row
+    per service and tick, however many snapshots a service logs; a stale
+    row fires for its tick and the following ones up to the service's next
+    row.
     """
     ticks = ticks or Ticks(step=timedelta(minutes=10))
-    snaps = (log.groupBy("service_name", "check_timestamp")
-                .agg(F.max(is_stale(F.col("indexing_state")).cast("int")).alias("_stale")))
-    nxt = F.lead("check_timestamp").over(Window.partitionBy("service_name").orderBy("check_timestamp"))
-    snaps = snaps.withColumn("_next", nxt).filter(F.col("_stale") == 1)
     step_us = ticks.step * 1_000_000
     start_us = F.lit(ticks.start_s * 1_000_000)
-
-    def first_tick_at_or_after(ts):
-        return F.ceil((epoch_micros(ts) - start_us) / step_us).cast("long")
-
-    lo = F.greatest(first_tick_at_or_after(F.col("check_timestamp")), F.lit(0).cast("long"))
+    first_tick = F.ceil((epoch_micros(F.col("check_timestamp")) - start_us) / step_us).cast("long")
+    seen = log.filter(F.col("check_timestamp") <= ntz(ticks.end))
+    per_tick = (seen.groupBy("service_name", F.greatest(first_tick, F.lit(0).cast("long")).alias("_k"))
+                    .agg(F.max(F.struct(F.col("check_timestamp"), is_stale(F.col("indexing_state")).alias("stale")))
+                         .alias("_s")))
+    nxt = F.lead("_k").over(Window.partitionBy("service_name").orderBy("_k"))
+    stale = per_tick.withColumn("_next", nxt).filter(F.col("_s.stale"))
     hi = F.when(F.col("_next").isNull(), F.lit(ticks.last).cast("long")) \
-          .otherwise(F.least(first_tick_at_or_after(F.col("_next")) - 1, F.lit(ticks.last).cast("long")))
-    fired = snaps.select("service_name", F.explode(F.when(lo <= hi, F.sequence(lo, hi))
+          .otherwise(F.least(F.col("_next") - 1, F.lit(ticks.last).cast("long")))
+    fired = stale.select("service_name", F.explode(F.when(F.col("_k") <= hi, F.sequence(F.col("_k"), hi))
                                                    .otherwise(F.array().cast("array<bigint>"))).alias("_k"))
     return _firings(fired, "stale_index", ticks, F.col("service_name"), F.lit(1), F.lit(0))
 

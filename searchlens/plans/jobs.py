@@ -45,14 +45,25 @@ def _store(spark, store, label):
 
 # Parsing and enrichment
 
-def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the whole event log into the typed request table (partitioned by
-    event date) and a quarantine of request rows with an unreadable payload.
-    The table is overwritten as a whole, so a rerun gives the same table."""
+def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = None, start=None,
+                       end=None) -> DataFrame:
+    """Load the event log into the typed request table (partitioned by event
+    date) and a quarantine of request rows with an unreadable payload.
+
+    Without ``start``/``end`` the whole log is loaded and both tables are
+    overwritten; with them only events in [start, end) are reloaded and only
+    their dates are replaced. Either way a rerun gives the same table.
+    """
     root = _store(spark, store, "ingest")
-    typed, quarantine = parse.ingest_requests(_raw(spark, data_dir))
-    sinks.overwrite_table(typed.repartition("event_date"), os.path.join(root, "request_log"), "event_date")
-    sinks.overwrite_table(quarantine, os.path.join(root, "request_quarantine"))
+    raw = _raw(spark, data_dir)
+    typed, quarantine = parse.ingest_requests(parse.time_window(raw, "timestamp", start, end))
+    quarantine = quarantine.withColumn("event_date", F.to_date("event_timestamp"))
+    if start is None and end is None:
+        sinks.overwrite_table(typed.repartition("event_date"), os.path.join(root, "request_log"), "event_date")
+        sinks.overwrite_table(quarantine, os.path.join(root, "request_quarantine"), "event_date")
+    else:
+        sinks.replace_partitions(typed, os.path.join(root, "request_log"), "event_date")
+        sinks.replace_partitions(quarantine, os.path.join(root, "request_quarantine"), "event_date")
     return read_request_log(spark, os.path.join(root, "request_log"))
 
 

@@ -82,3 +82,10 @@ def test_redacted_copy_keeps_every_row(spark, sf001):
     assert "raw_event" not in out.columns
     assert out.filter(F.col("query_text").rlike("[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])")
                       & ~F.col("query_text").rlike("[0-9][0-9]{3}-[0-9]{2}-[0-9]{4}")).count() == 0
+
+
+def test_windowed_ingest_replaces_only_its_dates(spark, sf001):
+    store = tempfile.mkdtemp(prefix="store-")
+    full = rows_of(jobs.ingest_request_log(spark, sf001, store))
+    again = rows_of(jobs.ingest_request_log(spark, sf001, store, "2025-03-10 00:00:00", "2025-03-12 00:00:00"))
+    assert full == again

@@ -59,11 +59,13 @@ def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = N
     typed, quarantine = parse.ingest_requests(parse.time_window(raw, "timestamp", start, end))
     quarantine = quarantine.withColumn("event_date", F.to_date("event_timestamp"))
     if start is None and end is None:
-        sinks.overwrite_table(typed.repartition("event_date"), os.path.join(root, "request_log"), "event_date")
-        sinks.overwrite_table(quarantine, os.path.join(root, "request_quarantine"), "event_date")
+        sinks.overwrite_table(sinks.by_partition(typed, "event_date", raw_rows=True),
+                              os.path.join(root, "request_log"), "event_date")
+        sinks.overwrite_table(sinks.by_partition(quarantine, "event_date", raw_rows=True),
+                              os.path.join(root, "request_quarantine"), "event_date")
     else:
-        sinks.replace_partitions(typed, os.path.join(root, "request_log"), "event_date")
-        sinks.replace_partitions(quarantine, os.path.join(root, "request_quarantine"), "event_date")
+        sinks.replace_partitions(typed, os.path.join(root, "request_log"), "event_date", raw_rows=True)
+        sinks.replace_partitions(quarantine, os.path.join(root, "request_quarantine"), "event_date", raw_rows=True)
     return read_request_log(spark, os.path.join(root, "request_log"))
 
 
@@ -510,7 +512,7 @@ def redact_request_log(spark, data_dir, store: str | None = None):
     shared = (privacy.redact_text_precise(typed, "query_text", "_redacted")
               .withColumn("query_text", F.col("_redacted")).select(*REDACTED_COLUMNS))
     path = os.path.join(root, "request_log_redacted")
-    sinks.overwrite_table(shared.repartition("event_date"), path, "event_date")
+    sinks.overwrite_table(sinks.by_partition(shared, "event_date", raw_rows=True), path, "event_date")
     return spark.read.parquet(path).select(*REDACTED_COLUMNS)
 
 

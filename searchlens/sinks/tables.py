@@ -64,9 +64,20 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def by_partition(df: DataFrame, partition_col: str, raw_rows: bool) -> DataFrame:
+    """Arrange rows for a partitioned write.
+
+    Aggregated rows (a rollup's few rows per date) are gathered into one task
+    per date, giving one file per date. Raw rows are never gathered by date,
+    since one day may hold a third of the log; each task sorts its own rows
+    by date instead, so it writes one file per date it holds, one at a time.
+    """
+    return df.sortWithinPartitions(partition_col) if raw_rows else df.repartition(partition_col)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, raw_rows: bool = False) -> None:
     """Write ``df``, replacing only the partitions it contains."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    (by_partition(df, partition_col, raw_rows).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 

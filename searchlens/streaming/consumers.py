@@ -137,7 +137,8 @@ def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per
         rows = (rows.withColumn("event_date", F.to_date("event_timestamp"))
                     .withColumn("batch_id", F.lit(batch_id).cast("long")))
         # Partitioned by date and batch: a replayed batch replaces only its own rows.
-        (rows.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (sinks.by_partition(rows, "event_date", raw_rows=True).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date", "batch_id").parquet(requests_path))
         dates = [r[0] for r in sinks.read_stored(spark, requests_path, REQUEST_TABLE_SCHEMA)
                  .filter(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to test the jobs.
+"""Expected-result SQL for DuckDB, used to test the jobs.
 
 Each ``sql/<query>.sql`` is the query's result written directly in SQL over
 the input tables (registered as views named like the tables). Files that

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python over the
+"""Queries without expected-result SQL, checked against plain Python over the
 same rows: precise redaction, query fingerprints and approximate
 percentiles."""
 

@@ -32,7 +32,7 @@ def test_round_away_removes_float_noise(spark):
     assert one(spark, lambda c: round_away(c, 0), 2.5, "v double") == 3.0
 
 
-def test_fingerprint_reference_value(spark):
+def test_fingerprint_known_value(spark):
     assert one(spark, query_fingerprint, "test 123 query") == "TEST <NUM> QUERY"
 
 

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -14,10 +14,10 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", oracles.names())
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     assert_same_rows(job(name)(spark, sf001), sf001, oracles.load(name))
 
 
 @pytest.mark.parametrize("name", oracles.names())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(job(name)(spark, odd_dir), odd_dir, oracles.load(name))

@@ -8,10 +8,11 @@ RESOLVE turns FIRING into RESOLVED; it does not restart the cooldown.
 
 Only the first FIRE of a minute can be delivered and only the first RESOLVE
 after a change can matter, so signals are first reduced, in parallel, to at
-most three events per alert and minute. The fold then runs per alert over
-those reduced events, whose number is bounded by the minutes in the time
-span, not by the number of signals. The same transition function serves
-the streaming state.
+most three events per alert and minute. A day depends on the days before it
+only through the cooldown carried across midnight (one of ``cooldown``
+values) and whether a firing is still open, so days are folded in parallel
+for every carry-in and then chained. The same transition rule serves the
+streaming state.
 """
 
 from __future__ import annotations
@@ -91,32 +92,118 @@ def reduce_signals(signals: DataFrame) -> DataFrame:
                           F.col("t").alias("evaluated_at"), "action"))
 
 
-def _fold_group(cooldown: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["minute", "order"], kind="stable")
-        state = AlertState()
-        fired, resolved = [], []
-        for ts, action in zip(pdf["evaluated_at"], pdf["action"]):
-            before = state.current_state
-            if step(state, ts, action, cooldown):
-                fired.append(ts)
-                resolved.append(None)
-            elif action == RESOLVE and before == "FIRING" and fired:
-                resolved[-1] = ts
-        if not fired:
-            return pd.DataFrame({"alert_name": pd.Series([], dtype="object"),
-                                 "fired_at": pd.Series([], dtype="datetime64[us]"),
-                                 "resolved_at": pd.Series([], dtype="datetime64[us]")})
-        name = pdf["alert_name"].iloc[0]
-        return pd.DataFrame({"alert_name": [name] * len(fired), "fired_at": pd.to_datetime(pd.Series(fired)),
-                             "resolved_at": pd.to_datetime(pd.Series(resolved))})
-    return fold
+DAY_MINUTES = 1440
+SUMMARY_SCHEMA = ("alert_name string, day long, carry long, carry_out long, early_resolve timestamp_ntz, "
+                  "deliveries long, ends_firing boolean")
+CHOICE_SCHEMA = "alert_name string, day long, carry long, patch_day long, patch_resolve timestamp_ntz"
+BLOCK_DELIVERY_SCHEMA = "alert_name string, day long, fired_at timestamp_ntz, resolved_at timestamp_ntz, last boolean"
+
+
+def run_block(events: pd.DataFrame, day: int, carry: int, cooldown: int):
+    """Fold one alert's reduced events of one day, given that no FIRE before
+    minute ``carry`` of the day may be delivered (the cooldown of an earlier
+    day's delivery).
+
+    Returns the deliveries as [fired_at, resolved_at] pairs, the first
+    RESOLVE before the day's first delivery (it ends a firing carried in),
+    and the constraint carried into the next day.
+    """
+    allowed = day * DAY_MINUTES + carry
+    deliveries, early_resolve, firing = [], None, False
+    for minute, ts, action in zip(events["minute"], events["evaluated_at"], events["action"]):
+        if action == FIRE:
+            if minute >= allowed:
+                deliveries.append([ts, None])
+                allowed = minute + cooldown
+                firing = True
+        elif deliveries:
+            if firing:
+                deliveries[-1][1] = ts
+                firing = False
+        elif early_resolve is None:
+            early_resolve = ts
+    carry_out = max(0, allowed - (day + 1) * DAY_MINUTES)
+    return deliveries, early_resolve, carry_out, firing
+
+
+def _sorted_block(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pdf.sort_values(["minute", "order"], kind="stable")
+
+
+def _summarize_blocks(cooldown: int):
+    def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _sorted_block(pdf)
+        name, day = pdf["alert_name"].iloc[0], int(pdf["day"].iloc[0])
+        rows = []
+        for carry in range(cooldown):
+            deliveries, early, carry_out, firing = run_block(pdf, day, carry, cooldown)
+            rows.append((name, day, carry, carry_out, early, len(deliveries), firing))
+        out = pd.DataFrame(rows, columns=["alert_name", "day", "carry", "carry_out", "early_resolve", "deliveries",
+                                          "ends_firing"])
+        out["early_resolve"] = pd.to_datetime(out["early_resolve"])
+        return out
+    return summarize
+
+
+def _choose_carries(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Chain one alert's day summaries: each day's carry-in follows from the
+    previous day, and a firing left open is ended by a later day's early
+    RESOLVE. A group holds at most ``cooldown`` rows per day."""
+    by_day = {(int(d), int(c)): r for d, c, r in zip(pdf["day"], pdf["carry"], pdf.itertuples(index=False))}
+    days = sorted({int(d) for d in pdf["day"]})
+    carry, firing, open_day, prev, rows = 0, False, None, None, []
+    for day in days:
+        if prev is not None and day != prev + 1:
+            carry = 0
+        r = by_day[(day, carry)]
+        patch_day, patch = None, None
+        if firing and not pd.isna(r.early_resolve):
+            patch_day, patch, firing = open_day, r.early_resolve, False
+        if r.deliveries > 0:
+            firing = bool(r.ends_firing)
+            open_day = day if firing else None
+        rows.append((r.alert_name, day, carry, patch_day, patch))
+        carry, prev = int(r.carry_out), day
+    out = pd.DataFrame(rows, columns=["alert_name", "day", "carry", "patch_day", "patch_resolve"])
+    out["patch_day"] = out["patch_day"].astype("Int64")
+    out["patch_resolve"] = pd.to_datetime(out["patch_resolve"])
+    return out
+
+
+def _replay_blocks(cooldown: int):
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _sorted_block(pdf)
+        name, day, carry = pdf["alert_name"].iloc[0], int(pdf["day"].iloc[0]), int(pdf["carry"].iloc[0])
+        deliveries, _, _, _ = run_block(pdf, day, carry, cooldown)
+        n = len(deliveries)
+        return pd.DataFrame({
+            "alert_name": pd.Series([name] * n, dtype="object"),
+            "day": pd.Series([day] * n, dtype="int64"),
+            "fired_at": pd.Series(pd.to_datetime([d[0] for d in deliveries]), dtype="datetime64[us]"),
+            "resolved_at": pd.Series(pd.to_datetime([d[1] for d in deliveries]), dtype="datetime64[us]"),
+            "last": pd.Series([i == n - 1 for i in range(n)], dtype="bool")})
+    return replay
 
 
 def alert_deliveries(signals: DataFrame, cooldown: int = 15) -> DataFrame:
-    """Delivered firings per alert, each with the RESOLVE that ended it."""
-    reduced = reduce_signals(signals)
-    return reduced.groupBy("alert_name").applyInPandas(_fold_group(cooldown), DELIVERY_SCHEMA)
+    """Delivered firings per alert, each with the RESOLVE that ended it.
+
+    Days are folded in parallel: each (alert, day) is folded once for every
+    possible cooldown carried in from the day before, the per-day summaries
+    are chained per alert (a few rows per day), and each day is then replayed
+    with its actual carry-in. No group holds more than one alert-day of
+    reduced events.
+    """
+    events = reduce_signals(signals).withColumn("day", F.floor(F.col("minute") / DAY_MINUTES).cast("long"))
+    summaries = events.groupBy("alert_name", "day").applyInPandas(_summarize_blocks(cooldown), SUMMARY_SCHEMA)
+    choices = summaries.groupBy("alert_name").applyInPandas(_choose_carries, CHOICE_SCHEMA)
+    chosen = events.join(choices.select("alert_name", "day", "carry"), ["alert_name", "day"])
+    per_day = chosen.groupBy("alert_name", "day").applyInPandas(_replay_blocks(cooldown), BLOCK_DELIVERY_SCHEMA)
+    patches = choices.filter(F.col("patch_day").isNotNull()).select(
+        "alert_name", F.col("patch_day").alias("day"), F.lit(True).alias("last"), "patch_resolve")
+    patched = per_day.join(patches, ["alert_name", "day", "last"], "left")
+    return patched.select("alert_name", "fired_at",
+                          F.coalesce(F.col("resolved_at"), F.col("patch_resolve")).alias("resolved_at"))
 
 
 def alert_state(signals: DataFrame, cooldown: int = 15) -> DataFrame:

@@ -151,3 +151,25 @@ def test_stale_index_follows_latest_snapshot(spark):
     ticks = alerts.Ticks(START, START + timedelta(hours=1), timedelta(minutes=10))
     got = sorted(int((r.evaluated_at - START).total_seconds() // 60) for r in alerts.alert_stale_index(log, ticks).collect())
     assert got == [30, 40]
+
+
+def test_fold_across_midnights_matches_sequential_replay(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(700):
+        day = rng.randrange(4)
+        minute = rng.choice([rng.randrange(1440), 1440 - rng.randrange(20), rng.randrange(20)])
+        rows.append((rng.choice("abc"), START + timedelta(days=day, minutes=minute, seconds=rng.choice([0, 0, 45])),
+                     rng.choice(["FIRE", "FIRE", "FIRE", "RESOLVE"])))
+    rows.append(("d", START + timedelta(days=6), "FIRE"))
+    got = {r.alert_name: (r.fire_count, r.current_state, r.last_fired, r.last_resolved)
+           for r in alert_state.alert_state(signals_frame(spark, rows)).collect()}
+    assert got == brute_state(rows)
+    delivered = sorted((r.alert_name, r.fired_at) for r in alert_state.alert_deliveries(signals_frame(spark, rows)).collect())
+    want = []
+    for name in "abcd":
+        st = alert_state.AlertState()
+        for n, ts, action in sorted((r for r in rows if r[0] == name), key=lambda r: (r[1], r[2] != "FIRE")):
+            if alert_state.step(st, ts, action):
+                want.append((name, ts))
+    assert delivered == sorted(want)

@@ -59,16 +59,6 @@ def pct(num: Column, den: Column, digits: int = 2) -> Column:
     return ratio_round(num.cast("long") * 100, den, digits)
 
 
-def mean_round(total: Column, count: Column, digits: int = 2) -> Column:
-    """Mean of integers from their sum and count, rounded."""
-    return ratio_round(total, count, digits)
-
-
-def money_round(col: Column, digits: int) -> Column:
-    """Round a decimal amount half away from zero, keeping decimal(38,6)."""
-    return F.round(col.cast("decimal(38,12)"), digits).cast("decimal(38,6)")
-
-
 def div_round(num: Column, den: Column) -> Column:
     """round(num / den) to a whole number, halves away from zero, for
     integral inputs of up to 38 digits and den > 0. Exact: the floor

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from searchlens.functions.timecols import (day_of_week0, epoch_micros, epoch_seconds, from_epoch_seconds, ntz,
-                                           to_datetime, minute_start)
+                                           to_datetime)
 from searchlens.operators.parse import is_request
 from searchlens.operators.quality import minute_counts
 from searchlens.operators.health import is_stale

@@ -12,7 +12,6 @@ from searchlens.functions.numeric import pct, ratio_round, round_away
 from searchlens.functions.timecols import add_months, hour_start, ntz, to_datetime, epoch_seconds
 from searchlens.operators.parse import (DEFAULT_AS_OF, DEFAULT_LAYOUT, EventLayout, has_key, is_request,
                                         time_window)
-from searchlens.operators.scalar import attach_scalar
 
 
 def data_quality(raw: DataFrame, as_of=DEFAULT_AS_OF, layout: EventLayout = DEFAULT_LAYOUT,

@@ -7,14 +7,10 @@ not access control, which belongs to the platform's grants.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.patterns import MASKED, REDACTED_SUFFIX, pii_type, redact, redact_precise
-from searchlens.operators.parse import DEFAULT_AS_OF, time_window
-from searchlens.functions.timecols import to_datetime
 from searchlens.operators.scalar import attach_scalar
 
 ADMIN_ROLES = ("OBS_ADMIN", "PLATFORM_ADMIN")

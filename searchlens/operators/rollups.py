@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.numeric import pct, ratio_round, round_away
+from searchlens.functions.numeric import round_away
 from searchlens.functions.timecols import (add_months, date_lit, day_start, hour_start, ntz, to_date,
                                            to_datetime, week_start_date)
 from searchlens.operators.stats import error_rate, finish_latency, is_error, latency_aggs

@@ -12,9 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.numeric import pct, ratio_round, round_away
-from searchlens.functions.timecols import (day_start, hour_start, ntz, to_datetime, week_start_date,
-                                           add_months)
+from searchlens.functions.numeric import pct, ratio_round
+from searchlens.functions.timecols import day_start, hour_start, ntz, to_datetime, week_start_date
 from searchlens.operators.parse import DEFAULT_AS_OF, time_window
 from searchlens.operators.stats import error_rate, finish_latency, is_error, latency_aggs
 

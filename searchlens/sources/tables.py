@@ -47,7 +47,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])

@@ -20,14 +20,12 @@ replayed after a failure overwrites its own output instead of adding to it.
 from __future__ import annotations
 
 import os
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from searchlens.functions.numeric import pct
-from searchlens.functions.timecols import hour_start
 from searchlens.operators import alert_state as state_ops
 from searchlens.operators import parse, rollups
 from searchlens.sinks import tables as sinks

@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from searchlens.operators import alert_state, alerts, parse
 from events import raw_log, request
@@ -173,3 +174,19 @@ def test_fold_across_midnights_matches_sequential_replay(spark):
             if alert_state.step(st, ts, action):
                 want.append((name, ts))
     assert delivered == sorted(want)
+
+
+def test_one_shot_evaluations(spark):
+    from searchlens.operators import health, quality
+    rows = [request(datetime(2025, 3, 31, 23, 30, i % 60), user="busy") for i in range(60)]
+    log = parse.parse_requests(raw_log(spark, rows), None, defaults=False)
+    fired = alerts.abuse_firings(quality.abuse_detection(log, "2025-04-01 00:00:00"), "2025-04-01 00:00:00").collect()
+    assert [(r.alert_key, r.observed) for r in fired] == [("busy|ANALYST|product_search", 60.0)]
+    snaps = spark.createDataFrame([(START, "s", "SUSPENDED"), (START, "t", "ACTIVE")],
+                                  "check_timestamp timestamp_ntz, service_name string, indexing_state string")
+    fresh = health.freshness_status(snaps.withColumn("target_lag", F.lit(None).cast("string")))
+    assert [r.alert_key for r in alerts.stale_index_firings(fresh, START).collect()] == ["s"]
+    jobs_health = spark.createDataFrame([("EVENT_INGESTION", None, 5, "CRITICAL"), ("EVENT_STREAM", None, None, "CAUGHT_UP")],
+                                        "check_name string, last_success_date timestamp_ntz, hours_since_last_run long, "
+                                        "pipeline_status string")
+    assert [r.alert_key for r in alerts.pipeline_stale_firings(jobs_health, START).collect()] == ["EVENT_INGESTION"]

@@ -72,6 +72,19 @@ def _value_schema(layout: EventLayout) -> T.StructType:
     ])
 
 
+JSON_COLUMNS = ("record", "record_attributes", "value")
+
+
+def json_text_columns(events: DataFrame) -> DataFrame:
+    """Accept a log whose JSON columns arrive as VARIANT: they are turned
+    into JSON text, so the same declared-schema parse applies."""
+    types = dict(events.dtypes)
+    for name in JSON_COLUMNS:
+        if types.get(name) == "variant":
+            events = events.withColumn(name, F.to_json(F.col(name)))
+    return events
+
+
 def event_name(record: Column | str = "record") -> Column:
     """The event kind from the ``record`` JSON (NULL if unparseable)."""
     return F.from_json(record, _RECORD_SCHEMA).getField("name")
@@ -110,6 +123,7 @@ def extract_requests(events: DataFrame, layout: EventLayout = DEFAULT_LAYOUT, de
     ``identifiers`` adds ``request_id`` and ``session_id``; ``keep`` carries
     raw columns through.
     """
+    events = json_text_columns(events)
     attrs = F.from_json("record_attributes", _attribute_schema(layout))
     val = F.from_json("value", _value_schema(layout))
     parsed = events.select(
@@ -145,7 +159,7 @@ def parse_requests(raw: DataFrame, as_of=DEFAULT_AS_OF, lookback: timedelta | No
     Repeated deliveries stay repeated. The time filter is applied to the bare
     timestamp before any JSON is parsed, so it reaches the file scan.
     """
-    events = raw
+    events = json_text_columns(raw)
     if as_of is not None:
         end = to_datetime(as_of)
         start = end - lookback if lookback is not None else None
@@ -195,7 +209,7 @@ def ingest_requests(raw: DataFrame, layout: EventLayout = DEFAULT_LAYOUT) -> tup
     A request row whose ``value`` is not a JSON object is quarantined with
     its reason; every other request row is typed, with NULLs kept.
     """
-    requests = raw.filter(is_request(layout)).withColumn("_ok", is_json_object(F.col("value")))
+    requests = json_text_columns(raw).filter(is_request(layout)).withColumn("_ok", is_json_object(F.col("value")))
     typed = extract_requests(requests.filter(F.col("_ok")), layout, defaults=False, identifiers=True,
                              keep=("observed_timestamp",))
     typed = typed.withColumn("event_date", F.to_date("event_timestamp")).select(*INGEST_COLUMNS)

@@ -45,8 +45,14 @@ def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
-def _run(query_builder, checkpoint: str):
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(query_builder, checkpoint: str, every: str | None = None):
+    """Start a query. Without ``every`` it consumes what has arrived and
+    stops; with an interval such as ``"5 minutes"`` it keeps running on that
+    trigger and the started query is returned."""
+    builder = query_builder.option("checkpointLocation", checkpoint)
+    if every:
+        return builder.trigger(processingTime=every).start()
+    query = builder.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -65,8 +71,9 @@ def request_counts(events: DataFrame, slow_ms: int = 3000) -> DataFrame:
 
 
 def consume_request_counts(spark: SparkSession, data_dir: str, root: str,
-                           max_files_per_trigger: int | None = None) -> None:
-    """Consume the log up to now, storing each batch's counts under its id."""
+                           max_files_per_trigger: int | None = None, every: str | None = None):
+    """Consume the log, storing each batch's counts under its id (up to now,
+    or continuously on the ``every`` trigger)."""
     counts_path = os.path.join(root, "request_counts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -74,7 +81,7 @@ def consume_request_counts(spark: SparkSession, data_dir: str, root: str,
         sinks.replace_partitions(counts, counts_path, "batch_id")
 
     builder = event_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-    _run(builder, os.path.join(root, "_checkpoints", "request_check"))
+    return _run(builder, os.path.join(root, "_checkpoints", "request_check"), every)
 
 
 def request_check_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -125,8 +132,11 @@ def refresh_rollups(spark: SparkSession, root: str, dates: list) -> None:
     sinks.replace_partitions(summary, os.path.join(root, "daily_service_summary"), "event_date")
 
 
-def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None) -> None:
-    """Consume the log up to now, keeping the rollups current."""
+def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None,
+                    every: str | None = None):
+    """Consume the log, keeping the rollups current (up to now, or
+    continuously; a ``"5 minutes"`` trigger keeps the hourly tables within
+    their 5-minute and the daily ones within their 30-minute freshness)."""
     requests_path = os.path.join(root, "requests")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -143,7 +153,7 @@ def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per
         refresh_rollups(spark, root, dates)
 
     builder = event_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
-    _run(builder, os.path.join(root, "_checkpoints", "rollups"))
+    return _run(builder, os.path.join(root, "_checkpoints", "rollups"), every)
 
 
 def stored_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:

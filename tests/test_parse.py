@@ -66,3 +66,14 @@ def test_ingest_quarantines_unreadable_payloads(spark):
     typed, quarantine = parse.ingest_requests(raw_log(spark, rows))
     assert typed.count() == 1
     assert [r.reason for r in quarantine.collect()] == ["value is not a JSON object"]
+
+
+def test_variant_payloads_parse_like_text(spark):
+    from pyspark.sql import functions as F
+    rows = [request("2025-03-31 10:00:00", latency="12.5"), request("2025-03-31 10:00:01", latency=None)]
+    text = raw_log(spark, rows)
+    variant = text.select("timestamp", "observed_timestamp", *[F.parse_json(c).alias(c)
+                                                              for c in ("record", "record_attributes", "value")])
+    a = parse.parse_requests(text, AS_OF).drop("raw_event").orderBy("event_timestamp").collect()
+    b = parse.parse_requests(variant, AS_OF).drop("raw_event").orderBy("event_timestamp").collect()
+    assert a == b and [r.response_time_ms for r in b] == [13, -1]

@@ -61,3 +61,14 @@ def test_streamed_alert_state_equals_batch_fold(spark, sf001):
     consumers.consume_alert_signals(spark, signals_dir, store)
     streamed = consumers.current_alert_state(spark, store).collect()
     assert normalize(streamed) == normalize(alert_state.alert_state(signals).collect())
+
+
+def test_continuous_trigger_keeps_running_until_stopped(spark, sf001):
+    store = tempfile.mkdtemp(prefix="stream-cont-")
+    query = consumers.consume_request_counts(spark, sf001, store, every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    totals = consumers.request_check_totals(spark, store).first()
+    assert totals.new_event_count == parse.request_log(read_table(spark, sf001, "obs_events")).count()

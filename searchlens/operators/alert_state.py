@@ -93,22 +93,23 @@ def reduce_signals(signals: DataFrame) -> DataFrame:
 
 
 DAY_MINUTES = 1440
+BLOCK_DAYS = 7
 SUMMARY_SCHEMA = ("alert_name string, day long, carry long, carry_out long, early_resolve timestamp_ntz, "
                   "deliveries long, ends_firing boolean")
 CHOICE_SCHEMA = "alert_name string, day long, carry long, patch_day long, patch_resolve timestamp_ntz"
 BLOCK_DELIVERY_SCHEMA = "alert_name string, day long, fired_at timestamp_ntz, resolved_at timestamp_ntz, last boolean"
 
 
-def run_block(events: pd.DataFrame, day: int, carry: int, cooldown: int):
-    """Fold one alert's reduced events of one day, given that no FIRE before
-    minute ``carry`` of the day may be delivered (the cooldown of an earlier
-    day's delivery).
+def run_block(events: pd.DataFrame, day: int, carry: int, cooldown: int, block_minutes: int = BLOCK_DAYS * DAY_MINUTES):
+    """Fold one alert's reduced events of one block of time, given that no
+    FIRE before minute ``carry`` of the block may be delivered (the cooldown
+    of an earlier block's delivery).
 
     Returns the deliveries as [fired_at, resolved_at] pairs, the first
-    RESOLVE before the day's first delivery (it ends a firing carried in),
-    and the constraint carried into the next day.
+    RESOLVE before the block's first delivery (it ends a firing carried in),
+    and the constraint carried into the next block.
     """
-    allowed = day * DAY_MINUTES + carry
+    allowed = day * block_minutes + carry
     deliveries, early_resolve, firing = [], None, False
     for minute, ts, action in zip(events["minute"], events["evaluated_at"], events["action"]):
         if action == FIRE:
@@ -122,7 +123,7 @@ def run_block(events: pd.DataFrame, day: int, carry: int, cooldown: int):
                 firing = False
         elif early_resolve is None:
             early_resolve = ts
-    carry_out = max(0, allowed - (day + 1) * DAY_MINUTES)
+    carry_out = max(0, allowed - (day + 1) * block_minutes)
     return deliveries, early_resolve, carry_out, firing
 
 
@@ -130,13 +131,17 @@ def _sorted_block(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["minute", "order"], kind="stable")
 
 
-def _summarize_blocks(cooldown: int):
+def _summarize_blocks(cooldown: int, block_minutes: int):
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted_block(pdf)
         name, day = pdf["alert_name"].iloc[0], int(pdf["day"].iloc[0])
-        rows = []
+        start = day * block_minutes
+        early_fire = bool(((pdf["action"] == FIRE) & (pdf["minute"] < start + cooldown - 1)).any())
+        rows, first = [], None
         for carry in range(cooldown):
-            deliveries, early, carry_out, firing = run_block(pdf, day, carry, cooldown)
+            if carry == 0 or early_fire:
+                first = run_block(pdf, day, carry, cooldown, block_minutes)
+            deliveries, early, carry_out, firing = first
             rows.append((name, day, carry, carry_out, early, len(deliveries), firing))
         out = pd.DataFrame(rows, columns=["alert_name", "day", "carry", "carry_out", "early_resolve", "deliveries",
                                           "ends_firing"])
@@ -170,11 +175,11 @@ def _choose_carries(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _replay_blocks(cooldown: int):
+def _replay_blocks(cooldown: int, block_minutes: int):
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted_block(pdf)
         name, day, carry = pdf["alert_name"].iloc[0], int(pdf["day"].iloc[0]), int(pdf["carry"].iloc[0])
-        deliveries, _, _, _ = run_block(pdf, day, carry, cooldown)
+        deliveries, _, _, _ = run_block(pdf, day, carry, cooldown, block_minutes)
         n = len(deliveries)
         return pd.DataFrame({
             "alert_name": pd.Series([name] * n, dtype="object"),
@@ -185,20 +190,24 @@ def _replay_blocks(cooldown: int):
     return replay
 
 
-def alert_deliveries(signals: DataFrame, cooldown: int = 15) -> DataFrame:
+def alert_deliveries(signals: DataFrame, cooldown: int = 15, block_days: int = BLOCK_DAYS) -> DataFrame:
     """Delivered firings per alert, each with the RESOLVE that ended it.
 
-    Days are folded in parallel: each (alert, day) is folded once for every
-    possible cooldown carried in from the day before, the per-day summaries
-    are chained per alert (a few rows per day), and each day is then replayed
-    with its actual carry-in. No group holds more than one alert-day of
-    reduced events.
+    Blocks of ``block_days`` days are folded in parallel: each (alert, block)
+    is folded for every cooldown that can be carried in from the block before
+    (once when no FIRE falls in the block's first minutes), the per-block
+    summaries are chained per alert (``cooldown`` rows per block), and each
+    block is then replayed with its actual carry-in. No group holds more than
+    one alert-block of reduced events (three per minute at most).
     """
-    events = reduce_signals(signals).withColumn("day", F.floor(F.col("minute") / DAY_MINUTES).cast("long"))
-    summaries = events.groupBy("alert_name", "day").applyInPandas(_summarize_blocks(cooldown), SUMMARY_SCHEMA)
+    block_minutes = block_days * DAY_MINUTES
+    events = reduce_signals(signals).withColumn("day", F.floor(F.col("minute") / block_minutes).cast("long"))
+    summaries = events.groupBy("alert_name", "day").applyInPandas(_summarize_blocks(cooldown, block_minutes),
+                                                                  SUMMARY_SCHEMA)
     choices = summaries.groupBy("alert_name").applyInPandas(_choose_carries, CHOICE_SCHEMA)
     chosen = events.join(choices.select("alert_name", "day", "carry"), ["alert_name", "day"])
-    per_day = chosen.groupBy("alert_name", "day").applyInPandas(_replay_blocks(cooldown), BLOCK_DELIVERY_SCHEMA)
+    per_day = chosen.groupBy("alert_name", "day").applyInPandas(_replay_blocks(cooldown, block_minutes),
+                                                               BLOCK_DELIVERY_SCHEMA)
     patches = choices.filter(F.col("patch_day").isNotNull()).select(
         "alert_name", F.col("patch_day").alias("day"), F.lit(True).alias("last"), "patch_resolve")
     patched = per_day.join(patches, ["alert_name", "day", "last"], "left")
@@ -206,10 +215,10 @@ def alert_deliveries(signals: DataFrame, cooldown: int = 15) -> DataFrame:
                           F.coalesce(F.col("resolved_at"), F.col("patch_resolve")).alias("resolved_at"))
 
 
-def alert_state(signals: DataFrame, cooldown: int = 15) -> DataFrame:
+def alert_state(signals: DataFrame, cooldown: int = 15, block_days: int = BLOCK_DAYS) -> DataFrame:
     """Per alert with at least one delivered FIRE: last fired and resolved
     times, current state and number of deliveries."""
-    return state_from_deliveries(alert_deliveries(signals, cooldown))
+    return state_from_deliveries(alert_deliveries(signals, cooldown, block_days))
 
 
 def state_from_deliveries(deliveries: DataFrame) -> DataFrame:

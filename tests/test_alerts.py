@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from searchlens.operators import alert_state, alerts, parse
@@ -154,7 +155,8 @@ def test_stale_index_follows_latest_snapshot(spark):
     assert got == [30, 40]
 
 
-def test_fold_across_midnights_matches_sequential_replay(spark):
+@pytest.mark.parametrize("block_days", [1, 2, 7])
+def test_fold_across_midnights_matches_sequential_replay(spark, block_days):
     rng = random.Random(11)
     rows = []
     for _ in range(700):
@@ -164,9 +166,10 @@ def test_fold_across_midnights_matches_sequential_replay(spark):
                      rng.choice(["FIRE", "FIRE", "FIRE", "RESOLVE"])))
     rows.append(("d", START + timedelta(days=6), "FIRE"))
     got = {r.alert_name: (r.fire_count, r.current_state, r.last_fired, r.last_resolved)
-           for r in alert_state.alert_state(signals_frame(spark, rows)).collect()}
+           for r in alert_state.alert_state(signals_frame(spark, rows), block_days=block_days).collect()}
     assert got == brute_state(rows)
-    delivered = sorted((r.alert_name, r.fired_at) for r in alert_state.alert_deliveries(signals_frame(spark, rows)).collect())
+    delivered = sorted((r.alert_name, r.fired_at)
+                       for r in alert_state.alert_deliveries(signals_frame(spark, rows), block_days=block_days).collect())
     want = []
     for name in "abcd":
         st = alert_state.AlertState()

@@ -587,3 +587,9 @@ def alert_state(spark, data_dir, store: str | None = None, cooldown: int = 15):
     stored = spark.read.schema(state_ops.DELIVERY_SCHEMA).parquet(os.path.join(root, "alert_deliveries"))
     sinks.overwrite_table(state_ops.state_from_deliveries(stored), os.path.join(root, "alert_state"))
     return spark.read.schema(ALERT_STATE_SCHEMA).parquet(os.path.join(root, "alert_state"))
+
+
+def alert_deliveries(spark, data_dir, cooldown: int = 15):
+    """The delivered firings behind alert_state: one row per FIRE that the
+    cooldown let through, with the RESOLVE that ended it."""
+    return state_ops.alert_deliveries(read_table(spark, data_dir, "alert_signals"), cooldown)

@@ -67,3 +67,27 @@ def test_approximate_percentiles_stay_within_rank_bound(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * n), (q, got, n)
         assert r.p50_latency_ms <= r.p95_latency_ms <= r.p99_latency_ms
+
+
+def r2(x):
+    from decimal import ROUND_HALF_UP, Decimal
+    return float(Decimal(repr(x)).quantize(Decimal("0.000001")).quantize(Decimal("0.01"), ROUND_HALF_UP))
+
+
+def test_slow_query_shapes_match_python(spark, sf001):
+    import numpy as np
+    rows = jobs.parse_requests(spark, sf001).select("query_text", "user_name", "response_time_ms", "status_code").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[fingerprint(r.query_text)].append(r)
+    got = {r.query_fingerprint: r for r in jobs.slow_query_shapes(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for shape, members in groups.items():
+        g = got[shape]
+        lat = [m.response_time_ms for m in members]
+        errors = sum(1 for m in members if m.status_code != 200)
+        assert g.request_count == len(members)
+        assert g.distinct_users == len({m.user_name for m in members if m.user_name is not None})
+        assert g.p50_ms == r2(float(np.percentile(lat, 50))) and g.p95_ms == r2(float(np.percentile(lat, 95)))
+        assert g.error_count == errors
+        assert g.error_rate_pct == r2(100 * errors / len(members))

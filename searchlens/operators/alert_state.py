@@ -96,7 +96,6 @@ DAY_MINUTES = 1440
 BLOCK_DAYS = 7
 SUMMARY_SCHEMA = ("alert_name string, day long, carry long, carry_out long, early_resolve timestamp_ntz, "
                   "deliveries long, ends_firing boolean")
-CHOICE_SCHEMA = "alert_name string, day long, carry long, patch_day long, patch_resolve timestamp_ntz"
 BLOCK_DELIVERY_SCHEMA = "alert_name string, day long, fired_at timestamp_ntz, resolved_at timestamp_ntz, last boolean"
 
 
@@ -150,29 +149,41 @@ def _summarize_blocks(cooldown: int, block_minutes: int):
     return summarize
 
 
-def _choose_carries(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Chain one alert's day summaries: each day's carry-in follows from the
-    previous day, and a firing left open is ended by a later day's early
-    RESOLVE. A group holds at most ``cooldown`` rows per day."""
-    by_day = {(int(d), int(c)): r for d, c, r in zip(pdf["day"], pdf["carry"], pdf.itertuples(index=False))}
-    days = sorted({int(d) for d in pdf["day"]})
-    carry, firing, open_day, prev, rows = 0, False, None, None, []
-    for day in days:
-        if prev is not None and day != prev + 1:
-            carry = 0
-        r = by_day[(day, carry)]
-        patch_day, patch = None, None
-        if firing and not pd.isna(r.early_resolve):
-            patch_day, patch, firing = open_day, r.early_resolve, False
-        if r.deliveries > 0:
-            firing = bool(r.ends_firing)
-            open_day = day if firing else None
-        rows.append((r.alert_name, day, carry, patch_day, patch))
-        carry, prev = int(r.carry_out), day
-    out = pd.DataFrame(rows, columns=["alert_name", "day", "carry", "patch_day", "patch_resolve"])
-    out["patch_day"] = out["patch_day"].astype("Int64")
-    out["patch_resolve"] = pd.to_datetime(out["patch_resolve"])
-    return out
+def choose_carries(summaries: DataFrame) -> DataFrame:
+    """Chain each alert's block summaries in time order: a block's carry-in
+    follows from the block before (0 after a gap), and a firing left open is
+    ended by a later block's early RESOLVE. It folds, with ``aggregate``, the
+    alert's summaries sorted by block and carry, which number ``cooldown``
+    per block with events."""
+    entry = F.struct("day", "carry", "carry_out", "early_resolve", "deliveries", "ends_firing")
+    per_alert = summaries.groupBy("alert_name").agg(F.array_sort(F.collect_list(entry)).alias("_s"))
+    out_type = "array<struct<day: bigint, carry: bigint, patch_day: bigint, patch_resolve: timestamp_ntz>>"
+    init = F.struct(F.lit(None).cast("long").alias("cur_day"), F.lit(0).cast("long").alias("need"),
+                    F.lit(None).cast("long").alias("prev_day"), F.lit(0).cast("long").alias("prev_out"),
+                    F.lit(False).alias("firing"), F.lit(None).cast("long").alias("open_day"),
+                    F.array().cast(out_type).alias("out"))
+
+    def merge(acc, e):
+        new_block = acc["cur_day"].isNull() | (e["day"] != acc["cur_day"])
+        carried = F.when(acc["prev_day"].isNotNull() & (e["day"] == acc["prev_day"] + 1), acc["prev_out"]) \
+                   .otherwise(F.lit(0).cast("long"))
+        need = F.when(new_block, carried).otherwise(acc["need"])
+        match = e["carry"] == need
+        patch = match & acc["firing"] & e["early_resolve"].isNotNull()
+        delivered = match & (e["deliveries"] > 0)
+        firing = F.when(delivered, e["ends_firing"]).when(patch, F.lit(False)).otherwise(acc["firing"])
+        open_day = F.when(delivered, F.when(e["ends_firing"], e["day"])).otherwise(acc["open_day"])
+        row = F.struct(e["day"].alias("day"), e["carry"].alias("carry"),
+                       F.when(patch, acc["open_day"]).alias("patch_day"),
+                       F.when(patch, e["early_resolve"]).alias("patch_resolve"))
+        return F.struct(e["day"].alias("cur_day"), need.alias("need"),
+                        F.when(match, e["day"]).otherwise(acc["prev_day"]).alias("prev_day"),
+                        F.when(match, e["carry_out"]).otherwise(acc["prev_out"]).alias("prev_out"),
+                        firing.alias("firing"), open_day.alias("open_day"),
+                        F.when(match, F.concat(acc["out"], F.array(row))).otherwise(acc["out"]).alias("out"))
+
+    folded = per_alert.select("alert_name", F.aggregate("_s", init, merge)["out"].alias("_out"))
+    return folded.select("alert_name", F.inline("_out"))
 
 
 def _replay_blocks(cooldown: int, block_minutes: int):
@@ -204,7 +215,7 @@ def alert_deliveries(signals: DataFrame, cooldown: int = 15, block_days: int = B
     events = reduce_signals(signals).withColumn("day", F.floor(F.col("minute") / block_minutes).cast("long"))
     summaries = events.groupBy("alert_name", "day").applyInPandas(_summarize_blocks(cooldown, block_minutes),
                                                                   SUMMARY_SCHEMA)
-    choices = summaries.groupBy("alert_name").applyInPandas(_choose_carries, CHOICE_SCHEMA)
+    choices = choose_carries(summaries)
     chosen = events.join(choices.select("alert_name", "day", "carry"), ["alert_name", "day"])
     per_day = chosen.groupBy("alert_name", "day").applyInPandas(_replay_blocks(cooldown, block_minutes),
                                                                BLOCK_DELIVERY_SCHEMA)

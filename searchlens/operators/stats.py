@@ -24,8 +24,7 @@ def is_error(status: Column | None = None) -> Column:
     return status != 200
 
 
-def latency_aggs(percentiles: dict[str, float], latency: str = LATENCY, mean: str | None = None,
-                 mean_digits: int | None = 2) -> list[Column]:
+def latency_aggs(percentiles: dict[str, float], latency: str = LATENCY) -> list[Column]:
     """Aggregates for a mean and named percentiles of ``latency``.
 
     Intermediate columns start with ``_``; :func:`finish_latency` turns them

@@ -44,6 +44,12 @@ def test_request_check_and_rollups_survive_restart(spark, sf001):
     assert totals.high_latency_count == log.filter(F.col("response_time_ms") > 3000).count()
     streamed = consumers.stored_hourly_rollup(spark, store).collect()
     assert normalize(streamed) == normalize(rollups.hourly_service_rollup(log).collect())
+    daily = spark.read.parquet(os.path.join(store, "daily_user_trends")).drop("event_date")
+    assert normalize(daily.select(*rollups.daily_user_trends(log).columns).collect()) == normalize(
+        rollups.daily_user_trends(log).collect())
+    per_hour = spark.read.parquet(os.path.join(store, "hourly_metrics")).drop("event_date")
+    batch = rollups.hourly_metrics(consumers.with_defaults(log))
+    assert normalize(per_hour.select(*batch.columns).collect()) == normalize(batch.collect())
 
 
 def test_streamed_alert_state_equals_batch_fold(spark, sf001):

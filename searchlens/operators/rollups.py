@@ -77,7 +77,7 @@ def price_calendar(pricing: DataFrame, start, end, service_type: str = "SEARCH_S
     prices = pricing.filter(F.col("service_type") == service_type)
     in_force = (F.col("effective_from") <= F.col("metric_date")) & (
         F.col("effective_to").isNull() | (F.col("metric_date") <= F.col("effective_to")))
-    matched = (days.join(F.broadcast(prices), in_force, "left")
+    matched = (days.join(prices, in_force, "left")
                    .groupBy("metric_date").agg(F.max_by("credit_per_req", "effective_from").alias("_price")))
     price = F.col("_price") if fallback is None else F.coalesce(F.col("_price"), F.lit(float(fallback)))
     return matched.select("metric_date", price.alias("credit_per_req"))
@@ -99,6 +99,7 @@ def daily_service_rollup(req_log: DataFrame, pricing: DataFrame, start=DEFAULT_D
                     *latency_aggs(p), F.count_if(logged_error()).alias("error_count")))
     agg = finish_latency(agg, p)
     prices = price_calendar(pricing, start, end, fallback=fallback_price)
+    # One row per day of the range: bounded by the range, so broadcast.
     out = agg.join(F.broadcast(prices), "metric_date", "left")
     return (out.withColumn("error_rate_pct", error_rate("error_count", "total_requests"))
                .withColumn("total_estimated_credits", F.col("total_requests") * F.col("credit_per_req"))

@@ -12,8 +12,8 @@ replayed after a failure overwrites its own output instead of adding to it.
   touched, so late events are always counted.
 * ``stream_alerts``: the latency, slow-count, error-rate, volume and
   user-volume rules as windowed aggregations with a 3-minute lateness
-  allowance, each firing stream appended to the firings table, and a second
-  query that folds the firings into alert state with the same transition
+  allowance, each rule's window evaluations appended to its own table, and a
+  second query that folds them into alert state with the same transition
   rule as the batch fold.
 """
 
@@ -170,41 +170,44 @@ def stream_rollups(spark: SparkSession, data_dir: str, store: str | None = None)
 
 # Continuous alerts
 
-FIRING_SCHEMA = "alert_name string, evaluated_at timestamp_ntz, alert_key string, observed double, threshold double"
+FIRING_SCHEMA = ("alert_name string, evaluated_at timestamp_ntz, alert_key string, observed double, "
+                 "threshold double, action string")
+
+
+def _evaluations(rows: DataFrame, name: str, fires, key, observed, threshold: float, resolves: bool) -> DataFrame:
+    """One row per closed window: FIRE when the rule holds. Rules without a
+    key also emit RESOLVE for a window where it does not hold, so their
+    state can leave FIRING; keyed rules emit firings only, since the state
+    is kept per alert, not per key."""
+    action = F.when(fires, F.lit("FIRE")).otherwise(F.lit("RESOLVE"))
+    out = rows.select(F.lit(name).alias("alert_name"), F.col("window.end").alias("t"),
+                      key.cast("string").alias("alert_key"), observed.cast("double").alias("observed"),
+                      F.lit(threshold).alias("threshold"), action.alias("action"))
+    return out if resolves else out.filter(F.col("action") == "FIRE")
 
 
 def _windowed_rules(req: DataFrame) -> dict[str, DataFrame]:
     """The continuous rules over a watermarked request stream; each emits a
-    window's firing once the watermark passes the window's end."""
+    window's evaluation once the watermark passes the window's end."""
     w5 = F.window("event_time", "5 minutes")
-    slow = (req.groupBy(w5).agg(F.count_if(F.col("response_time_ms") > 3000).alias("n"))
-               .filter(F.col("n") > 5)
-               .select(F.lit("slow_count").alias("alert_name"), F.col("window.end").alias("t"),
-                       F.lit(None).cast("string").alias("alert_key"), F.col("n").cast("double").alias("observed"),
-                       F.lit(5.0).alias("threshold")))
+    slow = req.groupBy(w5).agg(F.count_if(F.col("response_time_ms") > 3000).alias("n"))
     errors = (req.groupBy(w5).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") != 200).alias("e"))
-                 .withColumn("rate", F.col("e") * 100.0 / F.col("n")).filter(F.col("rate") > 5)
-                 .select(F.lit("error_rate").alias("alert_name"), F.col("window.end").alias("t"),
-                         F.lit(None).cast("string").alias("alert_key"), F.col("rate").alias("observed"),
-                         F.lit(5.0).alias("threshold")))
+                 .withColumn("rate", F.col("e") * 100.0 / F.col("n")))
     latency = (req.filter(F.col("response_time_ms") >= 0)
                   .groupBy(F.window("event_time", "15 minutes", "5 minutes"), "service_name")
-                  .agg(F.percentile("response_time_ms", 0.95).alias("p")).filter(F.col("p") > 3000)
-                  .select(F.lit("latency_p95").alias("alert_name"), F.col("window.end").alias("t"),
-                          F.col("service_name").alias("alert_key"), F.col("p").alias("observed"),
-                          F.lit(3000.0).alias("threshold")))
-    volume = (req.groupBy(F.window("event_time", "1 hour", "30 minutes")).agg(F.count(F.lit(1)).alias("n"))
-                 .filter(F.col("n") > 10000)
-                 .select(F.lit("volume_cap").alias("alert_name"), F.col("window.end").alias("t"),
-                         F.lit(None).cast("string").alias("alert_key"), F.col("n").cast("double").alias("observed"),
-                         F.lit(10000.0).alias("threshold")))
-    users = (req.groupBy(F.window("event_time", "1 hour", "2 minutes"), "user_name").agg(F.count(F.lit(1)).alias("n"))
-                .filter(F.col("n") > 10000)
-                .select(F.lit("user_volume").alias("alert_name"), F.col("window.end").alias("t"),
-                        F.col("user_name").alias("alert_key"), F.col("n").cast("double").alias("observed"),
-                        F.lit(10000.0).alias("threshold")))
-    return {"slow_count": slow, "error_rate": errors, "latency_p95": latency, "volume_cap": volume,
-            "user_volume": users}
+                  .agg(F.percentile("response_time_ms", 0.95).alias("p")))
+    volume = req.groupBy(F.window("event_time", "1 hour", "30 minutes")).agg(F.count(F.lit(1)).alias("n"))
+    users = req.groupBy(F.window("event_time", "1 hour", "2 minutes"), "user_name").agg(F.count(F.lit(1)).alias("n"))
+    none = F.lit(None)
+    return {
+        "slow_count": _evaluations(slow, "slow_count", F.col("n") > 5, none, F.col("n"), 5.0, True),
+        "error_rate": _evaluations(errors, "error_rate", F.col("rate") > 5, none, F.col("rate"), 5.0, True),
+        "latency_p95": _evaluations(latency, "latency_p95", F.col("p") > 3000, F.col("service_name"), F.col("p"),
+                                    3000.0, False),
+        "volume_cap": _evaluations(volume, "volume_cap", F.col("n") > 10000, none, F.col("n"), 10000.0, True),
+        "user_volume": _evaluations(users, "user_volume", F.col("n") > 10000, F.col("user_name"), F.col("n"),
+                                    10000.0, False),
+    }
 
 
 def request_stream(spark: SparkSession, data_dir: str, lateness: str = "3 minutes",
@@ -225,7 +228,7 @@ def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str
     req = request_stream(spark, data_dir, lateness)
     for name, rule in _windowed_rules(req).items():
         out = rule.select("alert_name", F.col("t").cast("timestamp_ntz").alias("evaluated_at"), "alert_key",
-                          "observed", "threshold")
+                          "observed", "threshold", "action")
         builder = out.writeStream.outputMode("append").format("parquet").option(
             "path", os.path.join(root, "alert_firings", name))
         _run(builder, os.path.join(root, "_checkpoints", f"rule_{name}"))
@@ -297,4 +300,5 @@ def stream_alerts(spark: SparkSession, data_dir: str, store: str | None = None)
     """Firings of the continuous rules after consuming the log."""
     root = store or sinks.run_folder(spark, "stream-alerts")
     consume_alerts(spark, data_dir, root)
-    return stored_firings(spark, root)
+    firings = stored_firings(spark, root).filter(F.col("action") == "FIRE")
+    return firings.select("alert_name", "evaluated_at", "alert_key", "observed", "threshold")

@@ -78,3 +78,13 @@ def test_continuous_trigger_keeps_running_until_stopped(spark, sf001):
         query.stop()
     totals = consumers.request_check_totals(spark, store).first()
     assert totals.new_event_count == parse.request_log(read_table(spark, sf001, "obs_events")).count()
+
+
+def test_streamed_rule_state_equals_batch_fold_of_its_evaluations(spark, sf001):
+    from searchlens.operators import alert_state
+    store = tempfile.mkdtemp(prefix="stream-rules-")
+    consumers.consume_alerts(spark, sf001, store)
+    evaluations = consumers.stored_firings(spark, store).select("alert_name", "evaluated_at", "action")
+    assert evaluations.filter(F.col("action") == "RESOLVE").count() > 0
+    streamed = consumers.current_alert_state(spark, store).collect()
+    assert normalize(streamed) == normalize(alert_state.alert_state(evaluations).collect())

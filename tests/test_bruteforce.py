@@ -91,3 +91,26 @@ def test_slow_query_shapes_match_python(spark, sf001):
         assert g.p50_ms == r2(float(np.percentile(lat, 50))) and g.p95_ms == r2(float(np.percentile(lat, 95)))
         assert g.error_count == errors
         assert g.error_rate_pct == r2(100 * errors / len(members))
+
+
+def test_redacted_log_copy_matches_python(spark, sf001):
+    import tempfile
+    store = tempfile.mkdtemp(prefix="redacted-")
+    out = jobs.redact_request_log(spark, sf001, store)
+    typed = jobs.read_request_log(spark, store + "/request_log")
+    key = ("event_timestamp", "request_id", "user_name", "status_code")
+    want = Counter(tuple(getattr(r, k) for k in key) + (None if r.query_text is None else precise(r.query_text),)
+                   for r in typed.collect())
+    got = Counter(tuple(getattr(r, k) for k in key) + (r.query_text,) for r in out.collect())
+    assert got == want
+
+
+def test_health_score_figures(spark, sf001):
+    row = jobs.health_score(spark, sf001).first()
+    runs = jobs.check_run_summary(spark, sf001).orderBy("started_at", "suite_run_id").collect()
+    assert row.test_pass_rate == runs[-1].pass_rate_pct
+    assert row.events_in_window == jobs.parse_requests(spark, sf001).count()
+    health_rows = jobs.job_health(spark, sf001).collect()
+    assert row.total_pipelines == len(health_rows) == 3
+    assert row.healthy_pipelines == sum(r.pipeline_status in ("HEALTHY", "CAUGHT_UP") for r in health_rows)
+    assert row.overall_health_grade in ("EXCELLENT", "GOOD", "DEGRADED", "CRITICAL")

@@ -5,9 +5,12 @@ percentiles."""
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from searchlens.plans import jobs
 
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -37,15 +40,17 @@ def fingerprint(text: str) -> str:
     return shape.upper()
 
 
-def test_precise_redaction_matches_python(spark, sf001):
-    rows = jobs.redact_text_precise(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_precise_redaction_matches_python(spark, data_root, folder):
+    rows = jobs.redact_text_precise(spark, os.path.join(data_root, folder)).collect()
     assert rows
     wrong = [(r.query_text, r.redacted) for r in rows if precise(r.query_text) != r.redacted]
     assert not wrong, wrong[:3]
 
 
-def test_fingerprints_match_python(spark, sf001):
-    rows = jobs.fingerprint_queries(spark, sf001).select("query_text", "query_fingerprint",
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fingerprints_match_python(spark, data_root, folder):
+    rows = jobs.fingerprint_queries(spark, os.path.join(data_root, folder)).select("query_text", "query_fingerprint",
                                                         "fingerprint_frequency").collect()
     counts = Counter(fingerprint(r.query_text) for r in rows)
     for r in rows:

@@ -276,10 +276,10 @@ def alert_no_events(raw: DataFrame, ticks: Ticks | None = None, width: timedelta
 
 
 def job_ages_per_tick(req_log: DataFrame, ticks: Ticks) -> DataFrame:
-    """At each tick: hours since the last request event before it and since
-    midnight of the newest full day with events (the day the daily rollup
-    last covered). Built from per-hour maxima, so the ordered window runs
-    over hours, not requests."""
+    """At each tick: the last request event before it, and the last day the
+    daily rollup covered: the day before the tick's day, or the last event's
+    day when events stopped earlier. Built from per-hour maxima, so the
+    ordered window runs over hours, not requests."""
     first_tick = F.floor(ticks.offset_seconds(F.col("event_timestamp")) / ticks.step).cast("long") + 1
     hours = (req_log.filter(F.col("event_timestamp") < ntz(ticks.end))
                     .groupBy(F.greatest(first_tick, F.lit(0).cast("long")).alias("_k"))

@@ -119,3 +119,32 @@ def test_health_score_figures(spark, sf001):
     assert row.total_pipelines == len(health_rows) == 3
     assert row.healthy_pipelines == sum(r.pipeline_status in ("HEALTHY", "CAUGHT_UP") for r in health_rows)
     assert row.overall_health_grade in ("EXCELLENT", "GOOD", "DEGRADED", "CRITICAL")
+
+
+def test_job_stale_replay_matches_python(spark, sf001):
+    import bisect
+    from datetime import datetime, timedelta
+    times = sorted(r.event_timestamp for r in jobs.parse.request_log(jobs._raw(spark, sf001))
+                   .select("event_timestamp").collect())
+    got = {(r.evaluated_at, r.alert_key): r.observed for r in jobs.alert_job_stale(spark, sf001).collect()}
+
+    def hours(a, b):
+        return int(b.timestamp() // 3600) - int(a.timestamp() // 3600)
+
+    want = {}
+    t = datetime(2025, 1, 1, 1)
+    while t <= datetime(2025, 4, 1):
+        i = bisect.bisect_left(times, t)
+        last = times[i - 1] if i else None
+        if last is None:
+            want[(t, "EVENT_INGESTION")] = None
+            want[(t, "DAILY_AGGREGATION")] = None
+        else:
+            if hours(last, t) > 2:
+                want[(t, "EVENT_INGESTION")] = float(hours(last, t))
+            day = last.date() if last.date() < t.date() else (t - timedelta(days=1)).date()
+            rollup = datetime(day.year, day.month, day.day)
+            if hours(rollup, t) > 48:
+                want[(t, "DAILY_AGGREGATION")] = float(hours(rollup, t))
+        t += timedelta(hours=1)
+    assert got == want

@@ -125,7 +125,10 @@ def extract_requests(events: DataFrame, layout: EventLayout = DEFAULT_LAYOUT, de
     """
     events = json_text_columns(events)
     attrs = F.from_json("record_attributes", _attribute_schema(layout))
-    val = F.from_json("value", _value_schema(layout))
+    # A payload cut off inside the request body would still give the fields
+    # before the cut (partial results of the nested struct), so only a text
+    # that reads as a whole JSON object is parsed.
+    val = F.when(is_json_object(F.col("value")), F.from_json("value", _value_schema(layout)))
     parsed = events.select(
         *[F.col(c) for c in keep],
         F.col("timestamp").alias("event_timestamp"),

@@ -77,3 +77,11 @@ def test_variant_payloads_parse_like_text(spark):
     a = parse.parse_requests(text, AS_OF).drop("raw_event").orderBy("event_timestamp").collect()
     b = parse.parse_requests(variant, AS_OF).drop("raw_event").orderBy("event_timestamp").collect()
     assert a == b and [r.response_time_ms for r in b] == [13, -1]
+
+
+def test_payload_cut_inside_the_body_reads_as_unparseable(spark):
+    # A made-up payload cut off right after the body's first key.
+    text = ('{"obs.response_time_ms":1644,"obs.response_status_code":200,"obs.operation_type":"QUERY",'
+            '"obs.request_body":{"query"')
+    out = parse.parse_requests(raw_log(spark, [request("2025-03-31 10:00:00", value_text=text)]), AS_OF).first()
+    assert (out.response_time_ms, out.status_code, out.query_text, out.operation_type) == (-1, -1, "NULL_QUERY", None)

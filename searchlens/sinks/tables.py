@@ -71,7 +71,11 @@ def by_partition(df: DataFrame, partition_col: str, raw_rows: bool) -> DataFrame
     since one day may hold a third of the log; each task sorts its own rows
     by date instead, so it writes one file per date it holds, one at a time.
     """
-    return df.sortWithinPartitions(partition_col) if raw_rows else df.repartition(partition_col)
+    if raw_rows:
+        return df.sortWithinPartitions(partition_col)
+    # An explicit count keeps the dates spread over the cluster's cores; a
+    # bare repartition may be coalesced into one task that writes every date.
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, raw_rows: bool = False) -> None:

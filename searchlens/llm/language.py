@@ -59,14 +59,17 @@ class LetterModel:
 
 
 def fit_letter_model(docs: DataFrame, rows: int = LABELLED_ROWS) -> LetterModel:
-    """Fit on at most ``rows`` documents (text, lang) with a known language."""
-    sample = (docs.filter("lang is not null").select("lang", whole_text().alias("text"))
-              .orderBy(F.xxhash64("text"), "lang").limit(rows).toPandas())
+    """Fit on at most ``rows`` documents (doc_id, text, lang) with a known language."""
+    labelled = docs.filter("lang is not null").select("lang", "text", F.xxhash64("doc_id", whole_text()).alias("place"))
+    # The places of the sample are found first, so that only its texts move.
+    last = labelled.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    sample = labelled.filter(F.col("place") <= F.lit(last)).select("lang", whole_text().alias("text")).limit(rows).toPandas()
     languages = sorted(sample["lang"].unique())
     counts = np.full((CODES, len(languages)), 0.05)
     for i, lang in enumerate(languages):
-        codes, _ = _trigrams(sample.loc[sample["lang"] == lang, "text"].tolist())
-        counts[:, i] += np.bincount(codes, minlength=CODES + 1)[:CODES]
+        texts = sample.loc[sample["lang"] == lang, "text"].tolist()
+        for a, b in chunks(texts):
+            counts[:, i] += np.bincount(_trigrams(texts[a:b])[0], minlength=CODES + 1)[:CODES]
     likelihood = np.log(counts / counts.sum(axis=0))
     random = np.full((CODES, 1), -np.log(CODES) + 1.0)
     table = np.vstack([np.hstack([likelihood, random]), np.zeros((1, len(languages) + 1))])

@@ -25,7 +25,7 @@ from searchlens.llm.ngrams import chunks, mix, word_hashes
 # It bounds them to 1 / LEAST_SHARE entries per length, whatever the corpus.
 LEAST_SHARE = 1e-6
 BIGRAM_WEIGHT = 0.6
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 RARE = 0  # stands for all n-grams too rare for the models
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 

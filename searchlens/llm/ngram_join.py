@@ -32,8 +32,9 @@ from searchlens.llm.ngrams import chunks, mix, ngram_hashes, word_hashes
 
 WORDS = 5
 PERCENT = 80  # least shared n-grams, in percent of the union
-BLOCK_BYTES = 16 << 20  # text behind one block of columns
-GROUP_ENTRIES = 2_000_000  # incidence entries one task multiplies
+BLOCK_BYTES = 8 << 20  # text behind one block of columns
+DEALT_ENTRIES = 500_000  # incidence entries dealt out at a time
+GROUP_ENTRIES = 1_000_000  # incidence entries of one group that one task multiplies
 
 
 def _sets(texts: list[str], n: int):
@@ -147,10 +148,12 @@ def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
 
     def deal(batches):
         for batch in batches:
-            grams = [np.frombuffer(g, dtype=np.uint64) for g in batch["grams"]]
-            sizes = [len(g) for g in grams]
-            if grams:
-                yield _pack(np.repeat(batch["set_id"].to_numpy(np.int64), sizes), np.concatenate(grams), blocks)
+            sizes, ids = batch["size"].to_numpy(), batch["set_id"].to_numpy()
+            cut = np.flatnonzero(np.diff(np.cumsum(sizes) // DEALT_ENTRIES)) + 1
+            for a, b in zip([0, *cut], [*cut, len(sizes)]):
+                if b > a:
+                    grams = np.frombuffer(b"".join(batch["grams"].iloc[a:b]), dtype=np.uint64)
+                    yield _pack(np.repeat(ids[a:b], sizes[a:b]), grams, blocks)
 
     def count_documents(key, group):
         ids, grams = _unpack(group["ids"], group["grams"])
@@ -178,7 +181,7 @@ def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
 
     sizes = sets.select(F.col("set_id").alias("_id"), "size").distinct()
     need = F.expr(f"({percent} * size + 99) div 100")
-    ranked = (sets.select("set_id", "grams").mapInPandas(deal, "block int, ids binary, grams binary")
+    ranked = (sets.mapInPandas(deal, "block int, ids binary, grams binary")
               .groupBy("block").applyInPandas(count_documents, "lane int, ids binary, grams binary, counts binary")
               .groupBy("lane").applyInPandas(choose, "set_id bigint, gram bigint, rank bigint, shared bigint"))
     # N-grams of one document only come first in the order of rarity; they use up part of the prefix.
@@ -288,8 +291,10 @@ def near_duplicate_components(docs: DataFrame, n: int = WORDS, percent: int = PE
 
     def collect_sets(batches):
         for batch in batches:
-            found = [(_set_id(s), len(s), s.tobytes()) for s in _sets(batch["text"].tolist(), n) if len(s)]
-            yield pd.DataFrame(found, columns=["set_id", "size", "grams"])
+            texts = batch["text"].tolist()
+            for a, b in chunks(texts):
+                found = [(_set_id(s), len(s), s.tobytes()) for s in _sets(texts[a:b], n) if len(s)]
+                yield pd.DataFrame(found, columns=["set_id", "size", "grams"])
 
     sets = materialize(texts.mapInPandas(collect_sets, "set_id bigint, size bigint, grams binary"), "ngram-rows")
     rare = materialize(rare_ngrams(sets, percent, blocks), "ngram-rare")

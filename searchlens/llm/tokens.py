@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from searchlens.llm.common import ship_package, whole_text
 
-KEPT_PARTS = 600_000  # bounds a worker's memory, not what is tokenised
+KEPT_PARTS = 400_000  # bounds a worker's memory, not what is tokenised
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECES_WITH_IDS = PIECES + ", ids binary"
 

@@ -29,11 +29,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str, schema: str) -> Da
 
 
 _shipped: set[str] = set()
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that
-    executors need no installed copy. Called by operators that run Python."""
+    executors need no installed copy. Called by operators that run Python.
+
+    Texts are long, so a session that names no batch size gets a small one."""
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, 1_000)
     app = spark.sparkContext.applicationId
     if app not in _shipped:
         _shipped.add(app)

@@ -32,7 +32,8 @@ from searchlens.llm.ngrams import chunks, mix, ngram_hashes, word_hashes
 
 WORDS = 5
 PERCENT = 80  # least shared n-grams, in percent of the union
-BLOCK_BYTES = 8 << 20  # text behind one block of columns
+BLOCK_BYTES = 16 << 20  # text behind one block of columns
+SHORT_HASH = 6  # bytes that tell n-grams of a block apart in the first bound; a mix-up only lets a document pass
 DEALT_ENTRIES = 500_000  # incidence entries dealt out at a time
 GROUP_ENTRIES = 1_000_000  # incidence entries of one group that one task multiplies
 
@@ -70,28 +71,29 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
             .mapInPandas(measure, "doc_id bigint, n_shingles bigint, set_id bigint"))
 
 
-def _pack(ids: np.ndarray, grams: np.ndarray, blocks: int) -> pd.DataFrame:
-    """Incidence entries as one row per block of columns."""
+def _pack(ids: np.ndarray, grams: np.ndarray, blocks: int, width: int = 8) -> pd.DataFrame:
+    """Incidence entries as one row per block of columns: runs of equal ids,
+    their lengths, and the lowest ``width`` bytes of each n-gram's hash."""
     block = (grams >> np.uint64(20)) % np.uint64(blocks)
     order = np.argsort(block, kind="stable")
     found, starts = np.unique(block[order], return_index=True)
-    ids, grams = ids[order], grams[order]
-    ends = np.append(starts[1:], len(order))
-    return pd.DataFrame({"block": found.astype("int32"),
-                         "ids": [_runs(ids[a:b]) for a, b in zip(starts, ends)],
-                         "grams": [grams[a:b].tobytes() for a, b in zip(starts, ends)]})
+    ids, raw = ids[order], grams[order].view(np.uint8).reshape(-1, 8)[:, :width]
+    parts = []
+    for a, b in zip(starts, np.append(starts[1:], len(order))):
+        first = a + np.flatnonzero(np.append(True, ids[a + 1:b] != ids[a:b - 1]))
+        parts.append((ids[first].tobytes(), np.diff(np.append(first, b)).astype(np.uint32).tobytes(), raw[a:b].tobytes()))
+    out = pd.DataFrame(parts, columns=["ids", "runs", "grams"])
+    out.insert(0, "block", found.astype("int32"))
+    return out
 
 
-def _runs(ids: np.ndarray) -> bytes:
-    """Equal neighbours stored once, as (id, count) pairs."""
-    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
-    return np.stack([ids[first], np.diff(np.append(first, len(ids)))]).tobytes()
-
-
-def _unpack(ids: pd.Series, grams: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    runs = [np.frombuffer(x, dtype=np.int64).reshape(2, -1) for x in ids]
-    return (np.concatenate([np.repeat(r[0], r[1]) for r in runs]),
-            np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in grams]))
+def _unpack(group: pd.DataFrame, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(group["ids"]), dtype=np.int64)
+    runs = np.frombuffer(b"".join(group["runs"]), dtype=np.uint32)
+    raw = np.frombuffer(b"".join(group["grams"]), dtype=np.uint8).reshape(-1, width)
+    grams = np.zeros((len(raw), 8), dtype=np.uint8)
+    grams[:, :width] = raw
+    return np.repeat(ids, runs), grams.view(np.uint64).ravel()
 
 
 def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
@@ -115,9 +117,9 @@ def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks:
                 told = first[count > 1]
                 known = np.bincount(row[shared], minlength=len(sets))
                 out = _pack(np.append(ids[row[alone]], np.zeros(len(told), np.int64)),
-                            np.append(grams[alone], grams[told]), blocks)
+                            np.append(grams[alone], grams[told]), blocks, SHORT_HASH)
                 out["known"] = None
-                out.loc[len(out)] = [int(ids[0] % blocks), None, None, np.stack([ids, sizes, known]).tobytes()]
+                out.loc[len(out)] = [int(ids[0] % blocks), None, None, None, np.stack([ids, sizes, known]).tobytes()]
                 yield out
 
     def count_shared(key, group):
@@ -125,7 +127,7 @@ def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks:
         parts = [pd.DataFrame({"set_id": k[0], "size": k[1], "shared": k[2]}) for k in known]
         entries = group[group["grams"].notna()]
         if len(entries):
-            ids, grams = _unpack(entries["ids"], entries["grams"])
+            ids, grams = _unpack(entries, SHORT_HASH)
             order = np.argsort(grams)
             ids, grams = ids[order], grams[order]
             same = grams[1:] == grams[:-1]
@@ -136,7 +138,7 @@ def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks:
         return out[out["set_id"] != 0]
 
     return (docs.select(whole_text().alias("text"))
-            .mapInPandas(deal, "block int, ids binary, grams binary, known binary")
+            .mapInPandas(deal, "block int, ids binary, runs binary, grams binary, known binary")
             .groupBy("block").applyInPandas(count_shared, "set_id bigint, size bigint, shared bigint")
             .groupBy("set_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
             .filter(F.col("shared") >= F.expr(f"({percent} * size + 99) div 100")).select("set_id"))
@@ -156,7 +158,7 @@ def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
                     yield _pack(np.repeat(ids[a:b], sizes[a:b]), grams, blocks)
 
     def count_documents(key, group):
-        ids, grams = _unpack(group["ids"], group["grams"])
+        ids, grams = _unpack(group)
         _, place, count = np.unique(grams, return_inverse=True, return_counts=True)
         count = count[place]
         keep = count > 1
@@ -181,7 +183,7 @@ def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
 
     sizes = sets.select(F.col("set_id").alias("_id"), "size").distinct()
     need = F.expr(f"({percent} * size + 99) div 100")
-    ranked = (sets.mapInPandas(deal, "block int, ids binary, grams binary")
+    ranked = (sets.mapInPandas(deal, "block int, ids binary, runs binary, grams binary")
               .groupBy("block").applyInPandas(count_documents, "lane int, ids binary, grams binary, counts binary")
               .groupBy("lane").applyInPandas(choose, "set_id bigint, gram bigint, rank bigint, shared bigint"))
     # N-grams of one document only come first in the order of rarity; they use up part of the prefix.

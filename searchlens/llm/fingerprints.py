@@ -69,7 +69,8 @@ def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words:
     held = rows.select(*keys, F.explode(F.concat(common, *[_marked_terms(c, i) for i, c in enumerate(texts.values())]))
                        .alias("t")).select(*keys, "t.which", "t.term")
     known = words.select("term").unionByName(rows.sparkSession.range(1).select(F.col("id").alias("term"))).distinct()
-    held = held.join(F.broadcast(known), "term")
+    # Within a lexicon of bounded size, 32 bits tell terms apart well enough, at half the shuffle.
+    held = held.join(F.broadcast(known), "term").withColumn("term", F.hash("term"))
     lists = held.groupBy(*keys).agg(*[
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("which") == i, F.col("term"))))).alias(name)
         for i, name in enumerate(texts)])

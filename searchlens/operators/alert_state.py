@@ -244,18 +244,22 @@ def state_from_deliveries(deliveries: DataFrame) -> DataFrame:
 def fold_firings_state(key, batches, state):
     """Streaming fold of one alert's signals (``applyInPandasWithState``),
     with the same transition as the batch fold. Rows without an ``action``
-    column are firings. Each micro-batch is applied in time order, FIRE
-    before RESOLVE at equal times."""
+    column are firings. All signals of a micro-batch are applied in time order,
+    FIRE before RESOLVE at equal times, however many chunks they arrive in. A
+    signal older than those of an earlier micro-batch is applied when it comes."""
     (name,) = key
     if state.exists:
         last_minute, last_fired, last_resolved, current, count = state.get
         st = AlertState(last_minute, last_fired, last_resolved, current, count)
     else:
         st = AlertState()
+    signals = []
     for pdf in batches:
         actions = pdf["action"] if "action" in pdf.columns else pd.Series([FIRE] * len(pdf), index=pdf.index)
-        ordered = pd.DataFrame({"t": pd.to_datetime(pdf["evaluated_at"]), "a": actions,
-                                "o": (actions != FIRE).astype(int)}).sort_values(["t", "o"], kind="stable")
+        signals.append(pd.DataFrame({"t": pd.to_datetime(pdf["evaluated_at"]), "a": actions,
+                                     "o": (actions != FIRE).astype(int)}))
+    if signals:
+        ordered = pd.concat(signals).sort_values(["t", "o"], kind="stable")
         for ts, action in zip(ordered["t"], ordered["a"]):
             step(st, pd.Timestamp(ts), action)
     state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count))

@@ -236,12 +236,24 @@ NO_SERVICE = "(none)"
 
 
 def latency_pivot(profile: DataFrame, n: int = 168, services: list[str] | None = None) -> DataFrame:
-    """The newest ``n`` rows of latency_analysis as an hour-by-service matrix
-    of p95, one column per service (``(none)`` for rows without a service).
-    Only the ``n`` rows reach the pivot; passing ``services`` fixes the
-    columns and saves the job that would find them."""
+    """The newest rows of latency_analysis as an hour-by-service matrix of
+    p95, one column per service (``(none)`` for rows without a service).
+
+    It holds every hour that the newest ``n`` rows reach, each with all its
+    services. Column names that differ only in case get a number, as in
+    ``search`` and ``search (2)``, since a table can't hold both. Passing
+    ``services`` fixes the columns and saves the job that would find them."""
     newest = profile.orderBy(F.desc("hour_bucket"), F.asc_nulls_last("service_name")).limit(n)
-    keyed = newest.withColumn("service", F.coalesce(F.col("service_name"), F.lit(NO_SERVICE)))
-    grouped = keyed.groupBy("hour_bucket")
-    pivoted = grouped.pivot("service", services) if services is not None else grouped.pivot("service")
-    return pivoted.agg(F.first("p95_ms")).orderBy("hour_bucket")
+    oldest = newest.agg(F.min("hour_bucket").alias("_oldest"))  # one row
+    keyed = (profile.join(F.broadcast(oldest), F.col("hour_bucket") >= F.col("_oldest")).drop("_oldest")
+             .withColumn("service", F.coalesce(F.col("service_name"), F.lit(NO_SERVICE))))
+    if services is None:
+        services = sorted(r["service"] for r in keyed.select("service").distinct().collect())
+    taken: dict[str, int] = {"hour_bucket": 1}
+    columns = []
+    for service in services:
+        taken[service.lower()] = number = taken.get(service.lower(), 0) + 1
+        name = service if number == 1 else f"{service} ({number})"
+        columns.append(F.first(F.when(F.col("service") == service, F.col("p95_ms")), ignorenulls=True).alias(name))
+    hours = keyed.groupBy("hour_bucket")
+    return (hours.agg(*columns) if columns else keyed.select("hour_bucket").distinct()).orderBy("hour_bucket")

@@ -51,9 +51,15 @@ def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = N
     date) and a quarantine of request rows with an unreadable payload.
 
     Without ``start``/``end`` the whole log is loaded and both tables are
-    overwritten; with them only events in [start, end) are reloaded and only
-    their dates are replaced. Either way a rerun gives the same table.
+    overwritten; with them the days that [start, end) touches are reloaded
+    whole and replaced. Either way a rerun gives the same table.
     """
+    if start is not None:
+        start = to_datetime(start).replace(hour=0, minute=0, second=0, microsecond=0)
+    if end is not None:
+        last = to_datetime(end)
+        end = last.replace(hour=0, minute=0, second=0, microsecond=0)
+        end = end if end == last else end + timedelta(days=1)
     root = _store(spark, store, "ingest")
     raw = _raw(spark, data_dir)
     typed, quarantine = parse.ingest_requests(parse.time_window(raw, "timestamp", start, end))
@@ -385,7 +391,8 @@ DAILY_SERVICE_SCHEMA = ("service_name string, total_requests bigint, unique_user
 
 def write_daily_user_rollup(spark, data_dir, path: str, day=YESTERDAY) -> None:
     """The scheduled daily job: replace one day of the daily metrics table."""
-    sinks.replace_partitions(rollups.daily_user_rollup(_log(spark, data_dir), day), path, "metric_date")
+    rows = rollups.daily_user_rollup(_log(spark, data_dir), day)
+    sinks.replace_days(rows, path, DAILY_USER_SCHEMA, "metric_date", date_lit(day), date_lit(day))
 
 
 def daily_user_rollup(spark, data_dir, store: str | None = None, day=YESTERDAY):
@@ -398,7 +405,7 @@ def daily_user_rollup(spark, data_dir, store: str | None = None, day=YESTERDAY):
 def daily_service_rollup(spark, data_dir, store: str | None = None, day=YESTERDAY):
     path = os.path.join(_store(spark, store, "daily-service"), "daily_service_metrics")
     rows = rollups.daily_service_rollup(_log(spark, data_dir), read_table(spark, data_dir, "pricing_config"), day)
-    sinks.replace_partitions(rows, path, "metric_date")
+    sinks.replace_days(rows, path, DAILY_SERVICE_SCHEMA, "metric_date", date_lit(day), date_lit(day))
     stored = sinks.read_stored(spark, path, DAILY_SERVICE_SCHEMA).select(*rollups.DAILY_SERVICE_COLUMNS)
     return stored.filter(F.col("metric_date") == date_lit(day))
 
@@ -445,7 +452,7 @@ def daily_user_trends(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "daily-trends"), "daily_user_trends")
     rows = rollups.daily_user_trends(_log(spark, data_dir)).withColumn("event_date", F.to_date("day_bucket"))
     sinks.replace_partitions(rows, path, "event_date")
-    return spark.read.parquet(path).drop("event_date")
+    return spark.read.schema(rows.schema).parquet(path).drop("event_date")
 
 
 def _hourly(spark, data_dir):
@@ -456,14 +463,14 @@ def hourly_metrics(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "hourly-metrics"), "hourly_metrics")
     rows = _hourly(spark, data_dir).withColumn("event_date", F.to_date("hour_bucket"))
     sinks.replace_partitions(rows, path, "event_date")
-    return spark.read.parquet(path).drop("event_date")
+    return spark.read.schema(rows.schema).parquet(path).drop("event_date")
 
 
 def daily_service_summary(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "daily-summary"), "daily_service_summary")
     rows = rollups.daily_service_summary(_hourly(spark, data_dir)).withColumn("event_date", F.to_date("day_bucket"))
     sinks.replace_partitions(rows, path, "event_date")
-    return spark.read.parquet(path).drop("event_date")
+    return spark.read.schema(rows.schema).parquet(path).drop("event_date")
 
 
 def weekly_summary(spark, data_dir):

@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,16 +67,14 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def by_partition(df: DataFrame, partition_col: str, raw_rows: bool) -> DataFrame:
     """Arrange rows for a partitioned write.
 
-    Aggregated rows (a rollup's few rows per date) are gathered into one task
-    per date, giving one file per date. Raw rows are never gathered by date,
+    Aggregated rows are rebalanced by date: small dates share a task and a
+    large one is split over several. Raw rows are never gathered by date,
     since one day may hold a third of the log; each task sorts its own rows
     by date instead, so it writes one file per date it holds, one at a time.
     """
     if raw_rows:
         return df.sortWithinPartitions(partition_col)
-    # An explicit count keeps the dates spread over the cluster's cores; a
-    # bare repartition may be coalesced into one task that writes every date.
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, partition_col)
+    return df.hint("rebalance", partition_col)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str, raw_rows: bool = False) -> None:
@@ -84,6 +83,23 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, raw_rows: b
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
+def replace_days(rows: DataFrame, path: str, schema: str, partition_col: str, first, last) -> None:
+    """Make ``rows`` the whole content of the days ``first`` to ``last``
+    (date columns), whatever was stored there; other days stay as they are.
+
+    Days with rows are overwritten. Only when a stored day of the range has
+    none left is the table rewritten without it."""
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    fresh = rows.checkpoint(eager=True)
+    replace_partitions(fresh, path, partition_col)
+    stored = read_stored(spark, path, schema).filter(F.col(partition_col).between(first, last))
+    emptied = stored.select(partition_col).distinct().join(fresh.select(partition_col).distinct(), partition_col, "left_anti")
+    days = [r[0] for r in emptied.collect()]  # days of one run
+    if days:
+        rewrite_table(spark, path, schema, partition_col, keep=~F.col(partition_col).isin(days))
+
+
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     writer = df.write.mode("append")
     if partition_col:

@@ -56,17 +56,16 @@ def test_data_checks_pass_on_the_given_tables(spark, sf001):
     assert failed <= {"T4.3"}, failed
 
 
-def test_latency_pivot_holds_the_newest_p95_values(spark, sf001):
-    req = jobs._req(spark, sf001)
-    profile = jobs.traffic.latency_analysis(req)
+def test_latency_pivot_holds_the_p95_values_of_the_newest_hours(spark, sf001):
+    profile = jobs.traffic.latency_analysis(jobs._req(spark, sf001))
     pivot = jobs.traffic.latency_pivot(profile, n=20).collect()
-    newest = profile.orderBy(F.desc("hour_bucket"), F.asc_nulls_last("service_name")).limit(20).collect()
-    cells = {(r.hour_bucket, r.service_name or "(none)"): r.p95_ms for r in newest}
-    for row in pivot:
-        for service, value in row.asDict().items():
-            if service != "hour_bucket" and value is not None:
-                assert cells[(row.hour_bucket, service)] == value
-    assert sum(1 for row in pivot for k, v in row.asDict().items() if k != "hour_bucket" and v is not None) == 20
+    rows = profile.orderBy(F.desc("hour_bucket"), F.asc_nulls_last("service_name")).collect()
+    hours = {r.hour_bucket for r in rows[:20]}
+    expected = sorted((r.hour_bucket, r.p95_ms) for r in rows if r.hour_bucket in hours)
+    found = sorted((row.hour_bucket, v) for row in pivot for k, v in row.asDict().items()
+                   if k != "hour_bucket" and v is not None)
+    assert found == expected
+    assert len({c.lower() for c in pivot[0].asDict()}) == len(pivot[0])
 
 
 def test_streamed_alerts_equal_the_replays(spark, sf001):

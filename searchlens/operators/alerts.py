@@ -275,31 +275,39 @@ def alert_no_events(raw: DataFrame, ticks: Ticks | None = None, width: timedelta
     return _firings(silent, "no_events", ticks, F.lit(None), F.lit(0), F.lit(0))
 
 
-def job_ages_per_tick(req_log: DataFrame, ticks: Ticks) -> DataFrame:
+def job_ages_per_tick(req_log: DataFrame, ticks: Ticks, rollup_days: DataFrame | None = None) -> DataFrame:
     """At each tick: the last request event before it, and the last day the
-    daily rollup covered: the day before the tick's day, or the last event's
-    day when events stopped earlier. Built from per-hour maxima, so the
-    ordered window runs over hours, not requests."""
-    first_tick = F.floor(ticks.offset_seconds(F.col("event_timestamp")) / ticks.step).cast("long") + 1
-    hours = (req_log.filter(F.col("event_timestamp") < ntz(ticks.end))
-                    .groupBy(F.greatest(first_tick, F.lit(0).cast("long")).alias("_k"))
-                    .agg(F.max("event_timestamp").alias("_last")))
+    daily rollup had stored by then (``rollup_days``: metric_date and
+    completed_at). Without ``rollup_days`` the rollup counts as punctual: it
+    covers the day before the tick's day, or the last event's day when events
+    stopped earlier. Built from per-hour maxima, so the ordered window runs
+    over hours, not requests."""
+    def newest(df, at, value):
+        first_tick = F.floor(ticks.offset_seconds(F.col(at)) / ticks.step).cast("long") + 1
+        return (df.filter(F.col(at) < ntz(ticks.end))
+                  .groupBy(F.greatest(first_tick, F.lit(0).cast("long")).alias("_k")).agg(F.max(value).alias("_last")))
+
+    hours = newest(req_log, "event_timestamp", "event_timestamp")
     every = req_log.sparkSession.range(0, ticks.last + 1).select(F.col("id").alias("_k"))
     joined = every.join(hours, "_k", "left")
     running = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
     joined = joined.withColumn("_last_event", F.max("_last").over(running)).withColumn("_t", ticks.at(F.col("_k")))
+    if rollup_days is not None:
+        stored = newest(rollup_days, "completed_at", "metric_date").withColumnRenamed("_last", "_day")
+        joined = joined.join(stored, "_k", "left").withColumn("_day", F.max("_day").over(running))
+        return joined.select("_k", "_t", "_last_event", F.col("_day").cast("timestamp_ntz").alias("_last_rollup"))
     last_day = F.when(F.to_date("_last_event") < F.to_date("_t"), F.to_date("_last_event")) \
                 .otherwise(F.date_sub(F.to_date("_t"), 1))
     return joined.select("_k", "_t", "_last_event", last_day.cast("timestamp_ntz").alias("_last_rollup"))
 
 
 def alert_job_stale(req_log: DataFrame, ticks: Ticks | None = None, event_critical_hours: int = 2,
-                    rollup_critical_hours: int = 48) -> DataFrame:
+                    rollup_critical_hours: int = 48, rollup_days: DataFrame | None = None) -> DataFrame:
     """Hourly replay of the job health checks; fires for each check in
     CRITICAL state: the last event more than 2 hours old, or the daily
     rollup's last day more than 48 hours old."""
     ticks = ticks or Ticks("2025-01-01 01:00:00", REPLAY_END, timedelta(hours=1))
-    ages = job_ages_per_tick(req_log, ticks)
+    ages = job_ages_per_tick(req_log, ticks, rollup_days)
 
     def hours(a, b):
         return F.floor(epoch_seconds(b) / 3600).cast("long") - F.floor(epoch_seconds(a) / 3600).cast("long")
@@ -307,12 +315,20 @@ def alert_job_stale(req_log: DataFrame, ticks: Ticks | None = None, event_critic
     ev = ages.withColumn("_age", hours(F.col("_last_event"), F.col("_t"))).filter(
         F.col("_last_event").isNull() | (F.col("_age") > event_critical_hours))
     ro = ages.withColumn("_age", hours(F.col("_last_rollup"), F.col("_t"))).filter(
-        F.col("_last_event").isNull() | (F.col("_age") > rollup_critical_hours))
+        F.col("_last_rollup").isNull() | (F.col("_age") > rollup_critical_hours))
     a = _firings(ev, "job_stale", ticks, F.lit("EVENT_INGESTION"), F.col("_age"), F.lit(event_critical_hours))
     b = _firings(ro, "job_stale", ticks, F.lit("DAILY_AGGREGATION"), F.col("_age"), F.lit(rollup_critical_hours))
     return a.unionByName(b)
 
 
+def tick_signals(firings: DataFrame, name: str, ticks: Ticks) -> DataFrame:
+    """One signal per tick of a rule: FIRE if it fired for any key, else RESOLVE."""
+    fired = firings.select("evaluated_at", F.lit("FIRE").alias("_fire")).distinct()
+    every = firings.sparkSession.range(0, ticks.last + 1).select(ticks.at(F.col("id")).alias("evaluated_at"))
+    return every.join(fired, "evaluated_at", "left").select(
+        F.lit(name).alias("alert_name"), "evaluated_at", F.coalesce("_fire", F.lit("RESOLVE")).alias("action"))
+
+
 def firings_at(rows: DataFrame, name: str, as_of, key: Column, observed: Column, threshold: Column) -> DataFrame:
     """Firings of a rule evaluated once at ``as_of`` over rows that fire."""
     return rows.select(F.lit(name).alias("alert_name"), ntz(as_of).alias("evaluated_at"),

@@ -107,15 +107,30 @@ def hours_between(start, end):
     return F.floor(epoch_seconds(end) / 3600).cast("long") - F.floor(epoch_seconds(start) / 3600).cast("long")
 
 
+def stored_days(runs: DataFrame) -> DataFrame:
+    """The days that successful rollup runs have stored, and when."""
+    return (runs.filter((F.col("job_name") == "daily_rollup") & (F.col("status") == "SUCCEEDED")
+                        & (F.col("rows_written") > 0)).select("metric_date", "completed_at"))
+
+
+def consumed_position(runs: DataFrame):
+    """The arrival time up to which the event stream is consumed, or None."""
+    done = runs.filter((F.col("job_name") == "event_stream") & (F.col("status") == "SUCCEEDED"))
+    return done.agg(F.max("consumed_to")).first()[0]
+
+
 def pipeline_health(rollup: DataFrame, req_log: DataFrame, as_of=DEFAULT_AS_OF, consumed_to=None,
+                    arrival: str = "event_timestamp", stream_interval: timedelta = timedelta(hours=1),
                     rollup_stale_hours: int = 26, rollup_critical_hours: int = 48,
                     event_warning_hours: int = 1, event_critical_hours: int = 2) -> DataFrame:
     """Three health rows: the daily rollup's age, the last event's age and
-    whether the event stream has been consumed up to the newest arrival.
+    whether requests are waiting that the event stream should have consumed.
 
-    ``rollup`` is the stored daily table (``metric_date``); ``consumed_to``
-    is the arrival time the stream consumer has reached (None: nothing
-    consumed). A missing rollup or log reads CRITICAL.
+    ``rollup`` holds the stored days (``metric_date``); ``consumed_to`` is the
+    arrival time the stream consumer has reached (None: nothing consumed) and
+    ``arrival`` the column compared with it. Requests that arrived within the
+    last ``stream_interval`` are left to the consumer's next run. A missing
+    rollup or log reads CRITICAL.
     """
     end = to_datetime(as_of)
     last_rollup = rollup.agg(F.max("metric_date").alias("_d")).select(
@@ -135,7 +150,9 @@ def pipeline_health(rollup: DataFrame, req_log: DataFrame, as_of=DEFAULT_AS_OF,
                                    .when(ev_age > event_critical_hours, "CRITICAL")
                                    .when(ev_age > event_warning_hours, "WARNING").otherwise("HEALTHY")
                                    .alias("pipeline_status"))
-    pending = seen if consumed_to is None else seen.filter(F.col("event_timestamp") > ntz(consumed_to))
+    pending = seen.filter(F.col(arrival) < ntz(end - stream_interval))
+    if consumed_to is not None:
+        pending = pending.filter(F.col(arrival) > ntz(consumed_to))
     stream_row = pending.agg(F.count(F.lit(1)).alias("_n")).select(
         F.lit("EVENT_STREAM").alias("check_name"),
         (ntz(consumed_to) if consumed_to is not None else F.lit(None).cast("timestamp_ntz")).alias("last_success_date"),

@@ -143,6 +143,25 @@ def merge_hourly_partials(*parts: DataFrame) -> DataFrame:
                       F.sum("latency_count").alias("latency_count"), F.sum("error_count").alias("error_count")))
 
 
+def add_arrivals(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored hourly partials of the days that ``arrivals`` touch, with
+    the arrivals added. ``added_count`` is the part of request_count that is
+    new, ``event_date`` the hour's day.
+
+    ``stored`` carries ``merged_to`` per day: arrivals before that moment are
+    in the day's figures already, so merging them again adds nothing.
+    """
+    marks = stored.groupBy("event_date").agg(F.max("merged_to").alias("_merged_to"))
+    fresh = (arrivals.withColumn("event_date", F.to_date("event_timestamp")).join(marks, "event_date", "left")
+                     .filter(F.col("_merged_to").isNull() | (F.col("observed_timestamp") >= F.col("_merged_to"))))
+    new = hourly_service_partials(fresh).withColumn("added_count", F.col("request_count"))
+    days = new.select(F.to_date("hour_bucket").alias("event_date")).distinct()
+    old = stored.join(days, "event_date", "left_semi").select(*HOURLY_STORED, F.lit(0).alias("added_count"))
+    figures = [c for c in new.columns if c not in ("hour_bucket", "service_name")]
+    return (old.unionByName(new).groupBy("hour_bucket", "service_name").agg(*[F.sum(c).alias(c) for c in figures])
+               .withColumn("event_date", F.to_date("hour_bucket")))
+
+
 def finish_hourly(partials: DataFrame) -> DataFrame:
     """Hourly rollup from its partials: count, mean latency, errors."""
     mean = F.when(F.col("latency_count") > 0, F.col("latency_sum") / F.col("latency_count"))

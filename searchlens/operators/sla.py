@@ -6,9 +6,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from searchlens.functions.numeric import pct, ratio_round, round_away
-from searchlens.functions.timecols import day_of_week0, hour_start, to_datetime, to_date, date_lit
+from searchlens.functions.timecols import date_lit, day_of_week0, hour_start, month_start_date, to_date, to_datetime
 from searchlens.operators.parse import DEFAULT_AS_OF, is_request, time_window
 from searchlens.operators.scalar import attach_scalar
 from searchlens.operators.stats import finish_latency, is_error, latency_aggs
@@ -44,6 +45,33 @@ def sla_compliance(req: DataFrame, slas: DataFrame, as_of=DEFAULT_AS_OF,
     return out.filter(F.col("sla_status") == "BREACHED") if breaches_only else out
 
 
+def sla_attainment(req: DataFrame, slas: DataFrame) -> DataFrame:
+    """Per service, metric and month: the hours with requests, those that
+    broke the threshold in force when the hour began, and the share kept.
+
+    A snapshot is in force until the next one. Of several thresholds for one
+    service and metric the lowest counts.
+    """
+    p = {"p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
+    hours = finish_latency(
+        req.groupBy("service_name", hour_start(F.col("event_timestamp")).alias("_hour"))
+           .agg(F.count(F.lit(1)).alias("_n"), *latency_aggs(p), F.count_if(is_error()).alias("_e")), p, mean=None)
+    measured = (hours.withColumn("error_rate_pct", pct(F.col("_e"), F.col("_n")))
+                     .unpivot(["service_name", "_hour"], [*p, "error_rate_pct"], "sla_metric", "_value"))
+    # One row per snapshot of the configuration.
+    periods = slas.select("snapshot_at").distinct().withColumn("_until", F.lead("snapshot_at")
+                                                               .over(Window.orderBy("snapshot_at")))
+    thresholds = (slas.groupBy("snapshot_at", "service_name", "sla_metric")
+                      .agg(F.min("threshold_value").alias("_threshold")).join(periods, "snapshot_at"))
+    in_force = (F.col("_hour") >= F.col("snapshot_at")) & (F.col("_until").isNull() | (F.col("_hour") < F.col("_until")))
+    judged = measured.join(thresholds, ["service_name", "sla_metric"]).filter(in_force)
+    out = (judged.groupBy("service_name", "sla_metric", month_start_date(F.to_date("_hour")).alias("usage_month"))
+                 .agg(F.count("_value").alias("measured_hours"),
+                      F.count_if(F.col("_value") > F.col("_threshold")).alias("breached_hours")))
+    kept = F.col("measured_hours") - F.col("breached_hours")
+    return out.filter("measured_hours > 0").withColumn("attainment_pct", pct(kept, F.col("measured_hours")))
+
+
 def volume_anomalies(req: DataFrame, as_of=DEFAULT_AS_OF, baseline_days: int = 30,
                      current: timedelta = timedelta(hours=1)) -> DataFrame:
     """Last hour's volume per service and hour of day against the mean and

@@ -16,9 +16,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.timecols import add_months, add_years, date_lit, to_date, to_datetime
-from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, health, parse, privacy,
-                                  quality, reports, rollups, sla, traffic)
+from searchlens.functions.timecols import add_months, add_years, date_lit, ntz, to_date, to_datetime
+from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, deliveries, demand, health, parse,
+                                  privacy, quality, reports, rollups, sla, traffic)
 from searchlens.sinks import tables as sinks
 from searchlens.sources.tables import read_table
 
@@ -169,6 +169,11 @@ def _log(spark, data_dir):
     return parse.request_log(_raw(spark, data_dir))
 
 
+def _arrivals(raw: DataFrame) -> DataFrame:
+    """All request events with their arrival time and NULLs kept."""
+    return parse.extract_requests(raw.filter(parse.is_request()), defaults=False, keep=("observed_timestamp",))
+
+
 def error_breakdown(spark, data_dir):
     return traffic.error_breakdown(_log(spark, data_dir), AS_OF)
 
@@ -219,6 +224,19 @@ def abuse_detection(spark, data_dir):
     return quality.abuse_detection(_log(spark, data_dir), AS_OF)
 
 
+def search_sessions(spark, data_dir):
+    return deliveries.search_sessions(parse.parse_requests(_raw(spark, data_dir), None, defaults=False,
+                                                           identifiers=True))
+
+
+def dedupe_request_log(spark, data_dir, store: str | None = None):
+    """Write the exactly-once request table."""
+    path = os.path.join(_store(spark, store, "exactly-once"), "requests")
+    rows = deliveries.exactly_once_requests(_raw(spark, data_dir))
+    sinks.overwrite_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # SLA, anomalies and forecast
 
 def sla_compliance(spark, data_dir):
@@ -226,6 +244,27 @@ def sla_compliance(spark, data_dir):
                               AS_OF)
 
 
+def sla_attainment(spark, data_dir):
+    return sla.sla_attainment(_req(spark, data_dir, None), read_table(spark, data_dir, "sla_definitions"))
+
+
+def forecast_service_demand(spark, data_dir, store: str | None = None, held_out: int = 14, horizon: int = 30):
+    """Store the demand forecast of the ``horizon`` days from AS_OF; return a
+    forecast of the last ``held_out`` days, made without them, beside what
+    came."""
+    root = _store(spark, store, "demand")
+    daily = demand.daily_demand(_req(spark, data_dir, None))
+    sinks.overwrite_table(daily, os.path.join(root, "daily_demand"))
+    daily = spark.read.schema(daily.schema).parquet(os.path.join(root, "daily_demand"))
+    today = to_date(to_datetime(AS_OF))
+    sinks.overwrite_table(demand.forecast_demand(daily, today, horizon), os.path.join(root, "demand_forecast"))
+    tested = demand.forecast_demand(daily, today - timedelta(days=held_out), held_out)
+    came = daily.withColumnRenamed("usage_date", "forecast_date")
+    return tested.join(came, ["service_name", "forecast_date"], "left").select(
+        "service_name", "forecast_date", F.coalesce("requests", F.lit(0)).alias("actual_requests"),
+        "predicted_requests")
+
+
 def volume_anomalies(spark, data_dir):
     return sla.volume_anomalies(_req(spark, data_dir, timedelta(days=30)), AS_OF)
 
@@ -342,11 +381,11 @@ def freshness_status(spark, data_dir):
     return health.freshness_status(read_table(spark, data_dir, "freshness_log"))
 
 
-def job_health(spark, data_dir, consumed_to=None):
-    log = _log(spark, data_dir)
-    day = to_date(to_datetime(AS_OF)) - timedelta(days=1)
-    rollup = rollups.daily_user_rollup(log, day)
-    return health.pipeline_health(rollup, log, AS_OF, consumed_to)
+def job_health(spark, data_dir):
+    """Health of the stored jobs by their run history and the event log."""
+    runs = read_table(spark, data_dir, "job_runs").filter(F.col("completed_at") < ntz(AS_OF))
+    return health.pipeline_health(health.stored_days(runs), _arrivals(_raw(spark, data_dir)), AS_OF,
+                                  health.consumed_position(runs), arrival="observed_timestamp")
 
 
 def _summary(spark, data_dir):
@@ -448,6 +487,82 @@ def hourly_service_rollup(spark, data_dir, store: str | None = None):
     return rollups.finish_hourly(sinks.read_stored(spark, path, HOURLY_PARTIALS_SCHEMA))
 
 
+ARRIVALS_SCHEMA = HOURLY_PARTIALS_SCHEMA + ", merged_to timestamp_ntz"
+
+
+def merge_arrivals(spark, raw: DataFrame, path: str, since, until) -> DataFrame:
+    """Add the log rows that arrived in [since, until) to the stored hourly
+    rollup, rewriting only the days they belong to; return those days' hours.
+
+    Each stored day says up to which arrival it is complete, so repeating a
+    merge, or resuming one that broke off, counts nothing twice.
+    """
+    sinks.ensure_checkpoint_dir(spark)
+    arrivals = _arrivals(parse.time_window(raw, "observed_timestamp", since, until))
+    merged = rollups.add_arrivals(sinks.read_stored(spark, path, ARRIVALS_SCHEMA), arrivals).checkpoint(eager=True)
+    rows = merged.select(*rollups.HOURLY_STORED, ntz(until).alias("merged_to"), "event_date")
+    sinks.replace_partitions(rows, path, "event_date")
+    return merged
+
+
+def merge_hourly_rollup(spark, data_dir, store: str | None = None, cutoff="2025-03-31 15:30:00"):
+    """Merge the rows that arrived from ``cutoff`` on into the stored hourly
+    rollup (filled with the earlier ones if there is none yet) and report the
+    hours that changed."""
+    path = os.path.join(_store(spark, store, "hourly-merge"), "hourly_service_metrics")
+    raw = _raw(spark, data_dir)
+    if not sinks.path_exists(spark, path):
+        merge_arrivals(spark, raw, path, None, cutoff)
+    newest = raw.agg(F.max("observed_timestamp")).first()[0] or to_datetime(cutoff)
+    merged = merge_arrivals(spark, raw, path, cutoff, newest + timedelta(microseconds=1))
+    changed = merged.filter("added_count > 0")
+    mean = F.when(F.col("latency_count") > 0, F.col("latency_sum") / F.col("latency_count"))
+    return changed.select("hour_bucket", "service_name",
+                          (F.col("request_count") - F.col("added_count")).alias("previous_count"), "added_count",
+                          "request_count", mean.alias("avg_latency_ms"), "error_count")
+
+
+def refresh_stored_tables(spark, data_dir, store: str | None = None):
+    """Write every stored request table from the whole log, then count the
+    requests of each day in each of them, as stored, against the log."""
+    root = _store(spark, store, "refresh")
+    raw, log = _raw(spark, data_dir), _log(spark, data_dir)
+    ingest_request_log(spark, data_dir, root)
+    span = raw.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                   F.max("observed_timestamp").alias("arrived")).first()
+    first, last, arrived = (value or to_datetime(AS_OF) for value in span)
+    prices = read_table(spark, data_dir, "pricing_config")
+    # Stamped with the newest arrival, so that a rerun stores the same rows.
+    user = rollups.daily_user_rollup(log, None, last, ingested_at=ntz(arrived))
+    tables = [("user_rollup_requests", "daily_search_metrics", user, "metric_date", "total_requests"),
+              ("service_rollup_requests", "daily_service_metrics",
+               rollups.daily_service_rollup(log, prices, first, last), "metric_date", "total_requests"),
+              ("hourly_rollup_requests", "hourly_service_metrics",
+               rollups.hourly_service_partials(log).withColumn("event_date", F.to_date("hour_bucket")),
+               "event_date", "request_count"),
+              ("user_trend_requests", "daily_user_trends",
+               rollups.daily_user_trends(log).withColumn("event_date", F.to_date("day_bucket")),
+               "event_date", "request_count")]
+    counts = raw.filter(parse.is_request()).groupBy(F.to_date("timestamp").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("raw_requests"))
+    for column, name in [("typed_requests", "request_log"), ("quarantined_requests", "request_quarantine")]:
+        stored = sinks.read_stored(spark, os.path.join(root, name), "event_date date")
+        counts = counts.unionByName(stored.groupBy("event_date").agg(F.count(F.lit(1)).alias(column)),
+                                    allowMissingColumns=True)
+    for column, name, rows, day, requests in tables:
+        path = os.path.join(root, name)
+        sinks.overwrite_table(sinks.by_partition(rows, day, raw_rows=False), path, day)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        counts = counts.unionByName(stored.groupBy(F.col(day).alias("event_date")).agg(F.sum(requests).alias(column)),
+                                    allowMissingColumns=True)
+    names = counts.columns[1:]
+    days = counts.groupBy("event_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    whole = F.col("typed_requests") + F.col("quarantined_requests") == F.col("raw_requests")
+    for column, *_ in tables:
+        whole = whole & (F.col(column) == F.col("raw_requests"))
+    return days.withColumn("balanced", whole)
+
+
 def daily_user_trends(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "daily-trends"), "daily_user_trends")
     rows = rollups.daily_user_trends(_log(spark, data_dir)).withColumn("event_date", F.to_date("day_bucket"))
@@ -566,7 +681,8 @@ def alert_stale_index(spark, data_dir):
 
 
 def alert_job_stale(spark, data_dir):
-    return alerts.alert_job_stale(_log(spark, data_dir))
+    return alerts.alert_job_stale(_log(spark, data_dir),
+                                  rollup_days=health.stored_days(read_table(spark, data_dir, "job_runs")))
 
 
 def alert_check_failures(spark, data_dir):
@@ -588,9 +704,12 @@ ALERT_STATE_SCHEMA = ("alert_name string, last_fired timestamp_ntz, last_resolve
 def alert_state(spark, data_dir, store: str | None = None, cooldown: int = 15):
     """Fold the alert signals into per-alert state; writes the state table
     and the list of delivered firings."""
-    root = _store(spark, store, "alert-state")
-    deliveries = state_ops.alert_deliveries(read_table(spark, data_dir, "alert_signals"), cooldown)
-    sinks.overwrite_table(deliveries, os.path.join(root, "alert_deliveries"))
+    return _write_alert_state(spark, read_table(spark, data_dir, "alert_signals"),
+                              _store(spark, store, "alert-state"), cooldown)
+
+
+def _write_alert_state(spark, signals: DataFrame, root: str, cooldown: int) -> DataFrame:
+    sinks.overwrite_table(state_ops.alert_deliveries(signals, cooldown), os.path.join(root, "alert_deliveries"))
     stored = spark.read.schema(state_ops.DELIVERY_SCHEMA).parquet(os.path.join(root, "alert_deliveries"))
     sinks.overwrite_table(state_ops.state_from_deliveries(stored), os.path.join(root, "alert_state"))
     return spark.read.schema(ALERT_STATE_SCHEMA).parquet(os.path.join(root, "alert_state"))
@@ -600,3 +719,46 @@ def alert_deliveries(spark, data_dir, cooldown: int = 15):
     """The delivered firings behind alert_state: one row per FIRE that the
     cooldown let through, with the RESOLVE that ended it."""
     return state_ops.alert_deliveries(read_table(spark, data_dir, "alert_signals"), cooldown)
+
+
+SIGNAL_SCHEMA = "alert_name string, evaluated_at timestamp_ntz, action string"
+ALERT_REQUEST_COLUMNS = ["event_timestamp", "service_name", "user_name", "role_name", "response_time_ms", "status_code"]
+
+
+def evaluate_alerts(spark, data_dir, store: str | None = None, cooldown: int = 15):
+    """Evaluate every alert rule at each of its ticks and fold the outcomes
+    into the stored alert state. The log is parsed once, into the few columns
+    that the rules read."""
+    root = _store(spark, store, "evaluate-alerts")
+    requests = _log(spark, data_dir).select(*ALERT_REQUEST_COLUMNS)
+    sinks.overwrite_table(requests, os.path.join(root, "requests"))
+    log = spark.read.schema(requests.schema).parquet(os.path.join(root, "requests"))
+    req = log.fillna(-1, ["response_time_ms", "status_code"])
+    raw = _raw(spark, data_dir)
+
+    def every(minutes: int, start=alerts.REPLAY_START) -> alerts.Ticks:
+        return alerts.Ticks(start, step=timedelta(minutes=minutes))
+
+    hourly = every(60, "2025-01-01 01:00:00")
+    days = health.stored_days(read_table(spark, data_dir, "job_runs"))
+    baseline = sla.volume_baseline(raw, AS_OF)
+    rules = {
+        "latency_p95": (every(5), lambda t: alerts.alert_latency_p95(log, t)),
+        "slow_count": (every(5), lambda t: alerts.alert_slow_count(req, t)),
+        "error_rate": (every(5), lambda t: alerts.alert_error_rate(req, t)),
+        "volume_ratio": (every(30), lambda t: alerts.alert_volume_ratio(log, t)),
+        "volume_cap": (every(30), lambda t: alerts.alert_volume_cap(req, t)),
+        "volume_contextual": (every(30), lambda t: alerts.alert_volume_contextual(log, baseline, t)),
+        "abuse_rate": (every(2), lambda t: alerts.alert_abuse_rate(log, t)),
+        "user_volume": (every(2), lambda t: alerts.alert_user_volume(req, t)),
+        "stale_index": (every(10), lambda t: alerts.alert_stale_index(read_table(spark, data_dir, "freshness_log"), t)),
+        "job_stale": (hourly, lambda t: alerts.alert_job_stale(log, t, rollup_days=days)),
+        "check_failures": (hourly, lambda t: alerts.alert_check_failures(_summary(spark, data_dir), t)),
+        "daily_cost": (hourly, lambda t: alerts.alert_daily_cost(read_table(spark, data_dir, "warehouse_metering"), t)),
+        "no_events": (every(15, "2025-01-01 00:30:00"), lambda t: alerts.alert_no_events(raw, t)),
+    }
+    path = os.path.join(root, "alert_signals")
+    for name, (ticks, rule) in rules.items():
+        sinks.overwrite_table(alerts.tick_signals(rule(ticks), name, ticks).drop("alert_name"),
+                              os.path.join(path, f"alert_name={name}"))
+    return _write_alert_state(spark, sinks.read_stored(spark, path, SIGNAL_SCHEMA), root, cooldown)

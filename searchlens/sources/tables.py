@@ -30,6 +30,8 @@ SCHEMAS = {
     "freshness_log": "check_timestamp timestamp_ntz, service_name string, database_name string, "
                      "schema_name string, target_lag string, indexing_state string, raw_metadata string",
     "alert_signals": "alert_name string, evaluated_at timestamp_ntz, action string",
+    "job_runs": "run_id string, job_name string, started_at timestamp_ntz, completed_at timestamp_ntz, "
+                "status string, metric_date date, rows_written bigint, consumed_to timestamp_ntz",
     "check_runs": "suite_run_id string, started_at timestamp_ntz, completed_at timestamp_ntz, "
                   "total_tests bigint, passed_tests bigint, failed_tests bigint, skipped_tests bigint, "
                   "overall_status string, run_duration_sec bigint, triggered_by string, trigger_type string",

@@ -75,10 +75,10 @@ ASSERTIONS = [
      "pricing_rows", lambda f: f["pricing_rows"] > 0),
     ("RETENTION", "T7.2", "no_expired_rollup_rows", "No daily rollup row is older than 24 months", "0",
      "expired_rollup_rows", lambda f: f["expired_rollup_rows"] == 0),
-    ("RESILIENCE", "T11.1", "null_service_count", "Requests without a service (reported)", "reported",
-     "null_service_7d", lambda f: f["null_service_7d"] >= 0),
-    ("RESILIENCE", "T11.2", "default_latency_count", "Requests with an unreadable latency (reported)", "reported",
-     "default_latency_7d", lambda f: f["default_latency_7d"] >= 0),
+    ("RESILIENCE", "T11.1", "null_service_count", "At most 5% of requests lack a service", "<= 5%",
+     "null_service_7d", lambda f: f["null_service_7d"] * 100 <= f["raw_requests_7d"] * 5),
+    ("RESILIENCE", "T11.2", "default_latency_count", "At most 10% of requests lack a readable latency", "<= 10%",
+     "default_latency_7d", lambda f: f["default_latency_7d"] * 100 <= f["raw_requests_7d"] * 10),
     ("INTEGRATION", "T12.1", "raw_equals_parsed", "Parsed requests equal raw request events", "equal",
      "parsed_requests_7d", lambda f: f["parsed_requests_7d"] == f["raw_requests_7d"]),
     ("INTEGRATION", "T12.2", "five_kpis", "The KPI report has five rows", "5",

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from searchlens.operators import alerts
 from searchlens.plans import jobs
 
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -126,7 +127,7 @@ def test_job_stale_replay_matches_python(spark, sf001):
     from datetime import datetime, timedelta
     times = sorted(r.event_timestamp for r in jobs.parse.request_log(jobs._raw(spark, sf001))
                    .select("event_timestamp").collect())
-    got = {(r.evaluated_at, r.alert_key): r.observed for r in jobs.alert_job_stale(spark, sf001).collect()}
+    got = {(r.evaluated_at, r.alert_key): r.observed for r in alerts.alert_job_stale(jobs._log(spark, sf001)).collect()}
 
     def hours(a, b):
         return int(b.timestamp() // 3600) - int(a.timestamp() // 3600)

@@ -56,6 +56,15 @@ def test_data_checks_pass_on_the_given_tables(spark, sf001):
     assert failed <= {"T4.3"}, failed
 
 
+def test_data_checks_notice_requests_without_service_or_latency(spark, sf001, tmp_path):
+    for name in ("sla_definitions", "pricing_config"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = [request("2025-03-31 12:00:00", service=None, latency=None), request("2025-03-31 12:01:00")]
+    raw_log(spark, rows).write.parquet(str(tmp_path / "obs_events.parquet"))
+    results = jobs.run_data_checks(spark, str(tmp_path), str(tmp_path / "store")).collect()
+    assert {"T11.1", "T11.2"} <= {r.test_id for r in results if not r.passed}
+
+
 def test_latency_pivot_holds_the_p95_values_of_the_newest_hours(spark, sf001):
     profile = jobs.traffic.latency_analysis(jobs._req(spark, sf001))
     pivot = jobs.traffic.latency_pivot(profile, n=20).collect()

@@ -4,9 +4,10 @@ The documents' overlaps are the product of the document-by-n-gram incidence
 matrix with its own transpose. Nearly all of it is empty, and three exact
 bounds keep it from being formed:
 
-1. The columns are dealt into blocks, which count how many documents hold an
-   n-gram. A document that shares fewer n-grams with anybody than the
-   threshold asks of its size can't have a partner; most leave here.
+1. With all columns in one order, partners must share some of their first
+   ones: a third of a document's n-grams is enough to tell. Blocks of columns
+   count how many documents hold an n-gram there, and a document that shares
+   fewer with anybody than its size asks for leaves. Most do.
 2. Linked documents must meet among their rarest n-grams. Documents joined by
    such an n-gram form candidate groups, and no link leaves a group.
 3. Within a group the overlap counts are accumulated row by row over the
@@ -33,7 +34,9 @@ from searchlens.llm.ngrams import chunks, mix, ngram_hashes, word_hashes
 WORDS = 5
 PERCENT = 80  # least shared n-grams, in percent of the union
 BLOCK_BYTES = 16 << 20  # text behind one block of columns
-SHORT_HASH = 6  # bytes that tell n-grams of a block apart in the first bound; a mix-up only lets a document pass
+FIRST_BLOCK_BYTES = 48 << 20  # the same for the first bound, which sends a third of the n-grams
+FIRST_SHARED = 10  # partners share a tenth of the least overlap among their first n-grams
+SHORT_HASH = 4  # bytes that tell n-grams of a block apart in the first bound; a mix-up only lets a document pass
 DEALT_ENTRIES = 500_000  # incidence entries dealt out at a time
 GROUP_ENTRIES = 1_000_000  # incidence entries of one group that one task multiplies
 
@@ -57,6 +60,16 @@ def needed(size, percent: int):
     return (percent * size + 99) // 100
 
 
+def first_ngrams(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The part of a sorted set in which a partner shows.
+
+    Of an overlap of at least ``needed``, the first k common n-grams lie among
+    the first size - needed + k of either set. With k growing with the size,
+    the k of the smallest possible partner holds for both.
+    """
+    return grams[:len(grams) - needed(len(grams), percent) + max(1, len(grams) // FIRST_SHARED)]
+
+
 def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
     """(doc_id, n_shingles, set_id) of every row; no words: size 0, no id."""
 
@@ -74,7 +87,7 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
 def _pack(ids: np.ndarray, grams: np.ndarray, blocks: int, width: int = 8) -> pd.DataFrame:
     """Incidence entries as one row per block of columns: runs of equal ids,
     their lengths, and the lowest ``width`` bytes of each n-gram's hash."""
-    block = (grams >> np.uint64(20)) % np.uint64(blocks)
+    block = (grams >> np.uint64(32)) % np.uint64(blocks)
     order = np.argsort(block, kind="stable")
     found, starts = np.unique(block[order], return_index=True)
     ids, raw = ids[order], grams[order].view(np.uint8).reshape(-1, 8)[:, :width]
@@ -97,7 +110,8 @@ def _unpack(group: pd.DataFrame, width: int = 8) -> tuple[np.ndarray, np.ndarray
 
 
 def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks: int) -> DataFrame:
-    """First bound: set_id of the documents that share enough n-grams."""
+    """First bound: set_id of the documents that share enough of their first
+    n-grams."""
 
     def deal(batches):
         for batch in batches:
@@ -108,7 +122,8 @@ def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks:
                     continue
                 sizes = np.array([len(s) for s in sets])
                 ids = np.array([_set_id(s) for s in sets])
-                row, grams = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+                firsts = [first_ngrams(s, percent) for s in sets]
+                row, grams = np.repeat(np.arange(len(sets)), [len(f) for f in firsts]), np.concatenate(firsts)
                 _, first, place, count = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
                 # N-grams repeated within the chunk are known to be shared. One
                 # entry tells the other chunks, however many documents have it.
@@ -141,7 +156,8 @@ def documents_with_enough_shared(docs: DataFrame, n: int, percent: int, blocks:
             .mapInPandas(deal, "block int, ids binary, runs binary, grams binary, known binary")
             .groupBy("block").applyInPandas(count_shared, "set_id bigint, size bigint, shared bigint")
             .groupBy("set_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
-            .filter(F.col("shared") >= F.expr(f"({percent} * size + 99) div 100")).select("set_id"))
+            .filter(F.expr(f"shared >= greatest(1, ({percent} * size + 99) div 100 div {FIRST_SHARED})"))
+            .select("set_id"))
 
 
 def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
@@ -281,7 +297,7 @@ def near_duplicate_components(docs: DataFrame, n: int = WORDS, percent: int = PE
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 8
     measured = materialize(ngram_sets(docs, n), "ngram-sets")
-    shared = documents_with_enough_shared(docs, n, percent, blocks)
+    shared = documents_with_enough_shared(docs, n, percent, int(size // FIRST_BLOCK_BYTES) + 8)
     first = measured.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     survivors = materialize(first.join(shared, "set_id").select("doc_id"), "ngram-survivors")
 

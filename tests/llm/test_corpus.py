@@ -92,6 +92,21 @@ def test_near_duplicates_match_all_pairs(docs, rows, entries):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _linked(rows)
 
 
+def test_linked_sets_meet_among_their_first_ngrams():
+    rng = np.random.default_rng(3)
+    for size in [1, 2, 4, 5, 9, 10, 11, 49, 50, 51, 100, 333, 1000]:
+        for _ in range(40):
+            one = np.unique(rng.integers(0, 1 << 60, size, dtype=np.uint64))
+            dropped, added = rng.integers(0, size // 5 + 1, 2)
+            other = np.unique(np.append(rng.permutation(one)[dropped:], rng.integers(0, 1 << 60, added, dtype=np.uint64)))
+            common = len(np.intersect1d(one, other))
+            if 100 * common < 80 * len(np.union1d(one, other)):
+                continue
+            met = len(np.intersect1d(ngram_join.first_ngrams(one, 80), ngram_join.first_ngrams(other, 80)))
+            for grams in (one, other):
+                assert met >= max(1, ngram_join.needed(len(grams), 80) // ngram_join.FIRST_SHARED)
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows):
     marked = mixing.mark_mix(docs).collect()
     sizes = {i: len(WORD.findall(t or "")) for i, t, *_ in rows}

@@ -15,6 +15,7 @@ from searchlens.operators.parse import DEFAULT_AS_OF, NULL_QUERY, time_window
 from searchlens.operators.stats import error_rate, finish_latency, is_error, latency_aggs
 
 EMPTY_QUERY = "EMPTY_QUERY"
+HEAVY_SHAPE = 1_000_000  # requests above which a query shape is too popular for one task
 BLANK = "^[ \\t\\n\\r\\f\\x0B]*$"
 
 
@@ -31,16 +32,26 @@ def enrich_requests(req: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                .withColumn("cleaned_query", cleaned))
 
 
-def fingerprint_queries(req: DataFrame) -> DataFrame:
+def fingerprint_queries(req: DataFrame, heavy_rows: int = HEAVY_SHAPE) -> DataFrame:
     """Adds the normalized query shape and how many rows share it.
 
-    The shape counts are aggregated map-side and joined back; a window over
-    the shape would put every row of a popular shape into one task.
+    The shape counts are aggregated map-side and joined back in two steps.
+    Shapes of at least ``heavy_rows`` requests are few (one per ``heavy_rows``
+    requests at most), so their counts are broadcast. The other rows meet
+    their counts in a shuffle, through which the rows already counted are
+    spread evenly.
     """
     shaped = req.withColumn("query_fingerprint", query_fingerprint(F.col("query_text")))
-    counts = shaped.groupBy("query_fingerprint").agg(F.count(F.lit(1)).alias("fingerprint_frequency"))
-    return shaped.join(counts, "query_fingerprint", "left").select(*req.columns, "query_fingerprint",
-                                                                   "fingerprint_frequency")
+    counts = shaped.groupBy("query_fingerprint").agg(F.count(F.lit(1)).alias("_rows"))
+    # Part of the join key, so that rows already counted don't follow their shape.
+    own_lane, any_lane = F.hash("query_fingerprint"), F.hash(F.monotonically_increasing_id())
+    heavy = counts.filter(F.col("_rows") >= heavy_rows).select("query_fingerprint", F.col("_rows").alias("_heavy"))
+    light = counts.filter(F.col("_rows") < heavy_rows).withColumn("_lane", own_lane)
+    rows = (shaped.join(F.broadcast(heavy), "query_fingerprint", "left")
+                  .withColumn("_lane", F.when(F.col("_heavy").isNull(), own_lane).otherwise(any_lane))
+                  .join(light, ["query_fingerprint", "_lane"], "left"))
+    return rows.select(*req.columns, "query_fingerprint",
+                       F.coalesce("_heavy", "_rows").alias("fingerprint_frequency"))
 
 
 def slow_query_shapes(req: DataFrame) -> DataFrame:

@@ -451,11 +451,10 @@ def daily_service_rollup(spark, data_dir, store: str | None = None, day=YESTERDA
 
 def write_backfill(spark, data_dir, path: str, start="2025-01-01", end="2025-03-31") -> None:
     """Replace the range's days in the daily service table and clear the
-    range days that no longer have events, in one rewrite."""
+    range days that no longer have events."""
     rows = rollups.backfill_service_rollup(_log(spark, data_dir), read_table(spark, data_dir, "pricing_config"),
                                            start, end)
-    outside = ~F.col("metric_date").between(date_lit(start), date_lit(end))
-    sinks.rewrite_table(spark, path, DAILY_SERVICE_SCHEMA, "metric_date", keep=outside, extra=rows)
+    sinks.replace_days(rows, path, DAILY_SERVICE_SCHEMA, "metric_date", date_lit(start), date_lit(end))
 
 
 def backfill_service_rollup(spark, data_dir, store: str | None = None, start="2025-01-01", end="2025-03-31"):
@@ -467,12 +466,13 @@ def backfill_service_rollup(spark, data_dir, store: str | None = None, start="20
 
 def rollup_retention(spark, data_dir, store: str | None = None, months: int = 24):
     """Fill the daily metrics table for every day before AS_OF in one job,
-    then remove the rows older than the retention period."""
+    then remove the rows older than the retention period, if there are any."""
     path = os.path.join(_store(spark, store, "retention"), "daily_search_metrics")
     last = to_date(to_datetime(AS_OF)) - timedelta(days=1)
     sinks.replace_partitions(rollups.daily_user_rollup(_log(spark, data_dir), None, last), path, "metric_date")
     keep = F.col("metric_date") >= date_lit(rollups.retention_cutoff(AS_OF, months))
-    sinks.rewrite_table(spark, path, DAILY_USER_SCHEMA, "metric_date", keep=keep)
+    if not sinks.read_stored(spark, path, DAILY_USER_SCHEMA).filter(~keep).isEmpty():
+        sinks.rewrite_table(spark, path, DAILY_USER_SCHEMA, "metric_date", keep=keep)
     return sinks.read_stored(spark, path, DAILY_USER_SCHEMA).select(*rollups.DAILY_USER_COLUMNS)
 
 

@@ -5,8 +5,8 @@ own overwrite semantics do the replacing:
 
 * ``replace_partitions``: dynamic partition overwrite, so a rerun replaces
   the days it produces and leaves every other day alone;
-* ``rewrite_table``: for changes that must also empty days (retention, a
-  backfill over days that lost their events), the kept rows are
+* ``rewrite_table``: only where stored days must end up empty (expired days,
+  days that lost their events), the kept rows are
   checkpointed to the shared checkpoint folder, which cuts the lineage to the
   old files, and the table is then overwritten as a whole.
 """

@@ -115,8 +115,13 @@ def with_defaults(req_log: DataFrame) -> DataFrame:
                    .withColumn("query_text", F.coalesce(F.col("query_text"), F.lit(parse.NULL_QUERY))))
 
 
-def refresh_rollups(spark: SparkSession, root: str, dates: list) -> None:
-    """Recompute the stored rollups for ``dates`` from the request table."""
+def refresh_rollups(spark: SparkSession, root: str, dates: list, as_of=None) -> None:
+    """Recompute the stored rollups for ``dates`` from the request table.
+
+    With ``as_of``, the hourly metrics and the daily summary hold the requests
+    settled at that time, like the scheduled jobs. A continuous run has no such
+    time: it counts the newest requests at once, and a late one recomputes its
+    day."""
     if not dates:
         return
     requests = sinks.read_stored(spark, os.path.join(root, "requests"), REQUEST_TABLE_SCHEMA)
@@ -125,7 +130,8 @@ def refresh_rollups(spark: SparkSession, root: str, dates: list) -> None:
     sinks.replace_partitions(hourly, os.path.join(root, "hourly_service_metrics"), "event_date")
     daily = rollups.daily_user_trends(touched).withColumn("event_date", F.to_date("day_bucket"))
     sinks.replace_partitions(daily, os.path.join(root, "daily_user_trends"), "event_date")
-    per_hour = rollups.hourly_metrics(with_defaults(touched))
+    settled = touched if as_of is None else parse.stable_requests(touched, as_of)
+    per_hour = rollups.hourly_metrics(with_defaults(settled))
     sinks.replace_partitions(per_hour.withColumn("event_date", F.to_date("hour_bucket")),
                              os.path.join(root, "hourly_metrics"), "event_date")
     summary = rollups.daily_service_summary(per_hour).withColumn("event_date", F.to_date("day_bucket"))
@@ -133,7 +139,7 @@ def refresh_rollups(spark: SparkSession, root: str, dates: list) -> None:
 
 
 def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None,
-                    every: str | None = None):
+                    every: str | None = None, as_of=None):
     """Consume the log, keeping the rollups current (up to now, or
     continuously; a ``"5 minutes"`` trigger keeps the hourly tables within
     their 5-minute and the daily ones within their 30-minute freshness)."""
@@ -150,7 +156,7 @@ def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per
              .partitionBy("event_date", "batch_id").parquet(requests_path))
         dates = [r[0] for r in sinks.read_stored(spark, requests_path, REQUEST_TABLE_SCHEMA)
                  .filter(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
-        refresh_rollups(spark, root, dates)
+        refresh_rollups(spark, root, dates, as_of)
 
     builder = event_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
     return _run(builder, os.path.join(root, "_checkpoints", "rollups"), every)
@@ -164,7 +170,7 @@ def stored_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_rollups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     root = store or sinks.run_folder(spark, "stream-rollups")
-    consume_rollups(spark, data_dir, root)
+    consume_rollups(spark, data_dir, root, as_of=parse.DEFAULT_AS_OF)
     return stored_hourly_rollup(spark, root)
 
 

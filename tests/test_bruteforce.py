@@ -10,8 +10,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from searchlens.operators import alerts
+from searchlens.operators import alerts, quality
 from searchlens.plans import jobs
 
 SSN = r"[0-9]{3}-[0-9]{2}-[0-9]{4}"
@@ -49,6 +50,28 @@ def test_precise_redaction_matches_python(spark, data_root, folder):
     assert not wrong, wrong[:3]
 
 
+def test_popular_shapes_are_spread_over_tasks(spark):
+    """One made-up query is nine tenths of the log, and no count fits a broadcast."""
+    req = spark.range(20_000, numPartitions=4).select(
+        F.when(F.col("id") % 10 > 0, F.concat(F.lit("order "), F.col("id").cast("string")))
+         .otherwise(F.concat(F.lit("item "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")))
+         .alias("query_text"))
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        found = quality.fingerprint_queries(req, heavy_rows=1_000).withColumn("task", F.spark_partition_id())
+        rows = found.collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    shapes = Counter(r.query_fingerprint for r in rows)
+    assert len(rows) == 20_000 and shapes["ORDER <NUM>"] == 18_000
+    assert all(r.fingerprint_frequency == shapes[r.query_fingerprint] for r in rows)
+    assert max(Counter(r.task for r in rows).values()) < 10_000
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_fingerprints_match_python(spark, data_root, folder):
     rows = jobs.fingerprint_queries(spark, os.path.join(data_root, folder)).select("query_text", "query_fingerprint",

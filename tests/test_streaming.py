@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from searchlens.operators import parse, rollups
+from searchlens.plans import jobs
 from searchlens.sources.tables import read_table
 from searchlens.streaming import consumers
 from compare import normalize
@@ -52,6 +53,17 @@ def test_request_check_and_rollups_survive_restart(spark, sf001):
     assert normalize(per_hour.select(*batch.columns).collect()) == normalize(batch.collect())
 
 
+def test_streamed_metrics_equal_the_scheduled_jobs_on_the_last_day(spark, sf001):
+    store = tempfile.mkdtemp(prefix="stream-store-")
+    consumers.stream_rollups(spark, sf001, store)
+    for name, job in [("hourly_metrics", jobs.hourly_metrics), ("daily_service_summary", jobs.daily_service_summary)]:
+        batch = job(spark, sf001)
+        day = F.to_date(batch.columns[0]) == F.lit("2025-03-31").cast("date")
+        streamed = spark.read.parquet(os.path.join(store, name)).select(*batch.columns)
+        expected = normalize(batch.filter(day).collect())
+        assert expected and normalize(streamed.filter(day).collect()) == expected
+
+
 def test_streamed_alert_state_equals_batch_fold(spark, sf001):
     from searchlens.operators import alert_state
     store = tempfile.mkdtemp(prefix="stream-state-")

@@ -194,8 +194,10 @@ def rare_ngrams(sets: DataFrame, percent: int, blocks: int) -> DataFrame:
         ids, grams = ids[order], grams[order]
         found, starts, shared = np.unique(ids, return_index=True, return_counts=True)
         rank = np.arange(len(ids)) - np.repeat(starts, shared)
-        return pd.DataFrame({"set_id": ids, "gram": grams.view(np.int64), "rank": rank,
-                             "shared": np.repeat(shared, shared)})
+        shared = np.repeat(shared, shared)
+        early = rank <= shared - needed(shared, percent)  # a set has no fewer n-grams than shared ones
+        return pd.DataFrame({"set_id": ids[early], "gram": grams[early].view(np.int64), "rank": rank[early],
+                             "shared": shared[early]})
 
     sizes = sets.select(F.col("set_id").alias("_id"), "size").distinct()
     need = F.expr(f"({percent} * size + 99) div 100")

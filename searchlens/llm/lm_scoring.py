@@ -3,9 +3,11 @@
 Two bigram models with one vocabulary, one of target documents and one of the
 whole corpus, each say how surprising a text is. A text that surprises the
 target model less than the background model resembles the target. N-grams
-are counted over every document; tasks add up their own counts before
-anything is shuffled, so a common word costs one entry per task, not one per
-use.
+are counted over every document and enter the models from a fixed number of
+uses, so the models grow with the corpus and never pass through one process.
+Texts are read in runs of about a million words. A run sends each of its
+n-grams once to the block of hashes that counts it, and once more to be told
+the counts it needs for scoring.
 """
 
 from __future__ import annotations
@@ -14,20 +16,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.common import ship_package, whole_text
-from searchlens.llm.mixing import word_count
+from searchlens.llm.common import materialize, ship_package, whole_text
 from searchlens.llm.ngrams import chunks, mix, word_hashes
 
-# Least share of all n-grams of its length for an n-gram to enter the models.
-# It bounds them to 1 / LEAST_SHARE entries per length, whatever the corpus.
-LEAST_SHARE = 1e-6
+LEAST_USES = 2  # of an n-gram in the models; one used once tells nothing about other texts
 BIGRAM_WEIGHT = 0.6
-BLOCK_BYTES = 8 << 20
-RARE = 0  # stands for all n-grams too rare for the models
+RUN_WORDS = 1 << 20
+BLOCK_BYTES = 16 << 20  # of text per block of hashes
+# 48 bits tell a billion n-grams apart but for one in 280,000; the others would only fill the shuffle.
+_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
+_COUNTS = ("length int, block int, grams binary, target binary, background binary, entries bigint, "
+           "kept_target bigint, kept_background bigint, all_target bigint, all_background bigint")
+_ASKED = "run bigint, length int, block int, grams binary, places binary, sizes binary, ids binary, missing binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side, so that small numbers and sorted hashes compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _pairs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -35,97 +50,105 @@ def _pairs(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     second = np.ones(len(words), dtype=bool)
     second[starts[:-1][starts[:-1] < len(words)]] = False
     at = np.flatnonzero(second)
-    return mix(words[at - 1] * _PAIR ^ words[at]), at
-
-
-def count_ngrams(docs: DataFrame, blocks: int, least: float) -> DataFrame:
-    """(length, gram, target, background): occurrences in the rows with
-    ``in_target`` and in all rows, of every word and word pair that occurs
-    ``least`` times. The other ones are summed under RARE."""
+    return mix(words[at - 1] * _PAIR ^ words[at]) & _BITS, at
+
+
+def _runs(batches):
+    """(rows without text, word hashes, where each row's words start), for
+    about RUN_WORDS words and rows at a time."""
+    def joined():
+        return (pd.concat(rows, ignore_index=True), np.concatenate(words),
+                np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+
+    rows, words, sizes, held = [], [], [], 0
+    for batch in batches:
+        texts = batch["text"].tolist()
+        for a, b in chunks(texts):
+            found, starts = word_hashes(texts[a:b])
+            rows.append(batch.iloc[a:b].drop(columns="text"))
+            words.append(found & _BITS)
+            sizes.append(np.diff(starts))
+            held += len(found) + b - a
+            if held >= RUN_WORDS:
+                yield joined()
+                rows, words, sizes, held = [], [], [], 0
+    if rows:
+        yield joined()
+
+
+def _cuts(grams: np.ndarray, blocks: int) -> list[tuple[int, int]]:
+    """Where each block's range of hashes lies in sorted ``grams``."""
+    inner = np.searchsorted(grams, np.arange(1, blocks).astype(np.uint64) * np.uint64((1 << 64) // blocks))
+    return list(zip(np.append(0, inner), np.append(inner, len(grams))))
+
+
+def count_ngrams(docs: DataFrame, blocks: int) -> DataFrame:
+    """A row per length and block of hashes: the words or word pairs used at
+    least LEAST_USES times, with their uses in the rows with ``in_target`` and
+    in all rows, and the sums of those uses and of all uses."""
 
     def count(batches):
-        for batch in batches:
-            texts, target = batch["text"].tolist(), batch["in_target"].to_numpy(bool)
-            for a, b in chunks(texts):
-                words, starts = word_hashes(texts[a:b])
-                wanted = np.repeat(target[a:b], np.diff(starts))
-                pairs, at = _pairs(words, starts)
-                for length, grams, mine in ((1, words, wanted), (2, pairs, wanted[at])):
-                    found, place, uses = np.unique(grams, return_inverse=True, return_counts=True)
-                    hits = np.bincount(place, weights=mine, minlength=len(found)).astype(np.uint32)
-                    # Sorted by hash, so a block is a range.
-                    cuts = np.searchsorted(found, np.arange(1, blocks).astype(np.uint64)
-                                           * np.uint64((1 << 64) // blocks))
-                    parts = list(zip(np.append(0, cuts), np.append(cuts, len(found))))
-                    yield pd.DataFrame({
-                        "length": length, "block": np.arange(blocks),
-                        "grams": [found[i:j].tobytes() for i, j in parts],
-                        "target": [hits[i:j].tobytes() for i, j in parts],
-                        "uses": [uses[i:j].astype(np.uint32).tobytes() for i, j in parts]})
+        for rows, words, starts in _runs(batches):
+            wanted = np.repeat(rows["in_target"].to_numpy(bool), np.diff(starts))
+            pairs, at = _pairs(words, starts)
+            for length, grams, mine in ((1, words, wanted), (2, pairs, wanted[at])):
+                found, place, uses = np.unique(grams, return_inverse=True, return_counts=True)
+                hits = np.bincount(place, weights=mine, minlength=len(found)).astype(np.int64)
+                cuts = _cuts(found, blocks)
+                yield pd.DataFrame({"length": length, "block": np.arange(blocks),
+                                    **{name: [_pack(x[i:j]) for i, j in cuts]
+                                       for name, x in (("grams", found), ("target", hits), ("uses", uses))}})
 
     def add(key, group):
-        grams, target, uses = (np.concatenate([np.frombuffer(x, dtype=t) for x in group[c]])
-                               for c, t in (("grams", np.uint64), ("target", np.uint32), ("uses", np.uint32)))
+        grams, target, uses = (np.concatenate([_unpack(x, kind) for x in group[c]])
+                               for c, kind in (("grams", np.uint64), ("target", np.int64), ("uses", np.int64)))
         found, place = np.unique(grams, return_inverse=True)
-        total = np.bincount(place, weights=uses, minlength=len(found)).astype(np.int64)
-        keep = total >= least
-        hits = np.bincount(place, weights=target, minlength=len(found)).astype(np.int64)
-        return pd.DataFrame({"length": key[0], "gram": np.append(found.view(np.int64)[keep], RARE),
-                             "target": np.append(hits[keep], hits[~keep].sum()),
-                             "background": np.append(total[keep], total[~keep].sum())})
+        hits, total = (np.bincount(place, weights=x, minlength=len(found)).astype(np.int64) for x in (target, uses))
+        keep = total >= LEAST_USES
+        return pd.DataFrame([[*key, _pack(found[keep]), _pack(hits[keep]), _pack(total[keep]), keep.sum(),
+                              hits[keep].sum(), total[keep].sum(), hits.sum(), total.sum()]],
+                            columns=[c.split()[0] for c in _COUNTS.split(", ")])
 
     return (docs.select(whole_text().alias("text"), "in_target")
             .mapInPandas(count, "length int, block int, grams binary, target binary, uses binary")
-            .groupBy("length", "block").applyInPandas(add, "length int, gram bigint, target bigint, background bigint"))
+            .groupBy("length", "block").applyInPandas(add, _COUNTS))
 
 
 @dataclass
 class Models:
-    """Counts as columns (target, background), sorted by hash."""
-    words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    """Counts in blocks of hashes, and sums over all words as (target, background)."""
+    counts: DataFrame
+    blocks: int
+    vocabulary: int
+    kept: np.ndarray
     totals: np.ndarray
 
-    def losses(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Negative log-probability of every word in both models."""
-        kept = self.word_counts.sum(axis=0)
-        places = len(self.words) + 1.0  # the vocabulary and one place for all other words
-        seen, at = _find(self.words, words)
-        counts = np.where(seen[:, None], self.word_counts[at], self.totals - kept)
-        single = (counts + 1.0) / (self.totals + places)
-        chance = single.copy()
-        pairs, second = _pairs(words, starts)
-        found, where = _find(self.pairs, pairs)
-        together = np.where(found[:, None], self.pair_counts[where], 0.0)
-        before = np.maximum(counts[second - 1], 1.0)
-        chance[second] = BIGRAM_WEIGHT * np.minimum(together / before, 1.0) + (1 - BIGRAM_WEIGHT) * single[second]
-        return -np.log(chance)
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return table[at] == values, at
-
 
 def fit_models(docs: DataFrame) -> Models:
-    """Count ``docs`` (text, in_target) and keep the n-grams
-    that make up at least LEAST_SHARE of all words."""
+    """Count the n-grams of ``docs`` (text, in_target)."""
     ship_package(docs.sparkSession)
-    size, words = docs.agg(F.sum(F.octet_length("text")), F.sum(word_count())).first()
-    counted = count_ngrams(docs, int((size or 0) // BLOCK_BYTES) + 8, max(2.0, LEAST_SHARE * (words or 0))).toPandas()
-    tables, totals = [], np.zeros(2)
-    for length in (1, 2):
-        one = counted[counted["length"] == length]
-        sums = one[["target", "background"]].to_numpy(np.float64).sum(axis=0)
-        totals = sums if length == 1 else totals
-        one = one[one["gram"] != RARE]
-        grams = np.append(one["gram"].to_numpy(np.int64).view(np.uint64), np.uint64(RARE))
-        counts = np.vstack([one[["target", "background"]].to_numpy(np.float64), [0.0, 0.0]])
-        order = np.argsort(grams)
-        tables += [grams[order], counts[order]]
-    return Models(*tables, totals)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = int(size // BLOCK_BYTES) + 8
+    counts = materialize(count_ngrams(docs, blocks), "ngram-counts")
+    sums = counts.filter("length = 1").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in (
+        "entries", "kept_target", "kept_background", "all_target", "all_background")]).first()
+    return Models(counts.select("length", "block", "grams", "target", "background"), blocks, sums[0],
+                  np.array(sums[1:3], dtype=np.float64), np.array(sums[3:5], dtype=np.float64))
+
+
+def _losses(words: np.ndarray, starts: np.ndarray, counts: np.ndarray, pair_counts: np.ndarray,
+            vocabulary: int, kept: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Negative log-probability of every word in both models. ``counts`` has a
+    row per word, ``pair_counts`` one per distinct pair in order of hashes."""
+    counts = np.where(counts[:, 1:] > 0, counts, totals - kept)
+    # The vocabulary and one place for all other words.
+    single = (counts + 1.0) / (totals + vocabulary + 1.0)
+    chance = single.copy()
+    pairs, second = _pairs(words, starts)
+    together = pair_counts[np.unique(pairs, return_inverse=True)[1]]
+    before = np.maximum(counts[second - 1], 1.0)
+    chance[second] = BIGRAM_WEIGHT * np.minimum(together / before, 1.0) + (1 - BIGRAM_WEIGHT) * single[second]
+    return -np.log(chance)
 
 
 def score_documents(docs: DataFrame, models: Models) -> DataFrame:
@@ -136,23 +159,55 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     and score. Repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches):
-        for batch in batches:
-            texts = batch["text"].tolist()
-            sums, sizes = np.zeros((len(texts), 2)), np.zeros(len(texts), dtype=np.int64)
-            for a, b in chunks(texts):
-                words, starts = word_hashes(texts[a:b])
-                if len(words):
-                    running = np.vstack([[0.0, 0.0], np.cumsum(shared.value.losses(words, starts), axis=0)])
-                    sums[a:b] = running[starts[1:]] - running[starts[:-1]]
-                sizes[a:b] = np.diff(starts)
-            loss = sums / np.where(sizes, sizes, np.nan)[:, None]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "words": sizes,
-                                "target_loss": loss[:, 0], "background_loss": loss[:, 1]})
-
-    scored = (docs.select("doc_id", whole_text().alias("text"))
-              .mapInPandas(score, "doc_id bigint, words bigint, target_loss double, background_loss double"))
+    blocks, sums = models.blocks, (models.vocabulary, models.kept, models.totals)
+
+    def ask(batches):
+        first = TaskContext.get().partitionId() << 32
+        for n, (rows, words, starts) in enumerate(_runs(batches)):
+            found, places = np.unique(words, return_inverse=True)
+            # The run itself travels as length 0.
+            yield pd.DataFrame({
+                "run": [first + n], "length": 0, "block": (first // (1 << 32) + n) % blocks, "grams": [_pack(found)],
+                "places": [_pack(places.astype(np.uint32))], "sizes": [_pack(np.diff(starts))],
+                "ids": [_pack(rows["id"].to_numpy(np.int64))], "missing": [rows["missing"].to_numpy(bool).tobytes()]})
+            for length, grams in ((1, found), (2, np.unique(_pairs(words, starts)[0]))):
+                yield pd.DataFrame({"run": first + n, "length": length, "block": np.arange(blocks),
+                                    "grams": [_pack(grams[i:j]) for i, j in _cuts(grams, blocks)],
+                                    "places": None, "sizes": None, "ids": None, "missing": None})
+
+    def answer(key, asked, counts):
+        if key[0] == 0 or asked.empty:
+            return asked.assign(target=None, background=None)
+        # A last entry without uses, so that every search ends at an entry.
+        known = np.append(_unpack(counts["grams"].iloc[0], np.uint64), np.uint64((1 << 64) - 1)) if len(counts) else None
+        told = {"target": [], "background": []}
+        uses = {c: np.append(_unpack(counts[c].iloc[0], np.int64), 0) for c in told} if len(counts) else None
+        for data in asked["grams"]:
+            grams = _unpack(data, np.uint64)
+            at = np.searchsorted(known, grams) if len(counts) else None
+            for c, out in told.items():
+                out.append(_pack(np.where(known[at] == grams, uses[c][at], 0) if len(counts)
+                                 else np.zeros(len(grams), dtype=np.int64)))
+        return asked.assign(grams=None, **told)
+
+    def score(_, group):
+        run = group[group["length"] == 0].iloc[0]
+        group = group.sort_values("block")
+        single, paired = (np.stack([np.concatenate([_unpack(x, np.int64) for x in group.loc[group["length"] == n, c]])
+                                    for c in ("target", "background")], axis=1).astype(np.float64) for n in (1, 2))
+        places, sizes = _unpack(run["places"], np.uint32), _unpack(run["sizes"], np.int64)
+        words, starts = _unpack(run["grams"], np.uint64)[places], np.concatenate([[0], np.cumsum(sizes)])
+        losses = _losses(words, starts, single[places], paired, *sums)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        means = [np.bincount(row, weights=losses[:, i], minlength=len(sizes)) / np.maximum(sizes, 1) for i in (0, 1)]
+        ids = pd.arrays.IntegerArray(_unpack(run["ids"], np.int64), np.frombuffer(run["missing"], dtype=bool).copy())
+        return pd.DataFrame({"doc_id": ids, "words": sizes, "target_loss": means[0], "background_loss": means[1]})
+
+    asked = docs.select(F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("id"), F.isnull("doc_id").alias("missing"),
+                        whole_text().alias("text")).mapInPandas(ask, _ASKED)
+    told = (asked.groupBy("length", "block").cogroup(models.counts.groupBy("length", "block"))
+            .applyInPandas(answer, _ASKED + ", target binary, background binary"))
+    scored = told.groupBy("run").applyInPandas(
+        score, "doc_id bigint, words bigint, target_loss double, background_loss double")
     losses = {c: F.when(F.col("words") > 0, F.col(c)) for c in ("target_loss", "background_loss")}
     return scored.withColumns(losses).withColumn("score", F.col("target_loss") - F.col("background_loss"))

@@ -206,6 +206,17 @@ def test_scores_tell_held_out_target_texts_apart(spark):
     assert max(s for good, s in held if good) < min(s for good, s in held if not good)
 
 
+def test_rare_words_count_however_large_the_corpus(spark):
+    # Made-up words, each used twice, beside four million uses of another one.
+    few = [(1, "alpha beta", True), (2, "alpha beta", True), (3, "gamma delta", False), (4, "gamma delta", False)]
+    schema = "doc_id bigint, text string, in_target boolean"
+    filler = spark.range(10, 18).select(F.col("id").alias("doc_id"), F.expr("repeat('x ', 500000)").alias("text"),
+                                        (F.col("id") == 10).alias("in_target"))
+    docs = spark.createDataFrame(few, schema).unionByName(filler)
+    scores = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, lm_scoring.fit_models(docs)).collect()}
+    assert scores[1] == scores[2] < scores[3] - 1
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [(1, "http://www.a.example/x#top", "2024-01-01 10:00:00", "response", 200, {"ETag": "1", "Content-Type": "t"}, "d1"),
             (2, "https://a.example/x?utm_source=f", "2024-01-03 10:00:00", "revisit", 304, {"etag": "W/1", "Content-Type": "no"}, None),

@@ -1,112 +1,106 @@
 """Sharding by balanced label propagation.
 
 Documents that belong together (copies of one text, pages of one host) should
-land in one shard, and every shard should hold the same number of rows. Each
-round, a group prefers the shard that holds most of it, and its other members
-ask to move there. Shards only exchange equal numbers of rows: members that
-ask are swapped for rows without a group, or for members going the other way,
-so the counts stay even after every round and no repair is needed.
+land in one shard, and every shard should hold the same number of rows. Rows
+start in shards dealt by hash. Each round, every group without a home asks for
+the shard that holds most of it among those with room for all of it, and a
+shard takes groups until it is full. Refused groups ask elsewhere in the next
+round, until no group fits anywhere. Rows without a group fill what is left, so
+the counts are even. Only the table of groups takes part in the rounds; rows
+move once, at the end.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.llm.common import join_group_facts, materialize, number_rows
 
 SHARDS = 8
-ROUNDS = 4
+SPLIT = -1  # home of a large group, whose rows are placed by number
 
 
-def _quotas(asks: dict[tuple[int, int], int], spare: dict[int, int], shards: int) -> dict[tuple[int, int, bool], int]:
-    """How many rows may move from shard a to shard b: (a, b, asked) -> rows.
+def _place_large(groups: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """Homes of the large groups (group, members) as ranges of their rows:
+    (group, first, end, shard). The largest goes first, to the shard with most
+    room; what doesn't fit there goes on in the next. Takes from ``room``."""
+    ranges = []
+    for group, members in sorted(groups, key=lambda g: (-g[1], g[0])):
+        first = 0
+        while first < members:
+            shard = max(range(len(room)), key=lambda s: (room[s], -s))
+            end = min(members, first + room[shard])
+            ranges.append((group, first, end, shard))
+            room[shard] -= end - first
+            first = end
+    return ranges
 
-    Works on a table of shards by shards. Requests are granted in full while
-    every shard can give back as many rows as it gets: first members leaving
-    on their own request, then spare rows. A shard short of both turns away
-    the rest.
-    """
-    granted = dict(asks)
-    while True:
-        gain = {s: sum(n for (_, b), n in granted.items() if b == s) - sum(n for (a, _), n in granted.items() if a == s)
-                for s in range(shards)}
-        short = {s: gain[s] - spare.get(s, 0) for s in range(shards) if gain[s] > spare.get(s, 0)}
-        if not short:
-            break
-        s, excess = max(short.items(), key=lambda x: (x[1], x[0]))
-        for (a, b), n in sorted(granted.items(), key=lambda x: (x[1], x[0])):
-            if b == s and excess:
-                cut = min(n, excess)
-                granted[a, b] -= cut
-                excess -= cut
-    moves = {(a, b, True): n for (a, b), n in granted.items() if n}
-    owed = {s: -g for s, g in gain.items() if g < 0}
-    for s in sorted(gain):
-        for t in sorted(owed):
-            n = min(max(gain[s], 0), owed[t])
-            if n:
-                moves[s, t, False] = n
-                gain[s] -= n
-                owed[t] -= n
-    return moves
 
+def _grant(groups: DataFrame, room: list[int], total: int) -> DataFrame:
+    """One round: ``groups`` (group, members, held) with the shard that takes
+    each, or null. A shard takes groups in order of their hash while they fit."""
+    fitting = F.array(*[F.when(F.col("members") <= n, F.struct(F.element_at("held", s + 1).alias("n"), F.lit(-s).alias("s")))
+                        for s, n in enumerate(room)])
+    asking = (groups.withColumn("wanted", -F.array_max(fitting)["s"])
+              .withColumn("_bucket", F.pmod(F.xxhash64("group"), F.lit(total // 200_000 + 8))))
+    sums = asking.groupBy("wanted", "_bucket").agg(F.sum("members").alias("_sum"))
+    before = Window.partitionBy("wanted").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(F.col("wanted").alias("_wanted"), F.col("_bucket").alias("_start_bucket"),
+                         F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    so_far = F.sum("members").over(Window.partitionBy("wanted", "_bucket").orderBy("group"))
+    ends = asking.withColumn("_end", so_far).join(
+        starts, F.col("wanted").eqNullSafe(F.col("_wanted")) & (F.col("_bucket") == F.col("_start_bucket")))
+    limit = F.element_at(F.array(*[F.lit(n).cast("bigint") for n in room]), F.col("wanted") + 1)
+    return materialize(ends.select("group", "members", "held", F.when(F.col("_start") + F.col("_end") <= limit, F.col("wanted"))
+                                   .alias("home")), "shard-round")
 
-def _exchange(rows: DataFrame, total: int, shards: int) -> DataFrame | None:
-    """One round; None when nothing moves."""
-    spark = rows.sparkSession
-    held = rows.filter("members > 1").groupBy("group", "shard").agg(F.count("*").alias("n"))
-    wanted = (held.groupBy("group").agg(F.max(F.struct("n", (-F.col("shard")).alias("s"))).alias("best"),
-                                        F.sum("n").alias("_members"))
-              .select("group", (-F.col("best.s")).cast("int").alias("wanted"), "_members"))
-    asking = join_group_facts(rows, wanted, "group", "_members", total).drop("_members")
-    goal = F.when(F.col("wanted") != F.col("shard"), F.col("wanted"))
-    asking = materialize(asking.withColumn("goal", goal).drop("wanted"), "shard-requests")
-    counts = asking.groupBy("shard", "goal", (F.col("members") > 1).alias("linked")).count().collect()
-    asks = {(r["shard"], r["goal"]): r["count"] for r in counts if r["goal"] is not None}
-    spare = {r["shard"]: r["count"] for r in counts if not r["linked"]}
-    moves = _quotas(asks, spare, shards)
-    if not moves:
-        return None
-    # Movers are taken by number; spare rows of a shard are dealt to several
-    # shards one after the other.
-    table, begun = [], {}
-    for (a, b, asked), n in sorted(moves.items()):
-        lane = b if asked else -1
-        first = begun.get((a, lane), 0)
-        table.append((a, lane, first, first + n, b))
-        begun[a, lane] = first + n
-    quota = spark.createDataFrame(table, "_from int, _lane int, _first bigint, _end bigint, _to int")
-    lane = F.when(F.col("members") > 1, F.coalesce("goal", F.lit(-2))).otherwise(-1)
-    numbered = number_rows(asking.withColumn("lane", lane), ["shard", "lane"], ["place"], total, "_n")
-    moved = numbered.join(F.broadcast(quota), (F.col("shard") == F.col("_from")) & (F.col("lane") == F.col("_lane"))
-                          & (F.col("_n") >= F.col("_first")) & (F.col("_n") < F.col("_end")), "left")
-    return materialize(moved.withColumn("shard", F.coalesce("_to", "shard")).select(*rows.columns), "shard-round")
 
-
-def assign_shards(docs: DataFrame, group: str, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def assign_shards(docs: DataFrame, group: str, shards: int = SHARDS, large: int = 10_000) -> DataFrame:
     """``docs`` with shard (0 to ``shards`` - 1) and slot (its place there,
     gapless from 0).
 
     Row counts of any two shards differ by at most one. Rows with the same
     value of ``group`` are linked; a null value links a row with nothing. A
-    group larger than a shard fills one and continues in others. Rows
+    group is split only if no shard has room for all of it when its turn comes.
+    Groups above 1 / ``large`` of all rows are placed first, one by one. Rows
     repeated in full are rows of their own. Columns of ``docs`` named shard or
     slot are replaced; keep ``docs`` narrow, since its rows are shuffled.
     """
     docs = docs.drop("shard", "slot")
     keep = docs.columns
+    spark = docs.sparkSession
     place = F.xxhash64(*keep, F.monotonically_increasing_id())
     rows = materialize(docs.withColumn("place", place).withColumn("group", F.xxhash64(F.col(group)))
                        .withColumn("group", F.when(F.col(group).isNotNull(), F.col("group"))), "shard-rows")
-    total = max(1, rows.count())
-    members = rows.filter("group is not null").groupBy("group").agg(F.count("*").alias("members"))
-    rows = join_group_facts(rows, members.withColumn("_size", F.col("members")), "group", "_size", total).drop("_size")
-    rows = number_rows(rows.fillna(1, ["members"]), [], ["place"], total, "_n")
-    rows = materialize(rows.withColumn("shard", F.pmod("_n", F.lit(shards)).cast("int")).drop("_n"), "shard-start")
-    for _ in range(rounds):
-        moved = _exchange(rows, total, shards)
-        if moved is None:
+    total = rows.count()
+    room = [total // shards + (s < total % shards) for s in range(shards)]
+    held = F.array(*[F.count_if(F.pmod("place", F.lit(shards)) == s) for s in range(shards)])
+    groups = materialize(rows.filter("group is not null").groupBy("group").agg(F.count("*").alias("members"), held.alias("held"))
+                         .filter("members > 1"), "shard-groups")
+    is_large = F.col("members") > F.lit(total / large)
+    ranges = _place_large([(r["group"], r["members"]) for r in groups.filter(is_large).collect()], room)
+    homes = groups.filter(is_large).select("group", "members", F.lit(SPLIT).alias("home"))
+    left = groups.filter(~is_large)
+    while True:
+        asked = _grant(left, room, total)
+        taken = asked.filter("home is not null").groupBy("home").agg(F.sum("members").alias("n")).collect()
+        if not taken:
             break
-        rows = moved
-    return number_rows(rows, ["shard"], ["place"], total, "slot").select(*keep, "shard", "slot")
+        for r in taken:
+            room[r["home"]] -= r["n"]
+        homes = homes.unionByName(asked.filter("home is not null").select("group", "members", "home"))
+        left = asked.filter("home is null").drop("home")
+    rows = materialize(join_group_facts(rows, homes, "group", "members", max(1, total)).drop("members"), "shard-homes")
+    first = 0
+    for shard, n in enumerate(room):
+        ranges.append((None, first, first + n, shard))
+        first += n
+    table = spark.createDataFrame(ranges, "_lane bigint, _first bigint, _end bigint, shard int")
+    others = rows.filter(F.col("home").isNull() | (F.col("home") == SPLIT)).withColumn(
+        "lane", F.when(F.col("home") == SPLIT, F.col("group")))
+    others = number_rows(others, ["lane"], ["place"], total, "_n").join(
+        F.broadcast(table), F.col("lane").eqNullSafe(F.col("_lane")) & (F.col("_n") >= F.col("_first")) & (F.col("_n") < F.col("_end")))
+    placed = rows.filter(F.col("home") >= 0).withColumn("shard", F.col("home")).select(*keep, "place", "shard")
+    return number_rows(placed.unionByName(others.select(*keep, "place", "shard")), ["shard"], ["place"], total,
+                       "slot").select(*keep, "shard", "slot")

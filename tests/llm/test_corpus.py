@@ -134,6 +134,18 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert sum(len(h) > 1 for h in homes.values()) <= 1
 
 
+@pytest.mark.parametrize("large", [10_000, 4])
+def test_only_a_group_larger_than_a_shard_is_split(spark, large):
+    texts = ["big"] * 400 + [f"t{i}" for i in range(260) for _ in range(3)] + [f"s{i}" for i in range(20)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    placed = sharding.assign_shards(rows, "text", large=large).collect()
+    assert Counter(r.shard for r in placed) == {s: 150 for s in range(8)}
+    homes = defaultdict(set)
+    for r in placed:
+        homes[r.text].add(r.shard)
+    assert {t: len(h) for t, h in homes.items() if len(h) > 1} == {"big": 3}
+
+
 def test_plans_use_every_length_once():
     rng = random.Random(2)
     counts = Counter(rng.choice([2048, rng.randrange(1, 2049), rng.randrange(1, 200)]) for _ in range(3_000))

@@ -4,7 +4,8 @@ A document is reduced to its terms of middling rarity: terms in most
 documents say nothing, and terms in hardly any are typing errors and numbers.
 Several random subsets of that lexicon are drawn, and the sorted distinct
 terms a document has in each are hashed. A small edit changes the hashes of
-the subsets that hold an edited term and leaves the others equal.
+the subsets that hold an edited term and leaves the others equal. A text
+without terms in any subset is known by the hash of all its terms.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.llm.common import materialize, whole_text
+from searchlens.llm.exact_dedup import drop_duplicates
 
-MIN_SHARE = 0.0005  # least share of documents holding a lexicon term
+MIN_SHARE = 0.0005  # least share of distinct texts holding a lexicon term
 MAX_SHARE = 0.2  # greatest share
 SUBSETS = 32
 # A term is in a subset with probability 1 / rate. Long documents need thin
@@ -30,13 +32,13 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
-    """Terms held by a share of the documents within the band, as hashes.
+    """Terms held by a share of the distinct texts within the band, as hashes.
 
     The lower end bounds the lexicon: there are at most (distinct terms per
     document) / ``min_share`` terms, however many documents there are.
     """
-    total = docs.count()
-    held = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
+    total = docs.select(F.xxhash64(whole_text())).distinct().count()
+    held = drop_duplicates(docs.select("doc_id", "text")).select(F.explode(terms(whole_text())).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
     least = max(2.0, min_share * total)
     return held.filter((F.col("count") >= least) & (F.col("count") <= max(least, max_share * total))).select("term")
 
@@ -49,9 +51,14 @@ def _subset_hash(held: Column, number: int) -> Column:
             .otherwise(NO_TERMS))
 
 
-def _marked_terms(text: str, which: int) -> Column:
-    return F.transform(terms(whole_text(text)),
-                       lambda t: F.struct(F.lit(which).alias("which"), F.xxhash64(t).alias("term")))
+def _marker(which: int):
+    return lambda t: F.struct(F.lit(which).alias("which"), t.alias("term"))
+
+
+def _own_hash(text: str, held: str) -> Column:
+    """Hash of all terms of a text, or of the text if it has none; null if it is empty."""
+    own = F.when(F.size(held) > 0, F.xxhash64(F.sort_array(held))).when(whole_text(text) != "", F.xxhash64(text))
+    return F.substring(F.lpad(F.hex(own), 16, "0"), 1, 12)
 
 
 def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words: DataFrame,
@@ -59,23 +66,31 @@ def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words:
     """(keys, one fingerprint column per entry of ``texts``).
 
     ``texts`` maps result names to text columns, ``words`` is the lexicon, and
-    rows equal in all ``keys`` must be equal in their texts. A null, empty or
-    lexicon-free text gets a fingerprint of NO_TERMS only. Terms outside the
-    lexicon are dropped where the text is read; only hashes of the others are
-    shuffled.
+    rows equal in all ``keys`` must be equal in their texts. A text without
+    terms in any subset has the hash of its own terms in all places, and a null
+    or empty one NO_TERMS. Terms outside the lexicon are dropped where the text
+    is read; only hashes of the others are shuffled.
     """
     # A term every row has keeps rows without lexicon terms.
     common = F.array(F.struct(F.lit(-1).alias("which"), F.lit(0).cast("bigint").alias("term")))
-    held = rows.select(*keys, F.explode(F.concat(common, *[_marked_terms(c, i) for i, c in enumerate(texts.values())]))
-                       .alias("t")).select(*keys, "t.which", "t.term")
+    lists, own = [f"_terms{i}" for i in range(len(texts))], [f"_own{i}" for i in range(len(texts))]
+    read = rows.select(*keys, *texts.values(), *[F.transform(terms(whole_text(c)), lambda t: F.xxhash64(t)).alias(n)
+                                                 for n, c in zip(lists, texts.values())])
+    marked = [F.transform(n, _marker(i)) for i, n in enumerate(lists)]
+    held = (read.select(*keys, *[_own_hash(c, n).alias(o) for c, n, o in zip(texts.values(), lists, own)],
+                        F.explode(F.concat(common, *marked)).alias("t")).select(*keys, *own, "t.which", "t.term"))
     known = words.select("term").unionByName(rows.sparkSession.range(1).select(F.col("id").alias("term"))).distinct()
     # Within a lexicon of bounded size, 32 bits tell terms apart well enough, at half the shuffle.
     held = held.join(F.broadcast(known), "term").withColumn("term", F.hash("term"))
-    lists = held.groupBy(*keys).agg(*[
+    lists = held.groupBy(*keys, *own).agg(*[
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("which") == i, F.col("term"))))).alias(name)
         for i, name in enumerate(texts)])
-    return lists.select(*keys, *[F.concat_ws(" ", *[_subset_hash(F.col(name), i) for i in range(subsets)]).alias(name)
-                                 for name in texts])
+    hashed = lists.select(*keys, *own, *[F.concat_ws(" ", *[_subset_hash(F.col(name), i) for i in range(subsets)]).alias(name)
+                                         for name in texts])
+    blank = " ".join([NO_TERMS] * subsets)
+    return hashed.select(*keys, *[
+        F.when((F.col(name) == blank) & F.col(o).isNotNull(), F.concat_ws(" ", *[F.col(o)] * subsets))
+        .otherwise(F.col(name)).alias(name) for name, o in zip(texts, own)])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -85,7 +100,7 @@ def likeness(a: Column, b: Column) -> Column:
     has terms. Dense subsets differ after any edit of a long text, and thin
     ones are mostly empty for a short text, so each rate is judged by itself
     where at least LEAST_USED subsets are used, and the best one counts. Two
-    documents without any terms are alike.
+    empty documents are alike.
     """
     pairs = F.arrays_zip(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
 

@@ -187,6 +187,18 @@ def test_fingerprints_are_equal_for_equal_texts_and_closer_for_edits(docs):
             assert found[a] == found[b]
 
 
+def test_different_texts_never_share_an_empty_fingerprint(spark):
+    # Made-up texts: one copied to a third of the rows, rare ones, and one without words.
+    texts = ["red green blue"] * 20 + [f"red w{i} v{i}" for i in range(38)] + ["?!", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.fingerprint for r in fingerprints.fingerprint_documents(docs).collect()}
+    assert len({found[i] for i in range(20)}) == 1
+    assert len(set(found.values())) == len(set(texts))
+    held = {r.term for r in fingerprints.lexicon(docs.filter("doc_id < 22").unionByName(
+        spark.createDataFrame([(100 + i, f"x{i} green") for i in range(2)] + [(200 + i, f"y{i}") for i in range(20)], docs.schema))).collect()}
+    assert spark.range(1).select(F.xxhash64(F.lit("green"))).first()[0] in held
+
+
 def test_personal_data_spans(spark):
     # Invented addresses and numbers.
     text = "mail ann.b@mail.example.com or +1 (017) 555-7713, card 4111111111111111 4111111111111111 ip 300.1.1.1 10.0.0.1"

@@ -21,7 +21,7 @@ from searchlens.llm.bloom import mark_listed
 from searchlens.llm.common import join_group_facts, materialize, ship_package, whole_text
 from searchlens.llm.ngrams import chunks
 
-LABELLED_ROWS = 3_000  # labelled documents the letter model is fitted on, chosen by hash
+LABELLED_ROWS = 500  # about so many labelled documents per language fit the letter model, chosen by hash
 UNKNOWN = "und"  # no language of the model: the trigrams look random
 CODES = 1 << 16
 EFFECTIVE_TRIGRAMS = 60.0  # neighbouring trigrams repeat each other's evidence
@@ -59,12 +59,15 @@ class LetterModel:
 
 
 def fit_letter_model(docs: DataFrame, rows: int = LABELLED_ROWS) -> LetterModel:
-    """Fit on at most ``rows`` documents (doc_id, text, lang) with a known language."""
-    labelled = docs.filter("lang is not null").select("lang", "text", F.xxhash64("doc_id", whole_text()).alias("place"))
-    # The places of the sample are found first, so that only its texts move.
-    last = labelled.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
-    sample = labelled.filter(F.col("place") <= F.lit(last)).select("lang", whole_text().alias("text")).limit(rows).toPandas()
-    languages = sorted(sample["lang"].unique())
+    """Fit on the documents (doc_id, text, lang) with a known language: all of
+    a language with up to ``rows`` of them, about ``rows`` of any other."""
+    labelled = docs.filter("lang is not null")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    shares = docs.sparkSession.createDataFrame([(x, rows / n) for x, n in sizes.items()], "lang string, share double")
+    place = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    sample = (labelled.join(F.broadcast(shares), "lang").filter(place < F.col("share"))
+              .select("lang", whole_text().alias("text")).toPandas())
     counts = np.full((CODES, len(languages)), 0.05)
     for i, lang in enumerate(languages):
         texts = sample.loc[sample["lang"] == lang, "text"].tolist()

@@ -220,6 +220,15 @@ def test_languages_from_text_and_from_other_evidence(spark, data_root):
     assert not any(r.accepted for r in language.identify_languages(silent, model).collect())
 
 
+def test_a_rare_language_is_known_in_a_large_corpus(spark):
+    # Made-up rows: two Greek ones among 200,000 English ones.
+    english = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("the cat sat on the mat").alias("text"), F.lit("en").alias("lang"))
+    greek = spark.createDataFrame([(-1, "η γάτα κάθεται στο χαλί", "el"), (-2, "ο σκύλος τρέχει στον κήπο", "el")], english.schema)
+    model = language.fit_letter_model(english.unionByName(greek))
+    assert model.languages == ["el", "en", language.UNKNOWN]
+    assert model.evidence(["η γάτα τρέχει στον κήπο"]).argmax() == 0
+
+
 def test_scores_tell_held_out_target_texts_apart(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(f"{'g' if i % 4 else 'b'}{rng.randrange(40)}" for _ in range(50)), i % 4 > 0 and i < 200) for i in range(400)]

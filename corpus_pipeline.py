@@ -41,8 +41,9 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Token pieces with their ids and their places in sequences of 2048 tokens."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
+                          with_ids=True)
 
 
 STAGES = [

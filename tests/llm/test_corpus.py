@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import corpus_pipeline
 from pyspark.sql import functions as F
 
 from searchlens.llm import (exact_dedup, fingerprints, language, lm_scoring, mixing, ngram_join, packing, pii,
@@ -173,6 +174,11 @@ def test_packed_pieces_give_back_the_tokens(docs, rows):
     assert ids == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t, *_ in rows}
 
 
+def test_the_pipeline_returns_token_ids(spark, docs):
+    packed = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    assert packed and all(len(r.ids) == 4 * r.length for r in packed)
+
+
 def test_word_by_word_ids_equal_the_tokenizers():
     mine = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     for text in ("ÀÉ straße ªb İx Σας Ÿ. a., .", "don't can't. \x1c a\x85b d\xa0f", "<|endoftext|> x", "µm é é 12."):

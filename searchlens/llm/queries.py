@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.llm import exact_dedup, language, lm_scoring, mixing, ngram_join, packing, pii, sharding
+from searchlens.llm import exact_dedup, language, lm_scoring, mixing, nearest, ngram_join, packing, pii, sharding
 from searchlens.llm.bloom import mark_listed
 from searchlens.llm.common import DOCUMENTS, PAGES, materialize, read_input, whole_text
 
 LABELS = "doc_id bigint, quality int, toxic int"
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.spans_text(strict), 256).alias("base_sha256"),
                         pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all others."""
+    return nearest.nearest_neighbours(read_input(spark, data_dir, "embeddings", EMBEDDINGS), F.col("vec_id") % 50 == 0)

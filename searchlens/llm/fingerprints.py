@@ -27,8 +27,9 @@ NO_TERMS = "-"
 
 
 def terms(text: Column) -> Column:
-    """Distinct lower-case words of letters and digits."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != ""))
+    """Hashes of the distinct lower-case words of letters and digits."""
+    words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.array_distinct(F.array_remove(F.transform(words, lambda t: F.xxhash64(t)), F.xxhash64(F.lit(""))))
 
 
 def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
@@ -38,17 +39,46 @@ def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MA
     document) / ``min_share`` terms, however many documents there are.
     """
     total = docs.select(F.xxhash64(whole_text())).distinct().count()
-    held = drop_duplicates(docs.select("doc_id", "text")).select(F.explode(terms(whole_text())).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
+    held = drop_duplicates(docs.select("doc_id", "text")).select(F.explode(terms(whole_text())).alias("term")).groupBy("term").count()
     least = max(2.0, min_share * total)
     return held.filter((F.col("count") >= least) & (F.col("count") <= max(least, max_share * total))).select("term")
 
 
-def _subset_hash(held: Column, number: int) -> Column:
-    """Hash of the sorted terms in one subset; NO_TERMS where there are none."""
-    rate = RATES[number % len(RATES)]
-    inside = F.filter(held, lambda t: F.pmod(F.xxhash64(t, F.lit(number)), F.lit(rate)) == 0)
-    return (F.when(F.size(inside) > 0, F.substring(F.lpad(F.hex(F.xxhash64(inside)), 16, "0"), 1, 12))
-            .otherwise(NO_TERMS))
+def _bucket(term: Column, rate: int, draw: int) -> Column:
+    return F.pmod(F.xxhash64(term, F.lit(rate), F.lit(draw)), F.lit(rate))
+
+
+def _dealt_to(rate: int, draw: int, bucket: int):
+    return lambda term: _bucket(term, rate, draw) == bucket
+
+
+def _dealt_up_to(rate: int, draw: int, last: int):
+    return lambda term: _bucket(term, rate, draw) <= last
+
+
+def _subsets(count: int) -> list[tuple[int, int, int]]:
+    """(rate, draw, bucket) of every subset. One draw deals the lexicon into as
+    many buckets as its rate says; each of them can serve as a subset."""
+    places = [(RATES[i % len(RATES)], i // len(RATES)) for i in range(count)]
+    return [(rate, n // rate, n % rate) for rate, n in places]
+
+
+def _subset_hashes(lists: DataFrame, name: str, subsets: int) -> DataFrame:
+    """``lists`` with the sorted terms in column ``name`` replaced by their
+    hash in every subset, that of an empty list where a subset holds none of them."""
+    chosen = _subsets(subsets)
+    last = {(rate, draw): bucket for rate, draw, bucket in chosen}
+    # Few terms are in any thin subset, so those are picked once for all of a draw.
+    drawn = {key: f"_drawn_{key[0]}_{key[1]}" for key in last}
+    picked = [(F.filter(name, _dealt_up_to(*key, last[key])) if last[key] + 1 < key[0] else F.col(name)).alias(c)
+              for key, c in drawn.items()]
+    hashes = [F.xxhash64(F.filter(drawn[rate, draw], _dealt_to(rate, draw, bucket))) for rate, draw, bucket in chosen]
+    others = [c for c in lists.columns if c != name]
+    return lists.select(*others, *picked).select(*others, F.array(*hashes).alias(name))
+
+
+def _short_hex(value: Column) -> Column:
+    return F.substring(F.lpad(F.hex(value), 16, "0"), 1, 12)
 
 
 def _marker(which: int):
@@ -58,7 +88,7 @@ def _marker(which: int):
 def _own_hash(text: str, held: str) -> Column:
     """Hash of all terms of a text, or of the text if it has none; null if it is empty."""
     own = F.when(F.size(held) > 0, F.xxhash64(F.sort_array(held))).when(whole_text(text) != "", F.xxhash64(text))
-    return F.substring(F.lpad(F.hex(own), 16, "0"), 1, 12)
+    return _short_hex(own)
 
 
 def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words: DataFrame,
@@ -74,23 +104,25 @@ def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words:
     # A term every row has keeps rows without lexicon terms.
     common = F.array(F.struct(F.lit(-1).alias("which"), F.lit(0).cast("bigint").alias("term")))
     lists, own = [f"_terms{i}" for i in range(len(texts))], [f"_own{i}" for i in range(len(texts))]
-    read = rows.select(*keys, *texts.values(), *[F.transform(terms(whole_text(c)), lambda t: F.xxhash64(t)).alias(n)
-                                                 for n, c in zip(lists, texts.values())])
+    read = rows.select(*keys, *texts.values(), *[terms(whole_text(c)).alias(n) for n, c in zip(lists, texts.values())])
     marked = [F.transform(n, _marker(i)) for i, n in enumerate(lists)]
-    held = (read.select(*keys, *[_own_hash(c, n).alias(o) for c, n, o in zip(texts.values(), lists, own)],
-                        F.explode(F.concat(common, *marked)).alias("t")).select(*keys, *own, "t.which", "t.term"))
+    # The texts' own hashes come before the explode, or they would be taken again for every term.
+    own_hashes = [_own_hash(c, n).alias(o) for c, n, o in zip(texts.values(), lists, own)]
+    held = (read.select(*keys, *own_hashes, F.concat(common, *marked).alias("all"))
+            .select(*keys, *own, F.explode("all").alias("t")).select(*keys, *own, "t.which", "t.term"))
     known = words.select("term").unionByName(rows.sparkSession.range(1).select(F.col("id").alias("term"))).distinct()
     # Within a lexicon of bounded size, 32 bits tell terms apart well enough, at half the shuffle.
     held = held.join(F.broadcast(known), "term").withColumn("term", F.hash("term"))
     lists = held.groupBy(*keys, *own).agg(*[
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("which") == i, F.col("term"))))).alias(name)
         for i, name in enumerate(texts)])
-    hashed = lists.select(*keys, *own, *[F.concat_ws(" ", *[_subset_hash(F.col(name), i) for i in range(subsets)]).alias(name)
-                                         for name in texts])
-    blank = " ".join([NO_TERMS] * subsets)
-    return hashed.select(*keys, *[
-        F.when((F.col(name) == blank) & F.col(o).isNotNull(), F.concat_ws(" ", *[F.col(o)] * subsets))
-        .otherwise(F.col(name)).alias(name) for name, o in zip(texts, own)])
+    for name in texts:
+        lists = _subset_hashes(lists, name, subsets)
+    empty = F.xxhash64(F.array().cast("array<int>"))
+    return lists.select(*keys, *[
+        F.when(F.forall(name, lambda h: h == empty) & F.col(o).isNotNull(), F.array_join(F.array_repeat(o, subsets), " "))
+        .otherwise(F.array_join(F.transform(name, lambda h: F.when(h == empty, NO_TERMS).otherwise(_short_hex(h))), " "))
+        .alias(name) for name, o in zip(texts, own)])
 
 
 def likeness(a: Column, b: Column) -> Column:

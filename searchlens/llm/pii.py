@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from searchlens.llm.common import materialize, ship_package, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Possessive quantifiers and fixed starts keep the patterns linear on runs of any length.
+LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-ADDRESS_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
 
 # Looser candidates, looked for only outside the strict matches.
 LOOSE = {
-    "email": re.compile(r"\b[\w.+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.I | re.A),
+    "email": re.compile(r"(?<![\w.+-])[.+-]*+([\w][\w.+-]*+) ?(?:\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.I | re.A),
     "card": re.compile(r"(?<![0-9.])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9.])"),
     "phone": re.compile(r"(?<![0-9.+-])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])"),
@@ -59,23 +60,30 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if c.isdigit())
 
 
+def _is_address(text: str) -> bool:
+    """Whether all parts between the dots are at most 255."""
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in text.split(".")))
+
+
 def _strict_emails(text: str):
-    """Matches of EMAIL, looked for only in runs of its characters that hold an @."""
-    done = 0
-    while (at := text.find("@", done)) >= 0:
+    """Leftmost non-overlapping e-mail addresses, looked for around each @."""
+    done, at = 0, text.find("@")
+    while at >= 0:
         start = at
-        while start > done and ADDRESS_RUN.match(text[start - 1]):
+        while start > done and text[start - 1] in LOCAL_PART:
             start -= 1
-        end = ADDRESS_RUN.match(text, at).end()
-        yield from (m.span() for m in EMAIL.finditer(text, start, end))
-        done = end
+        domain = DOMAIN.match(text, at + 1) if start < at else None
+        done = domain.end() if domain else at + 1
+        if domain:
+            yield start, done
+        at = text.find("@", done)
 
 
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the strict patterns, leftmost and non-overlapping
     per kind. A match that fails its test is dropped, not tried again."""
     found = [(0, a, b) for a, b in _strict_emails(text)]
-    found += [(1, *m.span()) for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+    found += [(1, *m.span()) for m in IP.finditer(text) if _is_address(m[0])]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = _digits(m[0])
@@ -90,7 +98,7 @@ def votes(kind: int, text: str, start: int, end: int) -> str:
     """The labelers' votes on a span: 1 for, 0 against, - no opinion."""
     name, span, before = KINDS[kind], text[start:end], text[max(0, start - CONTEXT):start]
     digits = _digits(span)
-    strict = {"email": "@" in span, "ip": all(int(p) <= 255 for p in span.split(".")) if name == "ip" else False,
+    strict = {"email": "@" in span, "ip": name == "ip" and _is_address(span),
               "card": luhn(digits) if digits else False, "phone": span.startswith("+") or "(" in span}[name]
     issuer = {"card": ISSUERS.match(digits) is not None, "phone": len(digits) in (10, 11, 12)}.get(name)
     alone = not (start and text[start - 1].isalnum()) and not text[end:end + 1].isalnum()
@@ -108,14 +116,16 @@ def candidates(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, i
     strict = strict_spans(text)
     seen = [(k, a, b, votes(k, text, a, b)) for k, a, b in strict]
     if any(c.isdigit() for c in text) or "at" in text:
-        taken = sorted((a, b) for _, a, b in strict)
+        taken = bytearray(len(text))
+        for _, a, b in strict:
+            taken[a:b] = b"\1" * (b - a)
         for kind in (2, 1, 3, 0):
             if kind == 0 and "at)" not in text.lower() and "at]" not in text.lower():
                 continue
             for m in LOOSE[KINDS[kind]].finditer(text):
-                a, b = m.span()
-                if all(b <= x or a >= y for x, y in taken):
-                    taken.append((a, b))
+                a, b = m.start(m.re.groups), m.end()  # an address starts at its first letter or digit
+                if taken.find(1, a, b) < 0:
+                    taken[a:b] = b"\1" * (b - a)
                     seen.append((kind, a, b, votes(kind, text, a, b)))
     return strict, seen
 

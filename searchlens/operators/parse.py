@@ -184,7 +184,11 @@ def trace_requests(raw: DataFrame, as_of=DEFAULT_AS_OF, lookback: timedelta = ti
 
 def stable_requests(req: DataFrame, as_of=DEFAULT_AS_OF, delay: timedelta = timedelta(minutes=3)) -> DataFrame:
     """Requests at least ``delay`` old, so that late arrivals are unlikely."""
-    return req.filter(F.col("event_timestamp") <= ntz(to_datetime(as_of) - delay))
+    return req.filter(is_settled(as_of, delay))
+
+
+def is_settled(as_of=DEFAULT_AS_OF, delay: timedelta = timedelta(minutes=3)) -> Column:
+    return F.col("event_timestamp") <= ntz(to_datetime(as_of) - delay)
 
 
 def localize_requests(req: DataFrame, eastern: str = "America/New_York",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.numeric import pct, ratio_round
 from searchlens.functions.patterns import collapse_whitespace, query_fingerprint
 from searchlens.functions.timecols import hour_start, minute_start, seconds_between, ntz, to_datetime
+from searchlens.operators.figures import request_figures, summarize_figures
 from searchlens.operators.parse import DEFAULT_AS_OF, NULL_QUERY, time_window
 from searchlens.operators.stats import error_rate, finish_latency, is_error, latency_aggs
 
@@ -103,11 +104,11 @@ def search_quality(stable: DataFrame) -> DataFrame:
     """Hourly search-quality figures per service from settled requests."""
     p = {"p50_ms": 0.5, "p95_ms": 0.95}
     limit = F.col("result_limit")
-    agg = (stable.groupBy("service_name", hour_start(F.col("event_timestamp")).alias("hour_bucket"))
-                 .agg(F.count(F.lit(1)).alias("request_count"), F.avg(limit).alias("avg_result_limit"),
-                      F.count_if((limit == 0) | limit.isNull()).alias("no_limit_requests"),
-                      *latency_aggs(p), F.count_if(is_error()).alias("error_count"),
-                      F.count_distinct("query_text").alias("unique_queries")))
+    group = {"service_name": F.col("service_name"), "hour_bucket": hour_start(F.col("event_timestamp"))}
+    sums = {"request_count": F.lit(1), "error_count": is_error(), "no_limit_requests": (limit == 0) | limit.isNull(),
+            "_limit_sum": limit, "_limit_n": limit.isNotNull()}
+    agg = summarize_figures(request_figures(stable, group, sums), list(group), list(sums), p)
+    agg = agg.withColumn("avg_result_limit", F.when(F.col("_limit_n") > 0, F.col("_limit_sum") / F.col("_limit_n")))
     agg = finish_latency(agg, p)
     repeated = F.col("request_count") - F.col("unique_queries")
     return (agg.select("service_name", "hour_bucket", "request_count", "avg_result_limit", "no_limit_requests",

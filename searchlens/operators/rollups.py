@@ -1,10 +1,9 @@
 """Rollups: the daily metrics tables, hourly and daily summaries, retention
 and the pricing merge.
 
-All of them are plain grouped aggregates over the request view. The ones
-that are stored keep enough (sums and counts) to be merged with later
-increments where the figure allows it; exact percentiles do not merge and
-are recomputed for the dates touched.
+All of them are plain grouped aggregates over the request view. Those
+that take in arriving requests are kept as counts that add up, from which
+means, exact percentiles and distinct queries follow.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.numeric import round_away
 from searchlens.functions.timecols import (add_months, date_lit, day_start, hour_start, ntz, to_date,
                                            to_datetime, week_start_date)
+from searchlens.operators.figures import request_figures, summarize_figures
 from searchlens.operators.stats import error_rate, finish_latency, is_error, latency_aggs
 
 DEFAULT_DAY = "2025-03-31"
@@ -53,11 +53,10 @@ def daily_user_rollup(req_log: DataFrame, start=DEFAULT_DAY, end=None, ingested_
     """
     p = {"p50_latency_ms": 0.5, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
     rows = _days(req_log, start, end if end is not None else start)
-    agg = (rows.groupBy(F.to_date("event_timestamp").alias("metric_date"), "service_name", "user_name", "role_name")
-               .agg(F.count(F.lit(1)).alias("total_requests"), *latency_aggs(p),
-                    F.max("response_time_ms").cast("double").alias("max_latency_ms"),
-                    F.count_if(logged_error()).alias("error_count"),
-                    F.count_distinct("query_text").alias("unique_queries")))
+    group = {"metric_date": F.to_date("event_timestamp"), **{c: F.col(c) for c in ("service_name", "user_name", "role_name")}}
+    sums = {"total_requests": F.lit(1), "error_count": logged_error()}
+    agg = summarize_figures(request_figures(rows, group, sums), list(group), list(sums), p, count="total_requests")
+    agg = agg.withColumn("max_latency_ms", F.col("max_latency_ms").cast("double"))
     agg = finish_latency(agg, p)
     stamp = ingested_at if ingested_at is not None else F.localtimestamp()
     return (agg.withColumn("error_rate_pct", error_rate("error_count", "total_requests"))
@@ -184,18 +183,57 @@ def daily_user_trends(req_log: DataFrame) -> DataFrame:
 HOURLY_METRICS = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
+HOURLY_GROUP = ["hour_bucket", "service_name", "user_name", "role_name"]
+
+
 def hourly_metrics(stable: DataFrame) -> DataFrame:
     """Per hour, service, user and role from settled requests: count, latency
     mean and percentiles, max, errors, error rate and distinct queries."""
-    agg = (stable.groupBy(hour_start(F.col("event_timestamp")).alias("hour_bucket"), "service_name", "user_name",
-                          "role_name")
-                 .agg(F.count(F.lit(1)).alias("request_count"), *latency_aggs(HOURLY_METRICS),
-                      F.max("response_time_ms").alias("max_latency_ms"), F.count_if(is_error()).alias("error_count"),
-                      F.count_distinct("query_text").alias("unique_queries")))
-    agg = finish_latency(agg, HOURLY_METRICS)
-    return agg.select("hour_bucket", "service_name", "user_name", "role_name", "request_count", "avg_latency_ms",
-                      "p50_ms", "p95_ms", "p99_ms", "max_latency_ms", "error_count",
-                      error_rate().alias("error_rate_pct"), "unique_queries")
+    group = {"hour_bucket": hour_start(F.col("event_timestamp")), **{c: F.col(c) for c in HOURLY_GROUP[1:]}}
+    sums = {"request_count": F.lit(1), "error_count": is_error()}
+    return finish_hourly_metrics(summarize_figures(request_figures(stable, group, sums), HOURLY_GROUP, list(sums),
+                                                   HOURLY_METRICS))
+
+
+def finish_hourly_metrics(summary: DataFrame) -> DataFrame:
+    agg = finish_latency(summary, HOURLY_METRICS)
+    return agg.select(*HOURLY_GROUP, "request_count", "avg_latency_ms", "p50_ms", "p95_ms", "p99_ms", "max_latency_ms",
+                      "error_count", error_rate().alias("error_rate_pct"), "unique_queries")
+
+
+# Stored figures of an hour: errors as logged, and requests without a status, which the request view counts as errors.
+STORED_SUMS = ["request_count", "error_count", "no_status_count"]
+
+
+def stored_figures(req_log: DataFrame, settled: Column) -> DataFrame:
+    """The figures that all streamed rollups are built from, with a flag for
+    requests that are settled. ``req_log`` keeps null latencies and statuses."""
+    group = {"hour_bucket": hour_start(F.col("event_timestamp")), **{c: F.col(c) for c in HOURLY_GROUP[1:]},
+             "settled": settled}
+    return request_figures(req_log, group, {"request_count": F.lit(1), "error_count": logged_error(),
+                                            "no_status_count": F.col("status_code").isNull()})
+
+
+def rollups_from_figures(figures: DataFrame) -> dict[str, DataFrame]:
+    """The streamed rollups from merged figures, by table name; each equals the
+    operator that builds it from requests."""
+    logged = ["request_count", "error_count"]
+    hourly = summarize_figures(figures, ["hour_bucket", "service_name"], logged, {})
+    by_day = figures.withColumn("day_bucket", day_start(F.col("hour_bucket")))
+    daily = summarize_figures(by_day, ["day_bucket", "service_name", "user_name"], logged, {})
+    viewed = figures.filter("settled").withColumn("error_count", F.col("error_count") + F.col("no_status_count"))
+    metrics = finish_hourly_metrics(summarize_figures(viewed, HOURLY_GROUP, logged, HOURLY_METRICS, unknown_latency=-1))
+    mean = F.when(F.col("_lat_n") > 0, F.col("_lat_sum") / F.col("_lat_n"))
+    return {
+        "hourly_service_metrics": hourly.select("hour_bucket", "service_name", "request_count",
+                                                F.col("_lat_sum").alias("latency_sum"),
+                                                F.col("_lat_n").alias("latency_count"), "error_count"),
+        "daily_user_trends": daily.select("day_bucket", "service_name", "user_name", "request_count",
+                                          mean.alias("avg_latency_ms"),
+                                          "max_latency_ms", "error_count"),
+        "hourly_metrics": metrics,
+        "daily_service_summary": daily_service_summary(metrics),
+    }
 
 
 def daily_service_summary(hourly: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ replayed after a failure overwrites its own output instead of adding to it.
 
 * ``stream_request_check``: counts of new requests, slow requests and errors
   since the last consumed offset.
-* ``stream_rollups``: keeps the stored rollups current. Each batch lands its
-  request rows in the request table and recomputes only the dates it
-  touched, so late events are always counted.
+* ``stream_rollups``: keeps the stored rollups current. Each batch adds its
+  own requests as mergeable figures and rebuilds only the dates it touched
+  from them, so late events are always counted.
 * ``stream_alerts``: the latency, slow-count, error-rate, volume and
   user-volume rules as windowed aggregations with a 3-minute lateness
   allowance, each rule's window evaluations appended to its own table, and a
@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from searchlens.functions.numeric import pct
 from searchlens.operators import alert_state as state_ops
-from searchlens.operators import parse, rollups
+from searchlens.operators import figures, parse, rollups
 from searchlens.sinks import tables as sinks
 from searchlens.sources.tables import SCHEMAS, table_path
 
@@ -101,62 +101,48 @@ def stream_request_check(spark: SparkSession, data_dir: str, store: str | None =
 
 # Rollups kept current
 
-REQUEST_TABLE_SCHEMA = ("event_timestamp timestamp_ntz, observed_timestamp timestamp_ntz, service_name string, "
-                        "database_name string, schema_name string, user_name string, role_name string, "
-                        "query_text string, response_time_ms bigint, status_code bigint, result_limit bigint, "
-                        "operation_type string, raw_event string, request_id string, session_id string, "
-                        "event_date date, batch_id bigint")
-
-
-def with_defaults(req_log: DataFrame) -> DataFrame:
-    """The request view's defaults applied to stored rows with NULLs kept."""
-    return (req_log.withColumn("response_time_ms", F.coalesce(F.col("response_time_ms"), F.lit(-1).cast("long")))
-                   .withColumn("status_code", F.coalesce(F.col("status_code"), F.lit(-1).cast("long")))
-                   .withColumn("query_text", F.coalesce(F.col("query_text"), F.lit(parse.NULL_QUERY))))
-
-
-def refresh_rollups(spark: SparkSession, root: str, dates: list, as_of=None) -> None:
-    """Recompute the stored rollups for ``dates`` from the request table.
-
-    With ``as_of``, the hourly metrics and the daily summary hold the requests
-    settled at that time, like the scheduled jobs. A continuous run has no such
-    time: it counts the newest requests at once, and a late one recomputes its
-    day."""
-    if not dates:
-        return
-    requests = sinks.read_stored(spark, os.path.join(root, "requests"), REQUEST_TABLE_SCHEMA)
-    touched = requests.filter(F.col("event_date").isin(dates))
-    hourly = rollups.hourly_service_partials(touched).withColumn("event_date", F.to_date("hour_bucket"))
-    sinks.replace_partitions(hourly, os.path.join(root, "hourly_service_metrics"), "event_date")
-    daily = rollups.daily_user_trends(touched).withColumn("event_date", F.to_date("day_bucket"))
-    sinks.replace_partitions(daily, os.path.join(root, "daily_user_trends"), "event_date")
-    settled = touched if as_of is None else parse.stable_requests(touched, as_of)
-    per_hour = rollups.hourly_metrics(with_defaults(settled))
-    sinks.replace_partitions(per_hour.withColumn("event_date", F.to_date("hour_bucket")),
-                             os.path.join(root, "hourly_metrics"), "event_date")
-    summary = rollups.daily_service_summary(per_hour).withColumn("event_date", F.to_date("day_bucket"))
-    sinks.replace_partitions(summary, os.path.join(root, "daily_service_summary"), "event_date")
+FIGURES_SCHEMA = ("hour_bucket timestamp_ntz, service_name string, user_name string, role_name string, settled boolean, "
+                  "latency_ms bigint, text_hash binary, request_count bigint, error_count bigint, "
+                  "no_status_count bigint, event_date date, batch_id bigint")
+
+
+def refresh_rollups(spark: SparkSession, root: str, dates: list) -> None:
+    """Rebuild the stored rollups of ``dates`` from the figures of all batches."""
+    stored = sinks.read_stored(spark, os.path.join(root, "request_figures"), FIGURES_SCHEMA)
+    touched = stored.filter(F.col("event_date").isin(dates)).drop("batch_id", "event_date")
+    merged = figures.merge_figures(touched, rollups.STORED_SUMS).persist()
+    for name, rows in rollups.rollups_from_figures(merged).items():
+        bucket = rows.columns[0]
+        sinks.replace_partitions(rows.withColumn("event_date", F.to_date(bucket)), os.path.join(root, name), "event_date")
+    merged.unpersist()
 
 
 def consume_rollups(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None,
                     every: str | None = None, as_of=None):
     """Consume the log, keeping the rollups current (up to now, or
     continuously; a ``"5 minutes"`` trigger keeps the hourly tables within
-    their 5-minute and the daily ones within their 30-minute freshness)."""
-    requests_path = os.path.join(root, "requests")
+    their 5-minute and the daily ones within their 30-minute freshness).
+
+    A batch stores its own requests as figures that add up, then rebuilds the
+    rollups of the days it touched from the stored figures; no request is read
+    twice. With ``as_of``, the hourly metrics and the daily summary hold the
+    requests settled at that time, like the scheduled jobs. A continuous run
+    has no such time: it counts the newest requests at once."""
+    path = os.path.join(root, "request_figures")
+    settled = F.lit(True) if as_of is None else parse.is_settled(as_of)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = parse.extract_requests(batch.filter(parse.is_request()), defaults=False, identifiers=True,
-                                      keep=("observed_timestamp",))
-        rows = (rows.withColumn("event_date", F.to_date("event_timestamp"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        # Partitioned by date and batch: a replayed batch replaces only its own rows.
-        (sinks.by_partition(rows, "event_date", raw_rows=True).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("event_date", "batch_id").parquet(requests_path))
-        dates = [r[0] for r in sinks.read_stored(spark, requests_path, REQUEST_TABLE_SCHEMA)
+        rows = parse.extract_requests(batch.filter(parse.is_request()), defaults=False)
+        rows = rows.withColumn("query_text", F.coalesce("query_text", F.lit(parse.NULL_QUERY)))
+        own = (rollups.stored_figures(rows, settled).withColumn("event_date", F.to_date("hour_bucket"))
+                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        # Partitioned by date and batch: a replayed batch replaces only its own figures.
+        (sinks.by_partition(own, "event_date", raw_rows=False).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "batch_id").parquet(path))
+        dates = [r[0] for r in sinks.read_stored(spark, path, FIGURES_SCHEMA)
                  .filter(F.col("batch_id") == batch_id).select("event_date").distinct().collect()]
-        refresh_rollups(spark, root, dates, as_of)
+        if dates:
+            refresh_rollups(spark, root, dates)
 
     builder = event_stream(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
     return _run(builder, os.path.join(root, "_checkpoints", "rollups"), every)

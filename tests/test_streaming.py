@@ -49,7 +49,8 @@ def test_request_check_and_rollups_survive_restart(spark, sf001):
     assert normalize(daily.select(*rollups.daily_user_trends(log).columns).collect()) == normalize(
         rollups.daily_user_trends(log).collect())
     per_hour = spark.read.parquet(os.path.join(store, "hourly_metrics")).drop("event_date")
-    batch = rollups.hourly_metrics(consumers.with_defaults(log))
+    defaults = {"response_time_ms": -1, "status_code": -1, "query_text": parse.NULL_QUERY}
+    batch = rollups.hourly_metrics(log.fillna(defaults))
     assert normalize(per_hour.select(*batch.columns).collect()) == normalize(batch.collect())
 
 

@@ -17,6 +17,7 @@ streaming state.
 
 from __future__ import annotations
 
+import json
 import sys
 from dataclasses import dataclass
 
@@ -33,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FIRE, RESOLVE = "FIRE", "RESOLVE"
 STATE_COLUMNS = ["alert_name", "last_fired", "last_resolved", "current_state", "fire_count"]
+LATENESS = pd.Timedelta(hours=1)  # how late a streamed signal may arrive and still be put in order
+STREAM_STATE = ("last_minute long, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
+                "fire_count long, held string")
 DELIVERY_SCHEMA = "alert_name string, fired_at timestamp_ntz, resolved_at timestamp_ntz"
 
 
@@ -244,25 +248,29 @@ def state_from_deliveries(deliveries: DataFrame) -> DataFrame:
 def fold_firings_state(key, batches, state):
     """Streaming fold of one alert's signals (``applyInPandasWithState``),
     with the same transition as the batch fold. Rows without an ``action``
-    column are firings. All signals of a micro-batch are applied in time order,
-    FIRE before RESOLVE at equal times, however many chunks they arrive in. A
-    signal older than those of an earlier micro-batch is applied when it comes."""
+    column are firings; FIRE comes before RESOLVE at equal times.
+
+    Signals may arrive late. Those within LATENESS of the alert's newest one
+    are held in the state, so that later ones can still be put before them;
+    only older signals are settled for good. The state put out counts both, so
+    it equals the batch fold of all signals that came in time. A signal later
+    than that is applied when it comes."""
     (name,) = key
+    st, signals = AlertState(), set()
     if state.exists:
-        last_minute, last_fired, last_resolved, current, count = state.get
-        st = AlertState(last_minute, last_fired, last_resolved, current, count)
-    else:
-        st = AlertState()
-    signals = []
+        *values, held = state.get
+        st, signals = AlertState(*values), {(pd.Timestamp(t), action) for t, action in json.loads(held)}
     for pdf in batches:
-        actions = pdf["action"] if "action" in pdf.columns else pd.Series([FIRE] * len(pdf), index=pdf.index)
-        signals.append(pd.DataFrame({"t": pd.to_datetime(pdf["evaluated_at"]), "a": actions,
-                                     "o": (actions != FIRE).astype(int)}))
-    if signals:
-        ordered = pd.concat(signals).sort_values(["t", "o"], kind="stable")
-        for ts, action in zip(ordered["t"], ordered["a"]):
-            step(st, pd.Timestamp(ts), action)
-    state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count))
+        actions = pdf["action"] if "action" in pdf.columns else [FIRE] * len(pdf)
+        signals.update(zip(pd.to_datetime(pdf["evaluated_at"]), actions))  # a repeated signal changes nothing
+    ordered = sorted(signals, key=lambda s: (s[0], s[1] != FIRE))
+    settled = sum(t < ordered[-1][0] - LATENESS for t, _ in ordered)
+    for ts, action in ordered[:settled]:
+        step(st, ts, action)
+    state.update((st.last_minute, st.last_fired, st.last_resolved, st.current_state, st.fire_count,
+                  json.dumps([(t.value, action) for t, action in ordered[settled:]])))
+    for ts, action in ordered[settled:]:
+        step(st, ts, action)
     if st.fire_count:
         yield pd.DataFrame({"alert_name": [name], "last_fired": [st.last_fired],
                             "last_resolved": [st.last_resolved], "current_state": [st.current_state],

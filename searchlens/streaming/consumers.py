@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -174,31 +174,40 @@ def _evaluations(rows: DataFrame, name: str, fires, key, observed, threshold: fl
     action = F.when(fires, F.lit("FIRE")).otherwise(F.lit("RESOLVE"))
     out = rows.select(F.lit(name).alias("alert_name"), F.col("window.end").alias("t"),
                       key.cast("string").alias("alert_key"), observed.cast("double").alias("observed"),
-                      F.lit(threshold).alias("threshold"), action.alias("action"))
+                      F.lit(float(threshold)).alias("threshold"), action.alias("action"))
     return out if resolves else out.filter(F.col("action") == "FIRE")
 
 
-def _windowed_rules(req: DataFrame) -> dict[str, DataFrame]:
+def _windowed_rules(req: DataFrame, volume_limit: int, user_limit: int) -> dict[str, DataFrame]:
     """The continuous rules over a watermarked request stream; each emits a
-    window's evaluation once the watermark passes the window's end."""
+    window's evaluation once the watermark passes the window's end.
+
+    Overlapping windows are chained: requests are counted in windows as long as
+    the step between them, and only these counts enter the overlapping ones."""
+    def overlapping(steps: DataFrame, length: str, step: str) -> Column:
+        return F.window(F.window_time(steps["window"]), length, step).alias("window")
+
     w5 = F.window("event_time", "5 minutes")
     slow = req.groupBy(w5).agg(F.count_if(F.col("response_time_ms") > 3000).alias("n"))
     errors = (req.groupBy(w5).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status_code") != 200).alias("e"))
                  .withColumn("rate", F.col("e") * 100.0 / F.col("n")))
-    latency = (req.filter(F.col("response_time_ms") >= 0)
-                  .groupBy(F.window("event_time", "15 minutes", "5 minutes"), "service_name")
-                  .agg(F.percentile("response_time_ms", 0.95).alias("p")))
-    volume = req.groupBy(F.window("event_time", "1 hour", "30 minutes")).agg(F.count(F.lit(1)).alias("n"))
-    users = req.groupBy(F.window("event_time", "1 hour", "2 minutes"), "user_name").agg(F.count(F.lit(1)).alias("n"))
+    latencies = req.filter(F.col("response_time_ms") >= 0).groupBy(w5, "service_name", "response_time_ms").agg(
+        F.count(F.lit(1)).alias("n"))
+    latency = latencies.groupBy(overlapping(latencies, "15 minutes", "5 minutes"), "service_name").agg(
+        F.percentile("response_time_ms", 0.95, F.col("n")).alias("p"))
+    halves = req.groupBy(F.window("event_time", "30 minutes")).agg(F.count(F.lit(1)).alias("n"))
+    volume = halves.groupBy(overlapping(halves, "1 hour", "30 minutes")).agg(F.sum("n").alias("n"))
+    minutes = req.groupBy(F.window("event_time", "2 minutes"), "user_name").agg(F.count(F.lit(1)).alias("n"))
+    users = minutes.groupBy(overlapping(minutes, "1 hour", "2 minutes"), "user_name").agg(F.sum("n").alias("n"))
     none = F.lit(None)
     return {
         "slow_count": _evaluations(slow, "slow_count", F.col("n") > 5, none, F.col("n"), 5.0, True),
         "error_rate": _evaluations(errors, "error_rate", F.col("rate") > 5, none, F.col("rate"), 5.0, True),
         "latency_p95": _evaluations(latency, "latency_p95", F.col("p") > 3000, F.col("service_name"), F.col("p"),
                                     3000.0, False),
-        "volume_cap": _evaluations(volume, "volume_cap", F.col("n") > 10000, none, F.col("n"), 10000.0, True),
-        "user_volume": _evaluations(users, "user_volume", F.col("n") > 10000, F.col("user_name"), F.col("n"),
-                                    10000.0, False),
+        "volume_cap": _evaluations(volume, "volume_cap", F.col("n") > volume_limit, none, F.col("n"), volume_limit, True),
+        "user_volume": _evaluations(users, "user_volume", F.col("n") > user_limit, F.col("user_name"), F.col("n"),
+                                    user_limit, False),
     }
 
 
@@ -213,12 +222,14 @@ def request_stream(spark: SparkSession, data_dir: str, lateness: str = "3 minute
 RULES = ("slow_count", "error_rate", "latency_p95", "volume_cap", "user_volume")
 
 
-def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str = "3 minutes") -> None:
+def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str = "3 minutes",
+                   volume_limit: int = 10_000, user_limit: int = 10_000) -> None:
     """Run the continuous rules up to now, then fold their firings into state.
+    The limits are requests an hour, of all users and of one.
 
     Each rule has its own file sink (a sink's commit log owns its folder)."""
     req = request_stream(spark, data_dir, lateness)
-    for name, rule in _windowed_rules(req).items():
+    for name, rule in _windowed_rules(req, volume_limit, user_limit).items():
         out = rule.select("alert_name", F.col("t").cast("timestamp_ntz").alias("evaluated_at"), "alert_key",
                           "observed", "threshold", "action")
         builder = out.writeStream.outputMode("append").format("parquet").option(
@@ -229,12 +240,8 @@ def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str
     firings = streams[0]
     for other in streams[1:]:
         firings = firings.unionByName(other)
-    state_schema = ("last_minute long, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
-                    "fire_count long")
-    states = (firings.groupBy("alert_name")
-                     .applyInPandasWithState(state_ops.fold_firings_state, "alert_name string, last_fired timestamp_ntz, "
-                                             "last_resolved timestamp_ntz, current_state string, fire_count long",
-                                             state_schema, "update", GroupStateTimeout.NoTimeout))
+    states = firings.groupBy("alert_name").applyInPandasWithState(
+        state_ops.fold_firings_state, STATE_OUTPUT, state_ops.STREAM_STATE, "update", GroupStateTimeout.NoTimeout)
     state_path = os.path.join(root, "alert_state_updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -246,8 +253,6 @@ def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str
 
 STATE_OUTPUT = ("alert_name string, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
                 "fire_count long")
-STATE_SCHEMA = ("last_minute long, last_fired timestamp_ntz, last_resolved timestamp_ntz, current_state string, "
-                "fire_count long")
 
 
 def consume_alert_signals(spark: SparkSession, signals_path: str, root: str,
@@ -262,7 +267,7 @@ def consume_alert_signals(spark: SparkSession, signals_path: str, root: str,
     else:
         signals = reader.option("pathGlobFilter", os.path.basename(signals_path)).parquet(os.path.dirname(signals_path))
     states = signals.groupBy("alert_name").applyInPandasWithState(
-        state_ops.fold_firings_state, STATE_OUTPUT, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        state_ops.fold_firings_state, STATE_OUTPUT, state_ops.STREAM_STATE, "update", GroupStateTimeout.NoTimeout)
     state_path = os.path.join(root, "alert_state_updates")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from searchlens.operators import alert_state, traffic
@@ -44,10 +46,11 @@ def test_latency_matrix_can_be_written_and_holds_whole_hours(spark, sf001, tmp_p
 
 
 class _State:
+    """Stands in for the state Spark keeps between micro-batches."""
     exists = False
 
     def update(self, values):
-        self.values = values
+        self.exists, self.get = True, values
 
 
 def test_streamed_signals_in_small_shuffled_chunks_fold_like_one_batch(spark, sf001):
@@ -58,3 +61,21 @@ def test_streamed_signals_in_small_shuffled_chunks_fold_like_one_batch(spark, sf
         chunks = iter([rows.iloc[i:i + 20] for i in range(0, len(rows), 20)])
         found = list(alert_state.fold_firings_state((name,), chunks, _State()))
         assert (found[0]["fire_count"].iloc[0] if found else None) == expected.get(name)
+
+
+def test_late_signals_give_the_batch_result(spark, sf001):
+    signals = spark.read.parquet(f"{sf001}/alert_signals.parquet")
+    expected = {r["alert_name"]: r.asDict() for r in alert_state.alert_state(signals).collect()}
+    compared = 0
+    for name, rows in signals.toPandas().groupby("alert_name"):
+        # Made-up arrival: every signal is delayed by up to 59 minutes.
+        delay = np.random.default_rng(3).integers(0, 59, len(rows)) * np.timedelta64(1, "m")
+        rows = rows.assign(arrival=rows["evaluated_at"] + delay).sort_values("arrival")
+        state = _State()
+        for _, batch in rows.groupby(rows["arrival"].dt.floor("20min")):
+            found = list(alert_state.fold_firings_state((name,), iter([batch]), state))
+        last = found[0].iloc[0].to_dict() if found else None
+        if name in expected:
+            compared += 1
+            assert {k: None if v is None or v is pd.NaT else v for k, v in last.items()} == expected[name]
+    assert compared

@@ -3,8 +3,10 @@ file. The arrival split of the log below is made up for the test."""
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -13,6 +15,7 @@ from searchlens.operators import parse, rollups
 from searchlens.plans import jobs
 from searchlens.sources.tables import read_table
 from searchlens.streaming import consumers
+import events
 from compare import normalize
 
 
@@ -101,3 +104,25 @@ def test_streamed_rule_state_equals_batch_fold_of_its_evaluations(spark, sf001):
     assert evaluations.filter(F.col("action") == "RESOLVE").count() > 0
     streamed = consumers.current_alert_state(spark, store).collect()
     assert normalize(streamed) == normalize(alert_state.alert_state(evaluations).collect())
+
+
+def test_volume_rules_fire_in_every_hour_above_their_limit(spark):
+    # Made-up requests: one busy user for 50 minutes, others now and then, and a late end that closes all windows.
+    start = datetime(2025, 3, 31, 10, 7)
+    rows = [events.request(start + timedelta(minutes=i), user="busy") for i in range(50)]
+    rows += [events.request(start + timedelta(minutes=7 * i), user=f"user_{i}") for i in range(20)]
+    times = [(r[0], json.loads(r[3])["obs.user.name"]) for r in rows]
+    root, store = tempfile.mkdtemp(prefix="volume-src-"), tempfile.mkdtemp(prefix="volume-store-")
+    end = [events.request("2025-04-01 00:00:00", user="end")]
+    events.raw_log(spark, rows + end).coalesce(1).write.parquet(os.path.join(root, "obs_events.parquet"))
+    consumers.consume_alerts(spark, root, store, volume_limit=30, user_limit=25)
+
+    def above(limit, step, user=None):
+        """Ends of the hours, ``step`` minutes apart, with more requests than the limit."""
+        ends = [datetime(2025, 3, 31, 9) + timedelta(minutes=step * i) for i in range(600 // step)]
+        return [e for e in ends if sum(e - timedelta(hours=1) <= t < e and user in (None, u) for t, u in times) > limit]
+
+    fired = consumers.stored_firings(spark, store).filter("action = 'FIRE'").collect()
+    assert sorted(r.evaluated_at for r in fired if r.alert_name == "volume_cap") == above(30, 30) != []
+    busy = sorted((r.evaluated_at, r.alert_key) for r in fired if r.alert_name == "user_volume")
+    assert busy == [(e, "busy") for e in above(25, 2, "busy")] != []

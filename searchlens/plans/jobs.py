@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.timecols import add_months, add_years, date_lit, ntz, to_date, to_datetime
 from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, deliveries, demand, health, parse,
                                   privacy, quality, reports, rollups, sla, traffic)
+from searchlens.sinks import days as stored_days
 from searchlens.sinks import tables as sinks
 from searchlens.sources.tables import read_table
 
@@ -50,9 +51,10 @@ def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = N
     """Load the event log into the typed request table (partitioned by event
     date) and a quarantine of request rows with an unreadable payload.
 
-    Without ``start``/``end`` the whole log is loaded and both tables are
-    overwritten; with them the days that [start, end) touches are reloaded
-    whole and replaced. Either way a rerun gives the same table.
+    Without ``start``/``end`` the whole log is loaded; with them the days that
+    [start, end) touches are reloaded whole. The days loaded are replaced in
+    both tables, so a payload corrected since leaves the quarantine, and a
+    rerun gives the same tables.
     """
     if start is not None:
         start = to_datetime(start).replace(hour=0, minute=0, second=0, microsecond=0)
@@ -64,14 +66,9 @@ def ingest_request_log(spark: SparkSession, data_dir: str, store: str | None = N
     raw = _raw(spark, data_dir)
     typed, quarantine = parse.ingest_requests(parse.time_window(raw, "timestamp", start, end))
     quarantine = quarantine.withColumn("event_date", F.to_date("event_timestamp"))
-    if start is None and end is None:
-        sinks.overwrite_table(sinks.by_partition(typed, "event_date", raw_rows=True),
-                              os.path.join(root, "request_log"), "event_date")
-        sinks.overwrite_table(sinks.by_partition(quarantine, "event_date", raw_rows=True),
-                              os.path.join(root, "request_quarantine"), "event_date")
-    else:
-        sinks.replace_partitions(typed, os.path.join(root, "request_log"), "event_date", raw_rows=True)
-        sinks.replace_partitions(quarantine, os.path.join(root, "request_quarantine"), "event_date", raw_rows=True)
+    loaded = (start and to_date(start), end and to_date(end) - timedelta(days=1))
+    stored_days.replace_days(typed, os.path.join(root, "request_log"), "event_date", *loaded, raw_rows=True)
+    stored_days.replace_days(quarantine, os.path.join(root, "request_quarantine"), "event_date", *loaded, raw_rows=True)
     return read_request_log(spark, os.path.join(root, "request_log"))
 
 
@@ -82,7 +79,7 @@ INGEST_SCHEMA = ("event_timestamp timestamp_ntz, observed_timestamp timestamp_nt
 
 
 def read_request_log(spark: SparkSession, path: str) -> DataFrame:
-    return sinks.read_stored(spark, path, INGEST_SCHEMA).select(*parse.INGEST_COLUMNS)
+    return stored_days.read_days(spark, path, INGEST_SCHEMA, "event_date").select(*parse.INGEST_COLUMNS)
 
 
 def parse_requests(spark, data_dir):
@@ -431,22 +428,28 @@ DAILY_SERVICE_SCHEMA = ("service_name string, total_requests bigint, unique_user
 def write_daily_user_rollup(spark, data_dir, path: str, day=YESTERDAY) -> None:
     """The scheduled daily job: replace one day of the daily metrics table."""
     rows = rollups.daily_user_rollup(_log(spark, data_dir), day)
-    sinks.replace_days(rows, path, DAILY_USER_SCHEMA, "metric_date", date_lit(day), date_lit(day))
+    stored_days.replace_days(rows, path, "metric_date", to_date(day), to_date(day))
+
+
+def read_daily_users(spark, path: str) -> DataFrame:
+    return stored_days.read_days(spark, path, DAILY_USER_SCHEMA, "metric_date").select(*rollups.DAILY_USER_COLUMNS)
+
+
+def read_daily_services(spark, path: str) -> DataFrame:
+    return stored_days.read_days(spark, path, DAILY_SERVICE_SCHEMA, "metric_date").select(*rollups.DAILY_SERVICE_COLUMNS)
 
 
 def daily_user_rollup(spark, data_dir, store: str | None = None, day=YESTERDAY):
     path = os.path.join(_store(spark, store, "daily-user"), "daily_search_metrics")
     write_daily_user_rollup(spark, data_dir, path, day)
-    stored = sinks.read_stored(spark, path, DAILY_USER_SCHEMA).select(*rollups.DAILY_USER_COLUMNS)
-    return stored.filter(F.col("metric_date") == date_lit(day))
+    return read_daily_users(spark, path).filter(F.col("metric_date") == date_lit(day))
 
 
 def daily_service_rollup(spark, data_dir, store: str | None = None, day=YESTERDAY):
     path = os.path.join(_store(spark, store, "daily-service"), "daily_service_metrics")
     rows = rollups.daily_service_rollup(_log(spark, data_dir), read_table(spark, data_dir, "pricing_config"), day)
-    sinks.replace_days(rows, path, DAILY_SERVICE_SCHEMA, "metric_date", date_lit(day), date_lit(day))
-    stored = sinks.read_stored(spark, path, DAILY_SERVICE_SCHEMA).select(*rollups.DAILY_SERVICE_COLUMNS)
-    return stored.filter(F.col("metric_date") == date_lit(day))
+    stored_days.replace_days(rows, path, "metric_date", to_date(day), to_date(day))
+    return read_daily_services(spark, path).filter(F.col("metric_date") == date_lit(day))
 
 
 def write_backfill(spark, data_dir, path: str, start="2025-01-01", end="2025-03-31") -> None:
@@ -454,26 +457,23 @@ def write_backfill(spark, data_dir, path: str, start="2025-01-01", end="2025-03-
     range days that no longer have events."""
     rows = rollups.backfill_service_rollup(_log(spark, data_dir), read_table(spark, data_dir, "pricing_config"),
                                            start, end)
-    sinks.replace_days(rows, path, DAILY_SERVICE_SCHEMA, "metric_date", date_lit(start), date_lit(end))
+    stored_days.replace_days(rows, path, "metric_date", to_date(start), to_date(end))
 
 
 def backfill_service_rollup(spark, data_dir, store: str | None = None, start="2025-01-01", end="2025-03-31"):
     path = os.path.join(_store(spark, store, "backfill"), "daily_service_metrics")
     write_backfill(spark, data_dir, path, start, end)
-    stored = sinks.read_stored(spark, path, DAILY_SERVICE_SCHEMA).select(*rollups.DAILY_SERVICE_COLUMNS)
-    return stored.filter(F.col("metric_date").between(date_lit(start), date_lit(end)))
+    return read_daily_services(spark, path).filter(F.col("metric_date").between(date_lit(start), date_lit(end)))
 
 
 def rollup_retention(spark, data_dir, store: str | None = None, months: int = 24):
     """Fill the daily metrics table for every day before AS_OF in one job,
-    then remove the rows older than the retention period, if there are any."""
+    then empty the days older than the retention period."""
     path = os.path.join(_store(spark, store, "retention"), "daily_search_metrics")
     last = to_date(to_datetime(AS_OF)) - timedelta(days=1)
-    sinks.replace_partitions(rollups.daily_user_rollup(_log(spark, data_dir), None, last), path, "metric_date")
-    keep = F.col("metric_date") >= date_lit(rollups.retention_cutoff(AS_OF, months))
-    if not sinks.read_stored(spark, path, DAILY_USER_SCHEMA).filter(~keep).isEmpty():
-        sinks.rewrite_table(spark, path, DAILY_USER_SCHEMA, "metric_date", keep=keep)
-    return sinks.read_stored(spark, path, DAILY_USER_SCHEMA).select(*rollups.DAILY_USER_COLUMNS)
+    stored_days.replace_days(rollups.daily_user_rollup(_log(spark, data_dir), None, last), path, "metric_date", last=last)
+    stored_days.expire_days(spark, path, rollups.retention_cutoff(AS_OF, months))
+    return read_daily_users(spark, path)
 
 
 HOURLY_PARTIALS_SCHEMA = ("hour_bucket timestamp_ntz, service_name string, request_count bigint, latency_sum bigint, "
@@ -483,8 +483,8 @@ HOURLY_PARTIALS_SCHEMA = ("hour_bucket timestamp_ntz, service_name string, reque
 def hourly_service_rollup(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "hourly"), "hourly_service_metrics")
     parts = rollups.hourly_service_partials(_log(spark, data_dir)).withColumn("event_date", F.to_date("hour_bucket"))
-    sinks.replace_partitions(parts, path, "event_date")
-    return rollups.finish_hourly(sinks.read_stored(spark, path, HOURLY_PARTIALS_SCHEMA))
+    stored_days.replace_days(parts, path, "event_date")
+    return rollups.finish_hourly(stored_days.read_days(spark, path, HOURLY_PARTIALS_SCHEMA, "event_date"))
 
 
 ARRIVALS_SCHEMA = HOURLY_PARTIALS_SCHEMA + ", merged_to timestamp_ntz"
@@ -546,13 +546,13 @@ def refresh_stored_tables(spark, data_dir, store: str | None = None):
     counts = raw.filter(parse.is_request()).groupBy(F.to_date("timestamp").alias("event_date")).agg(
         F.count(F.lit(1)).alias("raw_requests"))
     for column, name in [("typed_requests", "request_log"), ("quarantined_requests", "request_quarantine")]:
-        stored = sinks.read_stored(spark, os.path.join(root, name), "event_date date")
+        stored = stored_days.read_days(spark, os.path.join(root, name), "event_date date", "event_date")
         counts = counts.unionByName(stored.groupBy("event_date").agg(F.count(F.lit(1)).alias(column)),
                                     allowMissingColumns=True)
     for column, name, rows, day, requests in tables:
         path = os.path.join(root, name)
-        sinks.overwrite_table(sinks.by_partition(rows, day, raw_rows=False), path, day)
-        stored = spark.read.schema(rows.schema).parquet(path)
+        stored_days.replace_days(rows, path, day)
+        stored = stored_days.read_days(spark, path, sinks.schema_text(rows), day)
         counts = counts.unionByName(stored.groupBy(F.col(day).alias("event_date")).agg(F.sum(requests).alias(column)),
                                     allowMissingColumns=True)
     names = counts.columns[1:]
@@ -566,8 +566,8 @@ def refresh_stored_tables(spark, data_dir, store: str | None = None):
 def daily_user_trends(spark, data_dir, store: str | None = None):
     path = os.path.join(_store(spark, store, "daily-trends"), "daily_user_trends")
     rows = rollups.daily_user_trends(_log(spark, data_dir)).withColumn("event_date", F.to_date("day_bucket"))
-    sinks.replace_partitions(rows, path, "event_date")
-    return spark.read.schema(rows.schema).parquet(path).drop("event_date")
+    stored_days.replace_days(rows, path, "event_date")
+    return stored_days.read_days(spark, path, sinks.schema_text(rows), "event_date").drop("event_date")
 
 
 def _hourly(spark, data_dir):

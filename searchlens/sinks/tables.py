@@ -5,10 +5,7 @@ own overwrite semantics do the replacing:
 
 * ``replace_partitions``: dynamic partition overwrite, so a rerun replaces
   the days it produces and leaves every other day alone;
-* ``rewrite_table``: only where stored days must end up empty (expired days,
-  days that lost their events), the kept rows are
-  checkpointed to the shared checkpoint folder, which cuts the lineage to the
-  old files, and the table is then overwritten as a whole.
+* ``sinks.days`` keeps tables whose days may also become empty.
 """
 
 from __future__ import annotations
@@ -64,6 +61,10 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def schema_text(df: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in df.dtypes)
+
+
 def by_partition(df: DataFrame, partition_col: str, raw_rows: bool) -> DataFrame:
     """Arrange rows for a partitioned write.
 
@@ -83,23 +84,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, raw_rows: b
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
-def replace_days(rows: DataFrame, path: str, schema: str, partition_col: str, first, last) -> None:
-    """Make ``rows`` the whole content of the days ``first`` to ``last``
-    (date columns), whatever was stored there; other days stay as they are.
-
-    Days with rows are overwritten. Only when a stored day of the range has
-    none left is the table rewritten without it."""
-    spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    fresh = rows.checkpoint(eager=True)
-    replace_partitions(fresh, path, partition_col)
-    stored = read_stored(spark, path, schema).filter(F.col(partition_col).between(first, last))
-    emptied = stored.select(partition_col).distinct().join(fresh.select(partition_col).distinct(), partition_col, "left_anti")
-    days = [r[0] for r in emptied.collect()]  # days of one run
-    if days:
-        rewrite_table(spark, path, schema, partition_col, keep=~F.col(partition_col).isin(days))
-
-
 def append_rows(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     writer = df.write.mode("append")
     if partition_col:
@@ -114,21 +98,6 @@ def overwrite_table(df: DataFrame, path: str, partition_col: str | None = None)
     writer.parquet(path)
 
 
-def rewrite_table(spark: SparkSession, path: str, schema: str, partition_col: str, keep=None,
-                  extra: DataFrame | None = None) -> None:
-    """Rewrite the stored table as its rows satisfying ``keep`` plus
-    ``extra``. The new content is checkpointed first, so the overwrite never
-    reads the files it replaces."""
-    ensure_checkpoint_dir(spark)
-    current = read_stored(spark, path, schema)
-    if keep is not None:
-        current = current.filter(keep)
-    if extra is not None:
-        current = current.unionByName(extra.select(*current.columns))
-    frozen = current.checkpoint(eager=True)
-    overwrite_table(frozen.repartition(partition_col), path, partition_col)
-
-
 def append_new(spark: SparkSession, path: str, schema: str, rows: DataFrame, key: str) -> None:
     """Append the rows whose ``key`` is not stored yet, so that a rerun on the
     same input appends nothing."""

@@ -6,11 +6,14 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from searchlens.operators import alert_state, traffic
 from searchlens.plans import jobs
-from searchlens.sinks import tables
+from searchlens.sinks import days
+
+import events
 
 SCHEMA = "n bigint, day date"
 
@@ -19,14 +22,47 @@ def _days(spark, *rows):
     return spark.createDataFrame([(n, dt.date(2025, 1, d)) for n, d in rows], SCHEMA)
 
 
+def _stored(spark, path):
+    return sorted(r["n"] for r in days.read_days(spark, path, SCHEMA, "day").collect())
+
+
 def test_a_day_without_rows_is_emptied_and_its_neighbours_stay(spark, tmp_path):
+    path, second = str(tmp_path / "table"), dt.date(2025, 1, 2)
+    assert _stored(spark, path) == []
+    days.replace_days(_days(spark, (1, 1), (2, 2), (3, 3)), path, "day")
+    files = {f: f.stat().st_mtime_ns for f in tmp_path.rglob("rows/**/*.parquet")}
+    days.replace_days(_days(spark), path, "day", second, second)
+    assert _stored(spark, path) == [1, 3]
+    assert {f: f.stat().st_mtime_ns for f in tmp_path.rglob("rows/**/*.parquet")} == files  # nothing was rewritten
+    days.replace_days(_days(spark, (7, 2)), path, "day", second, second)
+    assert _stored(spark, path) == [1, 3, 7]
+    days.expire_days(spark, path, second)
+    assert _stored(spark, path) == [3, 7]
+
+
+def test_a_job_that_breaks_off_changes_nothing(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "table")
-    tables.replace_partitions(_days(spark, (1, 1), (2, 2), (3, 3)), path, "day")
-    second = F.lit(dt.date(2025, 1, 2))
-    tables.replace_days(_days(spark), path, SCHEMA, "day", second, second)
-    assert sorted(r["n"] for r in tables.read_stored(spark, path, SCHEMA).collect()) == [1, 3]
-    tables.replace_days(_days(spark, (7, 2)), path, SCHEMA, "day", second, second)
-    assert sorted(r["n"] for r in tables.read_stored(spark, path, SCHEMA).collect()) == [1, 3, 7]
+    days.replace_days(_days(spark, (1, 1), (2, 2)), path, "day")
+    with monkeypatch.context() as m:
+        m.setattr(days, "_publish", None)
+        with pytest.raises(TypeError):
+            days.replace_days(_days(spark, (8, 1), (9, 2)), path, "day")
+    assert _stored(spark, path) == [1, 2]
+
+
+def test_a_corrected_payload_leaves_the_quarantine(spark, tmp_path):
+    store, log = str(tmp_path / "store"), tmp_path / "log"
+    good, moment = events.request("2025-03-10 08:00:00"), "2025-03-10 09:00:00"
+
+    def load(value_text, **window):
+        # Made-up events; a new folder stands for the corrected log.
+        folder = log / str(value_text is None)
+        events.raw_log(spark, [good, events.request(moment, value_text=value_text)]).write.parquet(str(folder / "obs_events.parquet"))
+        loaded = jobs.ingest_request_log(spark, str(folder), store, **window).count()
+        return loaded, days.read_days(spark, f"{store}/request_quarantine", "event_date date", "event_date").count()
+
+    assert load('{"cut off') == (1, 1)
+    assert load(None, start="2025-03-10 08:30:00", end="2025-03-11 00:00:00") == (2, 0)
 
 
 def test_reloading_from_midday_keeps_the_morning(spark, sf001, tmp_path):

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from searchlens.plans import jobs
-from searchlens.sinks import tables as sinks
+from searchlens.sinks import days
 from compare import normalize
 
 
@@ -26,7 +26,7 @@ def test_daily_rollup_rerun_replaces_only_its_day(spark, sf001):
     jobs.daily_user_rollup(spark, sf001, store, "2025-03-31")
     again = rows_of(jobs.daily_user_rollup(spark, sf001, store, "2025-03-30"))
     assert first == again
-    stored = spark.read.parquet(os.path.join(store, "daily_search_metrics"))
+    stored = jobs.read_daily_users(spark, os.path.join(store, "daily_search_metrics"))
     assert {r.metric_date for r in stored.select("metric_date").distinct().collect()} == {date(2025, 3, 30),
                                                                                          date(2025, 3, 31)}
 
@@ -38,7 +38,7 @@ def test_backfill_is_idempotent_and_clears_empty_days(spark, sf001):
     # A stale row for a range day that has no events any more.
     stale = spark.createDataFrame([("ghost", 1, 1, 1.0, 1.0, 0, 0.0, 0.001, date(2025, 3, 5))],
                                   jobs.DAILY_SERVICE_SCHEMA)
-    sinks.append_rows(stale, path, "metric_date")
+    days.replace_days(stale, path, "metric_date", date(2025, 3, 5), date(2025, 3, 5))
     again = rows_of(jobs.backfill_service_rollup(spark, sf001, store, "2025-03-01", "2025-03-10"))
     assert first == again
     assert all(r[1] != "ghost" for r in again)

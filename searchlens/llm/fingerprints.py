@@ -21,7 +21,10 @@ MAX_SHARE = 0.2  # greatest share
 SUBSETS = 32
 # A term is in a subset with probability 1 / rate. Long documents need thin
 # subsets, short ones dense subsets, so the rates are dealt in turn.
-RATES = (4, 24, 144, 864)
+# They are powers of two: a term's hash bits say which subsets it is in.
+RATES = (4, 32, 128, 1024)
+FIRST_BIT = 36  # bits below are left to the lexicon's filter
+FILTER_BITS = 22  # the lexicon's filter takes half a megabyte, whatever the corpus
 LEAST_USED = 4
 NO_TERMS = "-"
 
@@ -44,35 +47,58 @@ def lexicon(docs: DataFrame, min_share: float = MIN_SHARE, max_share: float = MA
     return held.filter((F.col("count") >= least) & (F.col("count") <= max(least, max_share * total))).select("term")
 
 
-def _bucket(term: Column, rate: int, draw: int) -> Column:
-    return F.pmod(F.xxhash64(term, F.lit(rate), F.lit(draw)), F.lit(rate))
+def _slots(term: Column) -> list[Column]:
+    return [F.shiftright(term, FILTER_BITS * i).bitwiseAND((1 << FILTER_BITS) - 1).cast("int") for i in range(2)]
 
 
-def _dealt_to(rate: int, draw: int, bucket: int):
-    return lambda term: _bucket(term, rate, draw) == bucket
+def _lexicon_filter(words: DataFrame) -> DataFrame:
+    """One row: the lexicon as a Bloom filter, an array of 64-bit words.
 
+    A term outside the lexicon passes by chance, in about one case in a
+    thousand, but then it does so in every text and counts as a lexicon term."""
+    slots = words.select(F.explode(F.array(*_slots(F.col("term")))).alias("slot"))
+    taken = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, slot & 63)")).alias("bits"))
+    every = words.sparkSession.range(1 << FILTER_BITS - 6).select(F.col("id").cast("int").alias("word")).join(taken, "word", "left")
+    in_order = F.array_sort(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits"))))
+    return every.agg(F.transform(in_order, lambda w: w["bits"]).alias("_lexicon"))
 
-def _dealt_up_to(rate: int, draw: int, last: int):
-    return lambda term: _bucket(term, rate, draw) <= last
+
+def _in_lexicon(term: Column) -> Column:
+    passes = [F.getbit(F.get("_lexicon", F.shiftright(slot, 6)), slot.bitwiseAND(63)) == 1 for slot in _slots(term)]
+    return passes[0] & passes[1]
 
 
 def _subsets(count: int) -> list[tuple[int, int, int]]:
-    """(rate, draw, bucket) of every subset. One draw deals the lexicon into as
-    many buckets as its rate says; each of them can serve as a subset."""
-    places = [(RATES[i % len(RATES)], i // len(RATES)) for i in range(count)]
-    return [(rate, n // rate, n % rate) for rate, n in places]
+    """(mask, first value above it, own value) of every subset's bits in a term's hash.
+    Some bits deal the lexicon into as many buckets as the rate says; each
+    bucket can serve as a subset, and further ones take further bits."""
+    per_rate, shift, found = -(-count // len(RATES)), FIRST_BIT, {}
+    for rate in RATES:
+        for first in range(0, per_rate, rate):
+            buckets = range(min(rate, per_rate - first))
+            found |= {(rate, first + b): ((rate - 1) << shift, len(buckets) << shift, b << shift) for b in buckets}
+            shift += rate.bit_length() - 1
+    return [found[RATES[i % len(RATES)], i // len(RATES)] for i in range(count)]
+
+
+def _bits_below(mask: int, end: int):
+    return lambda term: term.bitwiseAND(mask) < end
+
+
+def _bits_equal(mask: int, value: int):
+    return lambda term: term.bitwiseAND(mask) == value
 
 
 def _subset_hashes(lists: DataFrame, name: str, subsets: int) -> DataFrame:
     """``lists`` with the sorted terms in column ``name`` replaced by their
     hash in every subset, that of an empty list where a subset holds none of them."""
     chosen = _subsets(subsets)
-    last = {(rate, draw): bucket for rate, draw, bucket in chosen}
-    # Few terms are in any thin subset, so those are picked once for all of a draw.
-    drawn = {key: f"_drawn_{key[0]}_{key[1]}" for key in last}
-    picked = [(F.filter(name, _dealt_up_to(*key, last[key])) if last[key] + 1 < key[0] else F.col(name)).alias(c)
-              for key, c in drawn.items()]
-    hashes = [F.xxhash64(F.filter(drawn[rate, draw], _dealt_to(rate, draw, bucket))) for rate, draw, bucket in chosen]
+    # Few terms are in any thin subset, so those are picked once for all subsets of the same bits.
+    ends = {mask: end for mask, end, _ in chosen}
+    picked = [(F.filter(name, _bits_below(mask, end)) if end <= mask else F.col(name)).alias(f"_bits_{mask}")
+              for mask, end in ends.items()]
+    hashes = [F.xxhash64(F.filter(f"_bits_{mask}", _bits_equal(mask, value))) for mask, _, value in chosen]
     others = [c for c in lists.columns if c != name]
     return lists.select(*others, *picked).select(*others, F.array(*hashes).alias(name))
 
@@ -81,10 +107,6 @@ def _short_hex(value: Column) -> Column:
     return F.substring(F.lpad(F.hex(value), 16, "0"), 1, 12)
 
 
-def _marker(which: int):
-    return lambda t: F.struct(F.lit(which).alias("which"), t.alias("term"))
-
-
 def _own_hash(text: str, held: str) -> Column:
     """Hash of all terms of a text, or of the text if it has none; null if it is empty."""
     own = F.when(F.size(held) > 0, F.xxhash64(F.sort_array(held))).when(whole_text(text) != "", F.xxhash64(text))
@@ -95,30 +117,20 @@ def fingerprints(rows: DataFrame, keys: list[str], texts: dict[str, str], words:
                  subsets: int = SUBSETS) -> DataFrame:
     """(keys, one fingerprint column per entry of ``texts``).
 
-    ``texts`` maps result names to text columns, ``words`` is the lexicon, and
-    rows equal in all ``keys`` must be equal in their texts. A text without
-    terms in any subset has the hash of its own terms in all places, and a null
-    or empty one NO_TERMS. Terms outside the lexicon are dropped where the text
-    is read; only hashes of the others are shuffled.
+    ``texts`` maps result names to text columns, and ``words`` is the lexicon.
+    A text without terms in any subset has the hash of its own terms in all
+    places, and a null or empty one NO_TERMS. Every row is read where it is;
+    repeated rows give repeated results.
     """
-    # A term every row has keeps rows without lexicon terms.
-    common = F.array(F.struct(F.lit(-1).alias("which"), F.lit(0).cast("bigint").alias("term")))
-    lists, own = [f"_terms{i}" for i in range(len(texts))], [f"_own{i}" for i in range(len(texts))]
-    read = rows.select(*keys, *texts.values(), *[terms(whole_text(c)).alias(n) for n, c in zip(lists, texts.values())])
-    marked = [F.transform(n, _marker(i)) for i, n in enumerate(lists)]
-    # The texts' own hashes come before the explode, or they would be taken again for every term.
-    own_hashes = [_own_hash(c, n).alias(o) for c, n, o in zip(texts.values(), lists, own)]
-    held = (read.select(*keys, *own_hashes, F.concat(common, *marked).alias("all"))
-            .select(*keys, *own, F.explode("all").alias("t")).select(*keys, *own, "t.which", "t.term"))
-    known = words.select("term").unionByName(rows.sparkSession.range(1).select(F.col("id").alias("term"))).distinct()
-    # Within a lexicon of bounded size, 32 bits tell terms apart well enough, at half the shuffle.
-    held = held.join(F.broadcast(known), "term").withColumn("term", F.hash("term"))
-    lists = held.groupBy(*keys, *own).agg(*[
-        F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("which") == i, F.col("term"))))).alias(name)
-        for i, name in enumerate(texts)])
+    own = [f"_own{i}" for i in range(len(texts))]
+    read = rows.select(*keys, *[F.col(c).alias(f"_text{i}") for i, c in enumerate(texts.values())],
+                       *[terms(whole_text(c)).alias(name) for name, c in texts.items()])
+    read = read.select(*keys, *texts, *[_own_hash(f"_text{i}", name).alias(o) for i, (name, o) in enumerate(zip(texts, own))])
+    lists = read.crossJoin(F.broadcast(_lexicon_filter(words))).select(
+        *keys, *own, *[F.array_sort(F.filter(name, _in_lexicon)).alias(name) for name in texts])
     for name in texts:
         lists = _subset_hashes(lists, name, subsets)
-    empty = F.xxhash64(F.array().cast("array<int>"))
+    empty = F.xxhash64(F.array().cast("array<bigint>"))
     return lists.select(*keys, *[
         F.when(F.forall(name, lambda h: h == empty) & F.col(o).isNotNull(), F.array_join(F.array_repeat(o, subsets), " "))
         .otherwise(F.array_join(F.transform(name, lambda h: F.when(h == empty, NO_TERMS).otherwise(_short_hex(h))), " "))
@@ -150,9 +162,7 @@ def _every(step: int, first: int):
 
 
 def fingerprint_documents(docs: DataFrame, **band) -> DataFrame:
-    """(doc_id, fingerprint) of every document; rows repeated with the same
-    doc_id and text give one. An empty table gives an empty result; further
-    columns are not read."""
+    """(doc_id, fingerprint) of every document, repeated rows included. An
+    empty table gives an empty result; further columns are not read."""
     words = materialize(lexicon(docs, **band), "lexicon")
-    rows = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("_text"))
-    return fingerprints(rows, ["doc_id", "_text"], {"fingerprint": "text"}, words).drop("_text")
+    return fingerprints(docs.select("doc_id", "text"), ["doc_id"], {"fingerprint": "text"}, words)

@@ -304,8 +304,9 @@ def job_ages_per_tick(req_log: DataFrame, ticks: Ticks, rollup_days: DataFrame |
 def alert_job_stale(req_log: DataFrame, ticks: Ticks | None = None, event_critical_hours: int = 2,
                     rollup_critical_hours: int = 48, rollup_days: DataFrame | None = None) -> DataFrame:
     """Hourly replay of the job health checks; fires for each check in
-    CRITICAL state: the last event more than 2 hours old, or the daily
-    rollup's last day more than 48 hours old."""
+    CRITICAL state: the last event more than 2 hours old, or the end of the
+    daily rollup's last day more than 48 hours ago. A rollup that runs every
+    night therefore never fires."""
     ticks = ticks or Ticks("2025-01-01 01:00:00", REPLAY_END, timedelta(hours=1))
     ages = job_ages_per_tick(req_log, ticks, rollup_days)
 
@@ -314,7 +315,8 @@ def alert_job_stale(req_log: DataFrame, ticks: Ticks | None = None, event_critic
 
     ev = ages.withColumn("_age", hours(F.col("_last_event"), F.col("_t"))).filter(
         F.col("_last_event").isNull() | (F.col("_age") > event_critical_hours))
-    ro = ages.withColumn("_age", hours(F.col("_last_rollup"), F.col("_t"))).filter(
+    day_end = F.col("_last_rollup") + F.expr("interval 1 day")
+    ro = ages.withColumn("_age", hours(day_end, F.col("_t"))).filter(
         F.col("_last_rollup").isNull() | (F.col("_age") > rollup_critical_hours))
     a = _firings(ev, "job_stale", ticks, F.lit("EVENT_INGESTION"), F.col("_age"), F.lit(event_critical_hours))
     b = _firings(ro, "job_stale", ticks, F.lit("DAILY_AGGREGATION"), F.col("_age"), F.lit(rollup_critical_hours))

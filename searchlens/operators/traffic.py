@@ -7,6 +7,7 @@ view with NULLs kept, for the reports that read the log directly.
 
 from __future__ import annotations
 
+import itertools
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -249,11 +250,11 @@ def latency_pivot(profile: DataFrame, n: int = 168, services: list[str] | None =
              .withColumn("service", F.coalesce(F.col("service_name"), F.lit(NO_SERVICE))))
     if services is None:
         services = sorted(r["service"] for r in keyed.select("service").distinct().collect())
-    taken: dict[str, int] = {"hour_bucket": 1}
-    columns = []
+    taken, columns = {"hour_bucket"}, []
     for service in services:
-        taken[service.lower()] = number = taken.get(service.lower(), 0) + 1
-        name = service if number == 1 else f"{service} ({number})"
+        names = itertools.chain([service], (f"{service} ({n})" for n in itertools.count(2)))
+        name = next(n for n in names if n.lower() not in taken)
+        taken.add(name.lower())
         columns.append(F.first(F.when(F.col("service") == service, F.col("p95_ms")), ignorenulls=True).alias(name))
     hours = keyed.groupBy("hour_bucket")
     return (hours.agg(*columns) if columns else keyed.select("hour_bucket").distinct()).orderBy("hour_bucket")

@@ -167,7 +167,7 @@ def test_job_stale_replay_matches_python(spark, sf001):
             if hours(last, t) > 2:
                 want[(t, "EVENT_INGESTION")] = float(hours(last, t))
             day = last.date() if last.date() < t.date() else (t - timedelta(days=1)).date()
-            rollup = datetime(day.year, day.month, day.day)
+            rollup = datetime(day.year, day.month, day.day) + timedelta(days=1)
             if hours(rollup, t) > 48:
                 want[(t, "DAILY_AGGREGATION")] = float(hours(rollup, t))
         t += timedelta(hours=1)

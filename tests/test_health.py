@@ -87,3 +87,11 @@ def test_streamed_alerts_equal_the_replays(spark, sf001):
         batch = {(r.evaluated_at, r.alert_key) for r in replay.collect() if r.evaluated_at <= end}
         streamed = {x for x in streamed if datetime(2025, 1, 1) <= x[0] <= end}
         assert streamed == batch, name
+
+
+def test_latency_pivot_names_stay_apart_whatever_the_services_are_called(spark):
+    profile = spark.createDataFrame([(datetime(2025, 3, 31, 5), name, float(i)) for i, name in enumerate(
+        ["SEARCH", "search", "search (2)", "hour_bucket", None])], "hour_bucket timestamp_ntz, service_name string, p95_ms double")
+    pivot = jobs.traffic.latency_pivot(profile)
+    assert len({c.lower() for c in pivot.columns}) == 6
+    assert sorted(pivot.first()[1:]) == [0.0, 1.0, 2.0, 3.0, 4.0]

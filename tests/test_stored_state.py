@@ -61,7 +61,10 @@ def test_a_missed_rollup_fires_until_it_is_caught_up(spark):
     fired = alerts.alert_job_stale(jobs._arrivals(log), ticks, rollup_days=days)
     assert {r.alert_key for r in fired.collect()} == {"DAILY_AGGREGATION"}
     at = sorted(r.evaluated_at for r in fired.collect())
-    assert at[0] == datetime(2025, 1, 3, 1) and at[-1] == datetime(2025, 1, 5, 9)
+    assert at[0] == datetime(2025, 1, 4, 1) and at[-1] == datetime(2025, 1, 5, 9)
+    nightly = spark.createDataFrame([(date(2025, 1, d), datetime(2025, 1, d + 1, 2, 15)) for d in range(1, 5)],
+                                    "metric_date date, completed_at timestamp_ntz")
+    assert alerts.alert_job_stale(jobs._arrivals(log), ticks, rollup_days=nightly).isEmpty()
 
 
 def test_alert_state_follows_the_rules(spark, sf001):

@@ -1,14 +1,20 @@
-"""Token ids of whole documents, one call per distinct word.
+"""Token ids of whole documents, for vocabularies of lower-cased words.
 
-The tokenizer's split never joins characters across white space, so a
-document's ids are the ids of its space-separated parts in order. Corpora
-repeat most of their words; a worker keeps the ids of parts it has seen.
+The tokenizer cuts a text into words, digits and runs of other signs, and
+merges the bytes of each. Text in Latin letters is cut here and merged by
+tiktoken, which takes the same vocabulary as ranks: a word's end, ``</w>`` in
+the file, is a space behind it. Text with other letters takes the tokenizer's
+own normalising and cutting.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -16,57 +22,76 @@ from pyspark.sql import DataFrame
 
 from searchlens.llm.common import ship_package, whole_text
 
-KEPT_PARTS = 400_000  # bounds a worker's memory, not what is tokenised
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECES_WITH_IDS = PIECES + ", ids binary"
 
+WORD_END = "</w>"
+LETTERS = "a-zªµºß-öø-ÿ"  # up to U+00FF, after lower-casing
+DIGITS = "0-9²³¹¼½¾"
+BLANKS = r" \t-\r\x85\xa0"
+LATIN_WORD = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTERS}]+|[{DIGITS}]|[^{BLANKS}{LETTERS}{DIGITS}]+")
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to split(), not to the tokenizer
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
+def _bytes_by_letter() -> dict[str, bytes]:
+    """The letter that stands for each byte in vocabulary files: visible signs
+    for themselves, the other bytes for letters from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): bytes([b]) for b in visible} | {chr(256 + i): bytes([b]) for i, b in enumerate(others)}
+
 
 class WordTokenizer:
-    """Encodes texts as little-endian 32-bit ids, without special tokens."""
+    """Encodes texts as little-endian 32-bit ids, adding no special tokens."""
 
     def __init__(self, path: str):
+        import tiktoken
+
+        self.path = path
+        with open(path, encoding="utf-8") as f:
+            content = json.load(f)
+        self.special = [t["content"] for t in content["added_tokens"]]
+        letters = _bytes_by_letter()
+        ranks = {}
+        for token, rank in content["model"]["vocab"].items():
+            if token not in self.special:
+                word = token.removesuffix(WORD_END)
+                ranks[b"".join(letters[c] for c in word) + b" " * (word != token)] = rank
+        self.merges = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def tokenizer(self):
+        """The tokenizer itself; it takes over 100 MB, so only texts that need it load it."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.bytes_as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts: dict[str, bytes] = {}
-        self.marks = {m: self.encode_slowly(m) for m in ".,"}
-
-    def encode_slowly(self, part: str) -> bytes:
-        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode_part(self, part: str) -> bytes:
-        """Ids of one part without white space. A plain word in Latin
-        letters, perhaps before a full stop or comma, goes to the merge rules
-        directly; anything else takes the tokenizer's own normalising and
-        splitting."""
-        mark = b""
-        word = part
-        if part[-1] in self.marks:
-            word, mark = part[:-1], self.marks[part[-1]]
-        if not word.isalpha() or max(word) > "ÿ":
-            return self.encode_slowly(part)
-        word = word.lower()
-        if not word.isascii():
-            word = self.bytes_as_letters.pre_tokenize_str(word)[0][0]
-        ids = [t.id for t in self.tokenizer.model.tokenize(word)]
-        return np.array(ids, dtype="<u4").tobytes() + mark
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
+    def encode_latin(self, text: str) -> bytes:
+        words = LATIN_WORD.findall(text.lower())
+        return self.merges.encode_to_numpy(" ".join(words) + " ").astype("<u4").tobytes() if words else b""
+
+    def encode_any(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to split(), not to the tokenizer
-            return self.encode_slowly(text)
-        parts = text.split()
-        known = self.parts
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            pass
-        if len(known) > KEPT_PARTS:
-            known.clear()
-        for p in set(parts).difference(known):
-            known[p] = self.encode_part(p)
-        return b"".join([known[p] for p in parts])
+        if any(s in text for s in self.special):
+            return self.encode_any(text)
+        if _is_latin(text):
+            return self.encode_latin(text)
+        if SEPARATORS.search(text):
+            return self.encode_any(text)
+        # No token joins characters across white space.
+        return b"".join((self.encode_latin if latin else self.encode_any)(" ".join(parts))
+                        for latin, parts in groupby(text.split(), _is_latin))
 
 
 _loaded: dict[str, WordTokenizer] = {}

@@ -8,10 +8,13 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 import corpus_pipeline
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from searchlens.llm import (exact_dedup, fingerprints, language, lm_scoring, mixing, ngram_join, packing, pii,
@@ -179,9 +182,23 @@ def test_the_pipeline_returns_token_ids(spark, docs):
     assert packed and all(len(r.ids) == 4 * r.length for r in packed)
 
 
+@cache
+def _word_tokenizer():
+    return tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x17F), max_size=40))
+def test_ids_of_random_texts_equal_the_tokenizers(text):
+    mine = _word_tokenizer()
+    assert np.frombuffer(mine.encode(text), "<u4").tolist() == mine.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_word_by_word_ids_equal_the_tokenizers():
-    mine = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    for text in ("ÀÉ straße ªb İx Σας Ÿ. a., .", "don't can't. \x1c a\x85b d\xa0f", "<|endoftext|> x", "µm é é 12."):
+    mine = _word_tokenizer()
+    for text in ("ÀÉ straße ªb İx Σας Ÿ. a., .", "don't can't. \x1c a\x85b d\xa0f", "<|endoftext|> x", "µm é é 12.",
+                 "I'LL they've 'S'x ²³¼7 a×b÷c ª­º¿", "mixed слово and\u00a0words, 漢字x. end", "a" * 5_000 + "9" * 5_000, "e\u0301 \u0301x",
+                 "".join(map(chr, range(1, 0x250)))):
         assert np.frombuffer(mine.encode(text), "<u4").tolist() == mine.tokenizer.encode(text, add_special_tokens=False).ids
 
 

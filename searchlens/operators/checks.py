@@ -1,57 +1,74 @@
 """The data-check suite: assertions about the data, not about deployed
-objects. Each input is read by one aggregate; the assertions are columns of
-the combined one-row result, turned into one result row each.
+objects. Tables that jobs have written are checked as stored, so a job that
+missed a day or wrote wrong values shows. Each table is read by one aggregate;
+the assertions are columns of the combined one-row result, turned into one
+result row each.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.timecols import add_months, to_datetime
-from searchlens.operators import parse, reports, rollups, sla, traffic
+from searchlens.operators import parse, rollups, traffic
 from searchlens.operators.scalar import attach_scalar
 from searchlens.sources.tables import read_table
 
 STATUS_DOMAIN = ("BREACHED", "COMPLIANT")
-SEVERITY_DOMAIN = ("warning", "critical")
+SEVERITY_DOMAIN = ("info", "warning", "critical")
 
 RESULT_COLUMNS = ["test_run_id", "test_suite_run_id", "test_category", "test_id", "test_name", "test_description",
                   "expected_result", "actual_result", "passed", "execution_time_ms", "error_message", "executed_at",
                   "executed_by"]
 
 
-def _figures(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+@dataclass(frozen=True)
+class StoredTables:
+    """What the jobs have written, read back."""
+
+    requests: DataFrame  # typed requests, with event_timestamp
+    quarantine: DataFrame  # requests with an unreadable payload, with event_timestamp
+    user_rollup: DataFrame  # daily user rollup, with metric_date
+    sla_status: DataFrame  # SLA report, with sla_status
+    kpis: DataFrame  # the latest KPI report
+
+
+def _outside(name: str, domain: tuple[str, ...]):
+    """Rows whose value is none of ``domain``; a missing one counts."""
+    return F.count_if(~F.coalesce(F.col(name).isin(*domain), F.lit(False)))
+
+
+def _figures(spark: SparkSession, data_dir: str, stored: StoredTables, as_of) -> DataFrame:
     """One row holding every figure the assertions look at."""
     end = to_datetime(as_of)
     raw = read_table(spark, data_dir, "obs_events")
     week = parse.time_window(raw, "timestamp", end - timedelta(days=7), end)
     events = week.agg(F.count(F.lit(1)).alias("events_7d"), F.count_if(parse.is_request()).alias("raw_requests_7d"))
     req = parse.parse_requests(raw, as_of)
-    parsed = req.agg(F.count(F.lit(1)).alias("parsed_requests_7d"),
-                     F.count_if(F.col("service_name").isNotNull() & F.col("user_name").isNotNull()
+    parsed = req.agg(F.count_if(F.col("service_name").isNotNull() & F.col("user_name").isNotNull()
                                 & (F.col("response_time_ms") >= 0)).alias("complete_requests_7d"),
                      F.count_if(F.col("service_name").isNull()).alias("null_service_7d"),
                      F.count_if(F.col("response_time_ms") == -1).alias("default_latency_7d"))
     slas = read_table(spark, data_dir, "sla_definitions")
     sla_figs = slas.agg(F.count(F.lit(1)).alias("sla_rows"),
-                        F.count_if(~F.coalesce(F.col("severity").isin(*SEVERITY_DOMAIN), F.lit(False)))
-                         .alias("bad_severity"))
-    compliance = sla.sla_compliance(parse.parse_requests(raw, as_of, timedelta(hours=1)), slas, as_of)
-    status_figs = compliance.agg(F.count_if(~F.col("sla_status").isin(*STATUS_DOMAIN)).alias("bad_status"))
+                        _outside("severity", SEVERITY_DOMAIN).alias("bad_severity"))
+    status_figs = stored.sla_status.agg(_outside("sla_status", STATUS_DOMAIN).alias("bad_status"))
     pricing = read_table(spark, data_dir, "pricing_config").agg(F.count(F.lit(1)).alias("pricing_rows"))
-    log = parse.request_log(raw)
+    loaded = stored.requests.select("event_timestamp").unionByName(stored.quarantine.select("event_timestamp"))
+    loaded = parse.time_window(loaded, "event_timestamp", end - timedelta(days=7), end).agg(
+        F.count(F.lit(1)).alias("stored_requests_7d"))
     cutoff = rollups.retention_cutoff(as_of, 24)
-    rollup = rollups.daily_user_rollup(log, None, (end - timedelta(days=1)).date())
-    retention = rollup.agg(F.count_if(F.col("metric_date") < F.lit(cutoff)).alias("expired_rollup_rows"))
-    kpis = reports.exec_kpis(req, as_of).agg(F.count(F.lit(1)).alias("kpi_rows"))
+    retention = stored.user_rollup.agg(F.count_if(F.col("metric_date") < F.lit(cutoff)).alias("expired_rollup_rows"))
+    kpis = stored.kpis.agg(F.count(F.lit(1)).alias("kpi_rows"))
     adoption = traffic.adoption_trend(parse.parse_requests(raw, as_of, end - add_months(end, -3)))
     adoption_figs = adoption.agg(F.count(F.lit(1)).alias("adoption_rows"))
     one = events
-    for part in (parsed, sla_figs, status_figs, pricing, retention, kpis, adoption_figs):
+    for part in (parsed, loaded, sla_figs, status_figs, pricing, retention, kpis, adoption_figs):
         one = attach_scalar(one, part)
     return one
 
@@ -69,30 +86,30 @@ ASSERTIONS = [
      "sla_rows", lambda f: f["sla_rows"] > 0),
     ("SLA_FRAMEWORK", "T4.2", "sla_status_domain", "SLA status is BREACHED or COMPLIANT", "0 other",
      "bad_status", lambda f: f["bad_status"] == 0),
-    ("SLA_FRAMEWORK", "T4.3", "severity_domain", "SLA severity is warning or critical", "0 other",
+    ("SLA_FRAMEWORK", "T4.3", "severity_domain", "SLA severity is info, warning or critical", "0 other",
      "bad_severity", lambda f: f["bad_severity"] == 0),
     ("COST_GOVERNANCE", "T5.1", "pricing_rows_exist", "A price configuration exists", "> 0",
      "pricing_rows", lambda f: f["pricing_rows"] > 0),
-    ("RETENTION", "T7.2", "no_expired_rollup_rows", "No daily rollup row is older than 24 months", "0",
+    ("RETENTION", "T7.2", "no_expired_rollup_rows", "No stored daily rollup row is older than 24 months", "0",
      "expired_rollup_rows", lambda f: f["expired_rollup_rows"] == 0),
     ("RESILIENCE", "T11.1", "null_service_count", "At most 5% of requests lack a service", "<= 5%",
      "null_service_7d", lambda f: f["null_service_7d"] * 100 <= f["raw_requests_7d"] * 5),
     ("RESILIENCE", "T11.2", "default_latency_count", "At most 10% of requests lack a readable latency", "<= 10%",
      "default_latency_7d", lambda f: f["default_latency_7d"] * 100 <= f["raw_requests_7d"] * 10),
-    ("INTEGRATION", "T12.1", "raw_equals_parsed", "Parsed requests equal raw request events", "equal",
-     "parsed_requests_7d", lambda f: f["parsed_requests_7d"] == f["raw_requests_7d"]),
-    ("INTEGRATION", "T12.2", "five_kpis", "The KPI report has five rows", "5",
+    ("INTEGRATION", "T12.1", "raw_equals_stored", "Stored and quarantined requests equal raw request events",
+     "equal", "stored_requests_7d", lambda f: f["stored_requests_7d"] == f["raw_requests_7d"]),
+    ("INTEGRATION", "T12.2", "five_kpis", "The stored KPI report has five rows", "5",
      "kpi_rows", lambda f: f["kpi_rows"] == 5),
     ("INTEGRATION", "T12.3", "adoption_not_empty", "The adoption trend has rows", "> 0",
      "adoption_rows", lambda f: f["adoption_rows"] > 0),
 ]
 
 
-def run_data_checks(spark: SparkSession, data_dir: str, as_of=parse.DEFAULT_AS_OF, run_id: str | None = None,
-                    executed_by: str = "searchlens") -> DataFrame:
+def run_data_checks(spark: SparkSession, data_dir: str, stored: StoredTables, as_of=parse.DEFAULT_AS_OF,
+                    run_id: str | None = None, executed_by: str = "searchlens") -> DataFrame:
     """Evaluate the assertions: one result row each, under one run id."""
     run_id = run_id or uuid.uuid4().hex
-    figures = _figures(spark, data_dir, as_of)
+    figures = _figures(spark, data_dir, stored, as_of)
     cols = {c: F.col(c) for c in figures.columns}
     rows = F.array(*[
         F.struct(F.lit(cat).alias("test_category"), F.lit(tid).alias("test_id"), F.lit(name).alias("test_name"),

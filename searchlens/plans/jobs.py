@@ -403,12 +403,37 @@ def check_trend(spark, data_dir):
     return health.check_trend(_summary(spark, data_dir), AS_OF)
 
 
+def _stored(read, write) -> DataFrame:
+    """The stored table; one that holds nothing yet is written first."""
+    if read().isEmpty():
+        write()
+    return read()
+
+
+def _tables_to_check(spark, data_dir, root: str) -> checks.StoredTables:
+    at = {name: os.path.join(root, name) for name in ("request_log", "request_quarantine", "daily_search_metrics",
+                                                      "sla_compliance", "exec_kpis")}
+    return checks.StoredTables(
+        requests=_stored(lambda: read_request_log(spark, at["request_log"]),
+                         lambda: ingest_request_log(spark, data_dir, root)),
+        quarantine=stored_days.read_days(spark, at["request_quarantine"],
+                                         "event_timestamp timestamp_ntz, event_date date", "event_date"),
+        user_rollup=_stored(lambda: read_daily_users(spark, at["daily_search_metrics"]),
+                            lambda: write_daily_user_rollup(spark, data_dir, at["daily_search_metrics"])),
+        sla_status=_stored(lambda: sinks.read_stored(spark, at["sla_compliance"], "sla_status string"),
+                           lambda: sinks.append_rows(sla_compliance(spark, data_dir), at["sla_compliance"])),
+        kpis=_stored(lambda: sinks.read_stored(spark, at["exec_kpis"], sinks.schema_text(exec_kpis(spark, data_dir))),
+                     lambda: sinks.append_rows(exec_kpis(spark, data_dir), at["exec_kpis"])))
+
+
 def run_data_checks(spark, data_dir, store: str | None = None, run_id: str | None = None):
-    """Run the data-check suite; writes its result rows and run row."""
+    """Run the data-check suite over the log and the tables stored in
+    ``store``; writes its result rows and run row there. Tables that the store
+    lacks are written first."""
     root = _store(spark, store, "checks")
     run_id = run_id or uuid.uuid4().hex
     path = os.path.join(root, "check_results")
-    sinks.append_rows(checks.run_data_checks(spark, data_dir, AS_OF, run_id), path)
+    sinks.append_rows(checks.run_data_checks(spark, data_dir, _tables_to_check(spark, data_dir, root), AS_OF, run_id), path)
     this_run = spark.read.parquet(path).filter(F.col("test_suite_run_id") == run_id)
     sinks.append_rows(checks.summarize_run(this_run), os.path.join(root, "check_runs"))
     return this_run

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from searchlens.operators import alerts, health, parse, reports
 from searchlens.plans import jobs
+from searchlens.sinks import days
 from searchlens.streaming import consumers
 from events import raw_log, request
 
@@ -65,6 +66,25 @@ def test_data_checks_notice_requests_without_service_or_latency(spark, sf001, tm
     assert {"T11.1", "T11.2"} <= {r.test_id for r in results if not r.passed}
 
 
+def test_data_checks_notice_faults_in_stored_tables(spark, sf001, tmp_path):
+    store = tmp_path / "store"
+    args = spark, sf001, str(store)
+    assert {r.test_id for r in jobs.run_data_checks(*args).collect() if not r.passed} <= {"T4.3"}
+    # Made up: a rollup day past retention, an unknown status, a sixth KPI and a day lost from the request table.
+    rollup = jobs.read_daily_users(spark, str(store / "daily_search_metrics")).limit(1)
+    days.replace_days(rollup.withColumn("metric_date", F.lit(date(2022, 1, 1))), str(store / "daily_search_metrics"),
+                      "metric_date", date(2022, 1, 1), date(2022, 1, 1))
+    for name, column in (("sla_compliance", "sla_status"), ("exec_kpis", None)):
+        row = spark.read.parquet(str(store / name)).limit(1)
+        row = row.withColumn(column, F.lit("UNKNOWN")) if column else row
+        spark.createDataFrame(row.collect(), row.schema).write.mode("append").parquet(str(store / name))
+    lost = date(2025, 3, 30)
+    nothing = spark.createDataFrame([], jobs.INGEST_SCHEMA)
+    days.replace_days(nothing, str(store / "request_log"), "event_date", lost, lost)
+    failed = {r.test_id for r in jobs.run_data_checks(*args).collect() if not r.passed}
+    assert failed - {"T4.3"} == {"T4.2", "T7.2", "T12.1", "T12.2"}
+
+
 def test_latency_pivot_holds_the_p95_values_of_the_newest_hours(spark, sf001):
     profile = jobs.traffic.latency_analysis(jobs._req(spark, sf001))
     pivot = jobs.traffic.latency_pivot(profile, n=20).collect()

@@ -18,9 +18,10 @@ REQUEST_FIELDS = ["service_name", "user_name", "role_name", "query_text", "respo
                   "request_id"]
 
 
-def exactly_once_requests(raw: DataFrame, layout: EventLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per request with its first and last arrival and its number of
-    deliveries.
+def exactly_once_requests(raw: DataFrame, layout: EventLayout = DEFAULT_LAYOUT,
+                          fields: list[str] = REQUEST_FIELDS) -> DataFrame:
+    """One row per request with its first and last arrival, its number of
+    deliveries and the chosen typed ``fields``.
 
     Rows with equal event times and equal JSON texts are one request. The
     texts are compared by a SHA-256 hash, so the payloads are not shuffled.
@@ -30,10 +31,10 @@ def exactly_once_requests(raw: DataFrame, layout: EventLayout = DEFAULT_LAYOUT)
     texts = [F.coalesce(F.sha2(F.col(c), 256), F.lit("-")) for c in JSON_COLUMNS]
     events = json_text_columns(raw).filter(is_request(layout)).withColumn("content", F.sha2(F.concat(*texts), 256))
     rows = extract_requests(events, layout, defaults=False, identifiers=True, keep=("observed_timestamp", "content"))
-    return (rows.groupBy("event_timestamp", "content", *REQUEST_FIELDS)
+    return (rows.groupBy("event_timestamp", "content", *fields)
                 .agg(F.min("observed_timestamp").alias("first_observed"),
                      F.max("observed_timestamp").alias("last_observed"), F.count(F.lit(1)).alias("deliveries"))
-                .select("event_timestamp", "first_observed", "last_observed", "deliveries", *REQUEST_FIELDS))
+                .select("event_timestamp", "first_observed", "last_observed", "deliveries", *fields))
 
 
 def search_sessions(requests: DataFrame) -> DataFrame:

@@ -90,6 +90,12 @@ def event_name(record: Column | str = "record") -> Column:
     return F.from_json(record, _RECORD_SCHEMA).getField("name")
 
 
+def attribute(json_text: Column | str, suffix: str, layout: EventLayout = DEFAULT_LAYOUT) -> Column:
+    """One attribute of the ``record_attributes`` JSON (NULL if unparseable)."""
+    key = layout.key(suffix)
+    return F.from_json(json_text, T.StructType([T.StructField(key, T.StringType())])).getField(key)
+
+
 def is_request(layout: EventLayout = DEFAULT_LAYOUT) -> Column:
     """True for search-request events; the kind is compared exactly."""
     return F.coalesce(event_name("record") == F.lit(layout.request_event), F.lit(False))

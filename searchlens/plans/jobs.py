@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.timecols import add_months, add_years, date_lit, ntz, to_date, to_datetime
-from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, deliveries, demand, health, parse,
-                                  privacy, quality, reports, rollups, sla, traffic)
+from searchlens.operators import (alert_state as state_ops, alerts, checks, cost, deliveries, demand, health, incidents,
+                                  parse, privacy, quality, reports, rollups, sla, traffic)
 from searchlens.sinks import days as stored_days
 from searchlens.sinks import tables as sinks
 from searchlens.sources.tables import read_table
@@ -234,6 +234,15 @@ def dedupe_request_log(spark, data_dir, store: str | None = None):
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def incident_report(spark, data_dir):
+    return incidents.incident_report(_log(spark, data_dir))
+
+
+def query_rewrites(spark, data_dir):
+    fields = ["session_id", "user_name", "query_text", "status_code", "result_limit"]
+    return incidents.query_rewrites(deliveries.exactly_once_requests(_raw(spark, data_dir), fields=fields))
+
+
 # SLA, anomalies and forecast
 
 def sla_compliance(spark, data_dir):

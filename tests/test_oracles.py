@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from searchlens.plans import jobs, oracles
+from searchlens.plans import jobs, oracles, upkeep
 from searchlens.streaming import consumers
 from compare import assert_same_rows
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(consumers, name)
+    return next(getattr(m, name) for m in (jobs, upkeep, consumers) if hasattr(m, name))
 
 
 @pytest.mark.parametrize("name", oracles.names())

@@ -14,13 +14,13 @@ import inspect
 import sys
 
 from searchlens import build_session
-from searchlens.plans import jobs
+from searchlens.plans import jobs, upkeep
 from searchlens.streaming import consumers
 
 
 def available() -> dict:
     found = {}
-    for module in (jobs, consumers):
+    for module in (jobs, upkeep, consumers):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:

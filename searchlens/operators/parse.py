@@ -63,12 +63,16 @@ def _attribute_schema(layout: EventLayout) -> T.StructType:
     return T.StructType([T.StructField(layout.key(s), T.StringType()) for _, s in ATTRIBUTE_FIELDS])
 
 
+UNREADABLE = "_unreadable"  # holds the whole text if any part of it could not be read
+
+
 def _value_schema(layout: EventLayout) -> T.StructType:
     return T.StructType([
         T.StructField(layout.key("response_time_ms"), T.StringType()),
         T.StructField(layout.key("response_status_code"), T.StringType()),
         T.StructField(layout.key("operation_type"), T.StringType()),
         T.StructField(layout.key("request_body"), _BODY_SCHEMA),
+        T.StructField(UNREADABLE, T.StringType()),
     ])
 
 
@@ -131,14 +135,16 @@ def extract_requests(events: DataFrame, layout: EventLayout = DEFAULT_LAYOUT, de
     """
     events = json_text_columns(events)
     attrs = F.from_json("record_attributes", _attribute_schema(layout))
-    # A payload cut off inside the request body would still give the fields
-    # before the cut (partial results of the nested struct), so only a text
-    # that reads as a whole JSON object is parsed.
-    val = F.when(is_json_object(F.col("value")), F.from_json("value", _value_schema(layout)))
+    val = F.from_json("value", _value_schema(layout), {"columnNameOfCorruptRecord": UNREADABLE})
     parsed = events.select(
         *[F.col(c) for c in keep],
         F.col("timestamp").alias("event_timestamp"),
         attrs.alias("_a"), val.alias("_v"), F.col("value").alias("raw_event"))
+    # A payload cut off inside the request body still gives the fields before
+    # the cut (partial results of the nested struct). Only such flagged texts
+    # are read again, to tell them from whole objects with an odd body.
+    flagged = F.col("_v").getField(UNREADABLE)
+    parsed = parsed.withColumn("_v", F.when(flagged.isNull() | is_json_object(flagged), F.col("_v")))
     body = F.col("_v").getField(layout.key("request_body"))
     latency = lenient_long(F.col("_v").getField(layout.key("response_time_ms")))
     status = lenient_long(F.col("_v").getField(layout.key("response_status_code")))

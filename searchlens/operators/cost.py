@@ -2,16 +2,16 @@
 services by request share, compute metering and quota burn.
 
 Money stays in decimals. Dollars are credits times ``dollars_per_credit``
-(3.00 by default). Allocation aggregates requests first; the per-group
-totals are window sums over those aggregated rows (one per user and role),
-so the log is scanned once and no group's requests meet in one task.
+(3.00 by default). Allocation aggregates requests first; the per-group totals are
+sums of those counts joined back to them. Both sides share the shuffled
+counts, so the log is scanned once, and no task has to hold a whole group.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.numeric import div_round, from_units, micros, pct, strict_long
@@ -51,6 +51,14 @@ def service_costs(billing: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                     F.col("model_name").alias("embedding_model"), strict_long(F.col("tokens")).alias("token_count")))
 
 
+def with_total(counts: DataFrame, group: list[str], count_col: str, total_col: str) -> DataFrame:
+    """Adds each group's sum of ``count_col``. The null-safe join leaves the
+    counts unfiltered on both sides, so that Spark computes them once."""
+    totals = counts.groupBy(*[F.col(c).alias(f"_t_{c}") for c in group]).agg(F.sum(count_col).alias(total_col))
+    same = [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in group]
+    return counts.join(totals, same, "left").drop(*[f"_t_{c}" for c in group])
+
+
 def allocate(counts: DataFrame, group: list[str], credits: DataFrame | None, count_col: str,
              total_col: str, pct_col: str, billed_col: str, share_col: str, usd_col: str,
              rate: float = DOLLARS_PER_CREDIT) -> DataFrame:
@@ -60,9 +68,7 @@ def allocate(counts: DataFrame, group: list[str], credits: DataFrame | None, cou
     ``credits`` one row per ``group`` with ``_credits``. Unbilled groups keep
     NULL shares and 0 credits.
     """
-    # The totals come from a window over the aggregated rows (one per user
-    # and role, not per request), so the log is read once.
-    out = counts.withColumn(total_col, F.sum(count_col).over(Window.partitionBy(*group)))
+    out = with_total(counts, group, count_col, total_col)
     if credits is not None:
         out = out.join(credits, group, "left")
     # Exact rounding: credits are whole millionths and the share is a ratio
@@ -199,9 +205,9 @@ def compute_cost_attribution(req: DataFrame, metering: DataFrame, as_of=DEFAULT_
     counts = (rows.groupBy(hour_start(F.col("event_timestamp")).alias("hour_bucket"), "service_name", "user_name",
                            "role_name").agg(F.count(F.lit(1)).alias("request_count")))
     hourly = (time_window(metering, "start_time", start, end).filter(F.col("warehouse_name") == warehouse)
-              .groupBy(hour_start(F.col("start_time")).alias("hour_bucket")).agg(F.sum("credits_used").alias("_credits")))
-    out = (counts.withColumn("_total", F.sum("request_count").over(Window.partitionBy("hour_bucket")))
-                 .join(hourly, "hour_bucket", "inner"))
+              .groupBy(hour_start(F.col("start_time")).alias("_metered")).agg(F.sum("credits_used").alias("_credits")))
+    out = with_total(counts, ["hour_bucket"], "request_count", "_total").join(
+        hourly, F.col("hour_bucket").eqNullSafe(F.col("_metered")))
     cm = micros(F.col("_credits"))
     n, total = F.col("request_count"), F.col("_total")
     cost_units = div_round(cm * _rate_units(rate) * n, total * (100 * RATE_SCALE))

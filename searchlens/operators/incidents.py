@@ -30,9 +30,10 @@ def incident_report(req_log: DataFrame, slow_ms: int = 3000, error_pct: int = 5,
     group = {"service_name": F.col("service_name"), "hour": hour_start(F.col("event_timestamp"))}
     hourly = request_figures(rows, group, sums, text="affected_user")
     hours = finish_latency(summarize_figures(hourly, list(group), list(sums), P95), P95, mean=None, digits=None)
+    # Naming every figure here keeps both uses of the hourly figures alike, so that Spark computes them once.
     bad = hours.filter((F.col("request_count") > min_requests)
                        & ((F.col("failed_count") * 100 > F.col("request_count") * error_pct)
-                          | (F.col("p95_latency_ms") > slow_ms)))
+                          | ((F.col("slow_count") > 0) & (F.col("p95_latency_ms") > slow_ms))))
     # One row per service and hour: the windows hold as many rows as the log has hours.
     in_order = Window.partitionBy("service_name").orderBy("hour")
     follows = F.coalesce(seconds_between(F.lag("hour").over(in_order), F.col("hour")) == 3600, F.lit(False))
@@ -40,7 +41,7 @@ def incident_report(req_log: DataFrame, slow_ms: int = 3000, error_pct: int = 5,
                     .withColumn("started_at", F.last("_start", ignorenulls=True).over(in_order))
                     .select(F.col("service_name").alias("_service"), F.col("hour").alias("_hour"), "started_at",
                             F.max("hour").over(Window.partitionBy("service_name", "started_at")).alias("_last")))
-    figures = (hourly.join(incidents, F.col("service_name").eqNullSafe(F.col("_service")) & (F.col("hour") == F.col("_hour")))
+    figures = (hourly.join(incidents, F.col("service_name").eqNullSafe(F.col("_service")) & F.col("hour").eqNullSafe(F.col("_hour")))
                      .withColumn("ended_at", F.timestamp_add("HOUR", F.lit(1), F.col("_last")))
                      .drop("hour", "_service", "_hour", "_last"))
     key = ["service_name", "started_at", "ended_at"]

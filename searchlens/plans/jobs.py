@@ -78,10 +78,23 @@ INGEST_SCHEMA = ("event_timestamp timestamp_ntz, observed_timestamp timestamp_nt
                  "request_id string, session_id string, event_date date")
 
 
+QUARANTINE_SCHEMA = ("event_timestamp timestamp_ntz, observed_timestamp timestamp_ntz, record string, "
+                     "record_attributes string, value string, reason string, event_date date")
+
+
 def read_request_log(spark: SparkSession, path: str) -> DataFrame:
     return stored_days.read_days(spark, path, INGEST_SCHEMA, "event_date").select(*parse.INGEST_COLUMNS)
 
 
+def read_all_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All requests that ``ingest_request_log`` has stored under ``root``, the
+    quarantined ones included, without parsing the readable payloads again."""
+    typed = read_request_log(spark, os.path.join(root, "request_log"))
+    unreadable = stored_days.read_days(spark, os.path.join(root, "request_quarantine"), QUARANTINE_SCHEMA, "event_date")
+    return typed.unionByName(parse.extract_requests(unreadable.withColumnRenamed("event_timestamp", "timestamp"), defaults=False),
+                             allowMissingColumns=True)
+
+
 def parse_requests(spark, data_dir):
     return _req(spark, data_dir)
 
@@ -560,8 +573,9 @@ def refresh_stored_tables(spark, data_dir, store: str | None = None):
     """Write every stored request table from the whole log, then count the
     requests of each day in each of them, as stored, against the log."""
     root = _store(spark, store, "refresh")
-    raw, log = _raw(spark, data_dir), _log(spark, data_dir)
+    raw = _raw(spark, data_dir)
     ingest_request_log(spark, data_dir, root)
+    log = read_all_requests(spark, root)
     span = raw.agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
                    F.max("observed_timestamp").alias("arrived")).first()
     first, last, arrived = (value or to_datetime(AS_OF) for value in span)

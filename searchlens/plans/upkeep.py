@@ -144,9 +144,10 @@ def repair_daily_rollup(spark: SparkSession, data_dir: str, store: str | None =
 
 def _fill_user_tables(spark: SparkSession, data_dir: str, root: str) -> None:
     """Store every table that names users, from the whole log, unless it is stored already."""
-    raw, log = read_table(spark, data_dir, "obs_events"), parse.request_log(read_table(spark, data_dir, "obs_events"))
+    raw = read_table(spark, data_dir, "obs_events")
     if not sinks.path_exists(spark, os.path.join(root, "request_quarantine")):
         jobs.ingest_request_log(spark, data_dir, root)
+    log = jobs.read_all_requests(spark, root)
     trends = rollups.daily_user_trends(log).withColumn("event_date", F.to_date("day_bucket"))
     access = read_table(spark, data_dir, "access_log")
     last = datetime(9999, 12, 30)
@@ -161,8 +162,6 @@ def _fill_user_tables(spark: SparkSession, data_dir: str, root: str) -> None:
 
 TRENDS_SCHEMA = ("day_bucket timestamp_ntz, service_name string, user_name string, request_count bigint, "
                  "avg_latency_ms double, max_latency_ms bigint, error_count bigint, event_date date")
-QUARANTINE_SCHEMA = ("event_timestamp timestamp_ntz, observed_timestamp timestamp_ntz, record string, "
-                     "record_attributes string, value string, reason string, event_date date")
 
 
 def erase_user(spark: SparkSession, data_dir: str, store: str | None = None,
@@ -183,7 +182,7 @@ def erase_user(spark: SparkSession, data_dir: str, store: str | None = None,
         ("obs_events", "obs_events", SCHEMAS["obs_events"] + ", event_date date", "event_date", logged, True),
         ("access_log", "access_log", SCHEMAS["access_log"] + ", event_date date", "event_date", named, True),
         ("typed_requests", "request_log", jobs.INGEST_SCHEMA, "event_date", named, True),
-        ("quarantine", "request_quarantine", QUARANTINE_SCHEMA, "event_date", logged, True),
+        ("quarantine", "request_quarantine", jobs.QUARANTINE_SCHEMA, "event_date", logged, True),
         ("daily_user_rollup", "daily_search_metrics", jobs.DAILY_USER_SCHEMA, "metric_date", named, False),
         ("daily_user_trends", "daily_user_trends", TRENDS_SCHEMA, "event_date", named, False)]
     report = []

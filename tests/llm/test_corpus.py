@@ -150,6 +150,26 @@ def test_only_a_group_larger_than_a_shard_is_split(spark, large):
     assert {t: len(h) for t, h in homes.items() if len(h) > 1} == {"big": 3}
 
 
+def test_every_round_cuts_fewer_links(spark):
+    texts = [f"t{i}" for i in range(300) for _ in range(2 + i % 5)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "place bigint, group string").selectExpr("xxhash64(place) place", "xxhash64(group) group")
+    groups = sharding.linked_groups(rows, 8)
+    cut, settled = [sharding.cut_links(groups)], 0
+    # Half of the shards are nearly full, so groups there have to move on.
+    for after in sharding.propagate(groups, [20, 30, 40, 50, 250, 250, 250, 310], len(texts)):
+        cut.append(sharding.cut_links(after))
+        settled += after.filter("home is not null").count()
+        assert after.filter("aggregate(held, 0L, (n, x) -> n + x) != members").count() == 0
+    assert len(cut) > 2 and cut == sorted(cut, reverse=True) and cut[-1] < cut[0] / 20 and settled > 290
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["group", "place", "home", "held", "lane", "members", "doc"]
+    rows = spark.createDataFrame([(i // 2, i, i, i, i, i, i) for i in range(20)], ", ".join(f"{n} bigint" for n in names))
+    placed = sharding.assign_shards(rows, "group").select(*names).collect()
+    assert sorted(map(tuple, placed)) == [(i // 2, i, i, i, i, i, i) for i in range(20)]
+
+
 def test_plans_use_every_length_once():
     rng = random.Random(2)
     counts = Counter(rng.choice([2048, rng.randrange(1, 2049), rng.randrange(1, 200)]) for _ in range(3_000))

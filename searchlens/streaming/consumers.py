@@ -10,18 +10,18 @@ replayed after a failure overwrites its own output instead of adding to it.
 * ``stream_rollups``: keeps the stored rollups current. Each batch adds its
   own requests as mergeable figures and rebuilds only the dates it touched
   from them, so late events are always counted.
-* ``stream_alerts``: the latency, slow-count, error-rate, volume and
-  user-volume rules as windowed aggregations with a 3-minute lateness
-  allowance, each rule's window evaluations appended to its own table, and a
-  second query that folds them into alert state with the same transition
-  rule as the batch fold.
+* ``stream_alerts``: the latency, slow-count, error-rate and volume rules as
+  windowed aggregations with a 3-minute lateness allowance, the user-volume
+  rule from stored counts with the same allowance, each rule's window
+  evaluations appended to its own table, and a second query that folds them
+  into alert state with the same transition rule as the batch fold.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -178,7 +178,7 @@ def _evaluations(rows: DataFrame, name: str, fires, key, observed, threshold: fl
     return out if resolves else out.filter(F.col("action") == "FIRE")
 
 
-def _windowed_rules(req: DataFrame, volume_limit: int, user_limit: int) -> dict[str, DataFrame]:
+def _windowed_rules(req: DataFrame, volume_limit: int) -> dict[str, DataFrame]:
     """The continuous rules over a watermarked request stream; each emits a
     window's evaluation once the watermark passes the window's end.
 
@@ -197,8 +197,6 @@ def _windowed_rules(req: DataFrame, volume_limit: int, user_limit: int) -> dict[
         F.percentile("response_time_ms", 0.95, F.col("n")).alias("p"))
     halves = req.groupBy(F.window("event_time", "30 minutes")).agg(F.count(F.lit(1)).alias("n"))
     volume = halves.groupBy(overlapping(halves, "1 hour", "30 minutes")).agg(F.sum("n").alias("n"))
-    minutes = req.groupBy(F.window("event_time", "2 minutes"), "user_name").agg(F.count(F.lit(1)).alias("n"))
-    users = minutes.groupBy(overlapping(minutes, "1 hour", "2 minutes"), "user_name").agg(F.sum("n").alias("n"))
     none = F.lit(None)
     return {
         "slow_count": _evaluations(slow, "slow_count", F.col("n") > 5, none, F.col("n"), 5.0, True),
@@ -206,11 +204,62 @@ def _windowed_rules(req: DataFrame, volume_limit: int, user_limit: int) -> dict[
         "latency_p95": _evaluations(latency, "latency_p95", F.col("p") > 3000, F.col("service_name"), F.col("p"),
                                     3000.0, False),
         "volume_cap": _evaluations(volume, "volume_cap", F.col("n") > volume_limit, none, F.col("n"), volume_limit, True),
-        "user_volume": _evaluations(users, "user_volume", F.col("n") > user_limit, F.col("user_name"), F.col("n"),
-                                    user_limit, False),
     }
 
 
+LONG_AGO = -(1 << 55)  # in microseconds, before any request
+USER_STEPS_SCHEMA = "step timestamp, user_name string, n bigint, newest timestamp, batch_id bigint"
+
+
+def busy_user_hours(steps: DataFrame, limit: int) -> DataFrame:
+    """The hours, ending every 2 minutes, in which a user sent more than
+    ``limit`` requests. ``steps`` counts a user's requests (n) from ``step`` on
+    for 2 minutes; repeated steps add up.
+
+    Every step lies in 30 hours. It enters them only if its user sent more than
+    ``limit`` requests in all these hours together, else none of them counts."""
+    around = Window.partitionBy("user_name").orderBy(F.unix_seconds("step")).rangeBetween(-58 * 60, 58 * 60)
+    dense = steps.withColumn("_around", F.sum("n").over(around)).filter(F.col("_around") > limit)
+    hours = dense.groupBy(F.window("step", "1 hour", "2 minutes"), "user_name").agg(F.sum("n").alias("n"))
+    return hours.filter(F.col("n") > limit)
+
+
+def consume_user_volume(req: DataFrame, root: str, lateness: str, limit: int) -> None:
+    """The user-volume rule: each batch stores its requests per user and 2
+    minutes, then evaluates the hours that have closed since the batch before.
+
+    An hour is closed once a request is newer than its end by ``lateness``;
+    requests that come later still are left out, as in the other rules."""
+    spark = req.sparkSession
+    path = os.path.join(root, "user_steps")
+    closed_to = F.unix_micros(F.max("newest") - F.expr(f"interval {lateness}"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = sinks.read_stored(spark, path, USER_STEPS_SCHEMA).filter(F.col("batch_id") < batch_id)
+        last = stored.agg(closed_to).first()[0]
+        before = F.timestamp_micros(F.lit(LONG_AGO if last is None else last))
+        own = (batch.groupBy(F.window("event_time", "2 minutes"), "user_name")
+                    .agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("newest"))
+                    .filter(F.col("window.end") > before)
+                    .select(F.col("window.start").alias("step"), "user_name", "n", "newest",
+                            F.lit(batch_id).cast("long").alias("batch_id")))
+        sinks.replace_partitions(own, path, "batch_id")
+        steps = sinks.read_stored(spark, path, USER_STEPS_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        now = F.timestamp_micros(F.lit(steps.agg(closed_to).first()[0]))
+        hours = busy_user_hours(steps.filter(F.col("step") > before - F.expr("interval 1 hour")), limit)
+        closed = hours.filter((F.col("window.end") > before) & (F.col("window.end") <= now))
+        fired = _evaluations(closed, "user_volume", F.lit(True), F.col("user_name"), F.col("n"), limit, False)
+        sinks.replace_partitions(_firings(fired).withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                 os.path.join(root, "alert_firings", "user_volume"), "batch_id")
+
+    _run(req.writeStream.foreachBatch(write_batch), os.path.join(root, "_checkpoints", "rule_user_volume"))
+
+
+def _firings(evaluations: DataFrame) -> DataFrame:
+    return evaluations.select("alert_name", F.col("t").cast("timestamp_ntz").alias("evaluated_at"), "alert_key",
+                              "observed", "threshold", "action")
+
+
 def request_stream(spark: SparkSession, data_dir: str, lateness: str = "3 minutes",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Request rows (defaults on) with a zoned event time for watermarking."""
@@ -229,13 +278,13 @@ def consume_alerts(spark: SparkSession, data_dir: str, root: str, lateness: str
 
     Each rule has its own file sink (a sink's commit log owns its folder)."""
     req = request_stream(spark, data_dir, lateness)
-    for name, rule in _windowed_rules(req, volume_limit, user_limit).items():
-        out = rule.select("alert_name", F.col("t").cast("timestamp_ntz").alias("evaluated_at"), "alert_key",
-                          "observed", "threshold", "action")
-        builder = out.writeStream.outputMode("append").format("parquet").option(
+    for name, rule in _windowed_rules(req, volume_limit).items():
+        builder = _firings(rule).writeStream.outputMode("append").format("parquet").option(
             "path", os.path.join(root, "alert_firings", name))
         _run(builder, os.path.join(root, "_checkpoints", f"rule_{name}"))
-    streams = [spark.readStream.schema(FIRING_SCHEMA).parquet(os.path.join(root, "alert_firings", name))
+    consume_user_volume(req, root, lateness, user_limit)
+    # The folder's partition column comes with its rows.
+    streams = [spark.readStream.schema(FIRING_SCHEMA).parquet(os.path.join(root, "alert_firings", name)).drop("batch_id")
                for name in RULES]
     firings = streams[0]
     for other in streams[1:]:
@@ -286,7 +335,8 @@ def current_alert_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_firings(spark: SparkSession, root: str) -> DataFrame:
-    parts = [sinks.read_stored(spark, os.path.join(root, "alert_firings", name), FIRING_SCHEMA) for name in RULES]
+    parts = [sinks.read_stored(spark, os.path.join(root, "alert_firings", name), FIRING_SCHEMA).drop("batch_id")
+             for name in RULES]
     out = parts[0]
     for other in parts[1:]:
         out = out.unionByName(other)

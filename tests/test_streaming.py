@@ -126,3 +126,32 @@ def test_volume_rules_fire_in_every_hour_above_their_limit(spark):
     assert sorted(r.evaluated_at for r in fired if r.alert_name == "volume_cap") == above(30, 30) != []
     busy = sorted((r.evaluated_at, r.alert_key) for r in fired if r.alert_name == "user_volume")
     assert busy == [(e, "busy") for e in above(25, 2, "busy")] != []
+
+
+def test_user_hours_add_up_over_batches_and_leave_out_late_requests(spark):
+    # Made-up requests of two users in three arriving files; the last file brings some that are too late.
+    root, store = tempfile.mkdtemp(prefix="hours-src-"), tempfile.mkdtemp(prefix="hours-store-")
+    start = datetime(2025, 3, 31, 10)
+    arrivals = [[(start + timedelta(seconds=40 * i), "ann") for i in range(60)] + [(start, "bob")],
+                [(start + timedelta(seconds=40 * i), "ann") for i in range(60, 90)] + [(start + timedelta(minutes=90), "bob")],
+                [(start + timedelta(minutes=20), "ann")] * 9 + [(start + timedelta(hours=5), None)]]
+    for rows in arrivals:
+        log = events.raw_log(spark, [events.request(t, user=user) for t, user in rows])
+        log.coalesce(1).write.mode("append").parquet(os.path.join(root, "obs_events.parquet"))
+        consumers.consume_alerts(spark, root, store, user_limit=45)
+    times = [t for rows in arrivals[:2] for t, user in rows if user == "ann"]
+    ends = [start + timedelta(minutes=2 * i) for i in range(120)]
+    counts = {e: sum(e - timedelta(hours=1) <= t < e for t in times) for e in ends}
+    fired = consumers.stored_firings(spark, store).filter("alert_name = 'user_volume'").collect()
+    assert sorted((r.evaluated_at, r.observed) for r in fired) == [(e, n) for e, n in counts.items() if n > 45] != []
+
+
+def test_rare_users_take_little_room_in_the_store(spark):
+    # Made-up requests, each of another user.
+    root, store = tempfile.mkdtemp(prefix="users-src-"), tempfile.mkdtemp(prefix="users-store-")
+    start = datetime(2025, 3, 31)
+    rows = [events.request(start + timedelta(seconds=5 * i), user=f"user_{i}") for i in range(5_000)]
+    events.raw_log(spark, rows).coalesce(1).write.parquet(os.path.join(root, "obs_events.parquet"))
+    consumers.consume_alerts(spark, root, store)
+    size = sum(os.path.getsize(os.path.join(folder, f)) for folder, _, files in os.walk(store) for f in files)
+    assert size < 200 * len(rows)

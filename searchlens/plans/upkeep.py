@@ -8,8 +8,12 @@ input tables, and keep what they store under ``store``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,22 +146,32 @@ def repair_daily_rollup(spark: SparkSession, data_dir: str, store: str | None =
 
 # Erasure of a user
 
+def _at_once(tasks: list[Callable]) -> list:
+    """The results of independent jobs, run at the same time: the cores that
+    one leaves idle, as in its last tasks, work for the others."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        return [started.result() for started in [pool.submit(inheritable_thread_target(task)) for task in tasks]]
+
+
 def _fill_user_tables(spark: SparkSession, data_dir: str, root: str) -> None:
     """Store every table that names users, from the whole log, unless it is stored already."""
-    raw = read_table(spark, data_dir, "obs_events")
-    if not sinks.path_exists(spark, os.path.join(root, "request_quarantine")):
-        jobs.ingest_request_log(spark, data_dir, root)
+    def fill(name: str, rows: Callable[[], DataFrame], day: str, raw_rows: bool) -> None:
+        if not sinks.path_exists(spark, os.path.join(root, name)):
+            stored_days.replace_days(rows(), os.path.join(root, name), day, raw_rows=raw_rows)
+
+    def ingest() -> None:
+        if not sinks.path_exists(spark, os.path.join(root, "request_quarantine")):
+            jobs.ingest_request_log(spark, data_dir, root)
+
+    def copy(name: str, moment: str) -> None:
+        fill(name, lambda: read_table(spark, data_dir, name).withColumn("event_date", F.to_date(moment)), "event_date", True)
+
+    _at_once([ingest, lambda: copy("obs_events", "timestamp"), lambda: copy("access_log", "query_start_time")])
     log = jobs.read_all_requests(spark, root)
-    trends = rollups.daily_user_trends(log).withColumn("event_date", F.to_date("day_bucket"))
-    access = read_table(spark, data_dir, "access_log")
     last = datetime(9999, 12, 30)
-    for name, rows, day, raw_rows in [
-            ("obs_events", raw.withColumn("event_date", F.to_date("timestamp")), "event_date", True),
-            ("access_log", access.withColumn("event_date", F.to_date("query_start_time")), "event_date", True),
-            ("daily_search_metrics", rollups.daily_user_rollup(log, None, last), "metric_date", False),
-            ("daily_user_trends", trends, "event_date", False)]:
-        if not sinks.path_exists(spark, os.path.join(root, name)):
-            stored_days.replace_days(rows, os.path.join(root, name), day, raw_rows=raw_rows)
+    _at_once([lambda: fill("daily_search_metrics", lambda: rollups.daily_user_rollup(log, None, last), "metric_date", False),
+              lambda: fill("daily_user_trends", lambda: rollups.daily_user_trends(log).withColumn(
+                  "event_date", F.to_date("day_bucket")), "event_date", False)])
 
 
 TRENDS_SCHEMA = ("day_bucket timestamp_ntz, service_name string, user_name string, request_count bigint, "
@@ -185,8 +199,8 @@ def erase_user(spark: SparkSession, data_dir: str, store: str | None = None,
         ("quarantine", "request_quarantine", jobs.QUARANTINE_SCHEMA, "event_date", logged, True),
         ("daily_user_rollup", "daily_search_metrics", jobs.DAILY_USER_SCHEMA, "metric_date", named, False),
         ("daily_user_trends", "daily_user_trends", TRENDS_SCHEMA, "event_date", named, False)]
-    report = []
-    for label, name, schema, day, user, raw_rows in tables:
+
+    def erase(label: str, name: str, schema: str, day: str, user: Column, raw_rows: bool) -> tuple[str, int, int, int]:
         path = os.path.join(root, name)
         stored = stored_days.read_days(spark, path, schema, day)
         theirs = F.coalesce(F.lower(user) == F.lower(F.lit(user_name)), F.lit(False))
@@ -196,5 +210,7 @@ def erase_user(spark: SparkSession, data_dir: str, store: str | None = None,
             stored_days.replace_listed_days(stored.filter(~theirs), path, day, touched, raw_rows)
         left = stored_days.read_days(spark, path, schema, day).count()
         before = sum(r["n"] for r in per_day)
-        report.append((label, before, before - left, left))
+        return label, before, before - left, left
+
+    report = _at_once([partial(erase, *table) for table in tables])
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")

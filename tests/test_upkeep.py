@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -59,7 +60,7 @@ def test_a_second_repair_finds_nothing_until_requests_arrive_late(spark, tmp_pat
     assert {r.metric_date.day: r.total_requests for r in stored} == {11: 2, 12: 1}
 
 
-def test_a_second_erasure_removes_nothing(spark, tmp_path):
+def test_a_second_erasure_removes_nothing(spark, tmp_path, monkeypatch):
     # Made-up events and accesses; the same person is written in two ways.
     log = [events.request(f"2025-03-{day} 08:00:00", user=user, value_text=text) for day in (10, 11)
            for user, text in [("Ann", None), ("ANN", '{"cut'), ("ann ", None), ("bob", None), (None, None)]]
@@ -70,6 +71,9 @@ def test_a_second_erasure_removes_nothing(spark, tmp_path):
     def erase():
         return {r[0]: tuple(r)[1:] for r in upkeep.erase_user(spark, str(tmp_path), str(tmp_path / "store"), "ann").collect()}
 
+    # The tables are cleaned at the same time: each waits here for the other five.
+    every, replace = threading.Barrier(6, timeout=60), upkeep.stored_days.replace_listed_days
+    monkeypatch.setattr(upkeep.stored_days, "replace_listed_days", lambda *given: (every.wait(), replace(*given)))
     assert erase() == {"obs_events": (10, 4, 6), "access_log": (2, 1, 1), "typed_requests": (8, 2, 6), "quarantine": (2, 2, 0),
                        "daily_user_rollup": (10, 4, 6), "daily_user_trends": (10, 4, 6)}
     assert {removed for _, removed, _ in erase().values()} == {0}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm import (exact_dedup, fingerprints, language, lm_scoring, mixing, ngram_join, packing, pii,
                             revisits, sharding, tokens)
-from searchlens.llm.common import DOCUMENTS
+from searchlens.llm.common import DOCUMENTS, number_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -314,3 +314,18 @@ def test_empty_tables_give_empty_results(empty):
                packing.pack_documents(empty, path), sharding.assign_shards(empty, "source"), pii.find_personal_data(empty),
                fingerprints.fingerprint_documents(empty), language.keep_known_languages(empty)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_numbered_rows_are_shuffled_once(spark):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = spark.range(900).selectExpr("nullif(id % 3, 0) AS g", "id", "string(id) AS payload")
+        numbered = number_rows(rows, ["g"], ["id"], 900, "n")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        found = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert sorted((r.g or 0, r.n) for r in found) == [(g, n) for g in range(3) for n in range(300)]
+    # The rows once; their counts for the sum per bucket, for the starts and for the join.
+    assert plan.count("Exchange hashpartitioning") == 4

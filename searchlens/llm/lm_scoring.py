@@ -57,8 +57,11 @@ def _runs(batches):
     """(rows without text, word hashes, where each row's words start), for
     about RUN_WORDS words and rows at a time."""
     def joined():
-        return (pd.concat(rows, ignore_index=True), np.concatenate(words),
-                np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+        run = (pd.concat(rows, ignore_index=True), np.concatenate(words),
+               np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+        for parts in (rows, words, sizes):
+            parts.clear()
+        return run
 
     rows, words, sizes, held = [], [], [], 0
     for batch in batches:
@@ -71,7 +74,7 @@ def _runs(batches):
             held += len(found) + b - a
             if held >= RUN_WORDS:
                 yield joined()
-                rows, words, sizes, held = [], [], [], 0
+                held = 0
     if rows:
         yield joined()
 
@@ -136,19 +139,14 @@ def fit_models(docs: DataFrame) -> Models:
                   np.array(sums[1:3], dtype=np.float64), np.array(sums[3:5], dtype=np.float64))
 
 
-def _losses(words: np.ndarray, starts: np.ndarray, counts: np.ndarray, pair_counts: np.ndarray,
-            vocabulary: int, kept: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Negative log-probability of every word in both models. ``counts`` has a
-    row per word, ``pair_counts`` one per distinct pair in order of hashes."""
-    counts = np.where(counts[:, 1:] > 0, counts, totals - kept)
+def _losses(counts: np.ndarray, second: np.ndarray, together: np.ndarray, vocabulary: int, total: float) -> np.ndarray:
+    """Negative log-probability of every word in one model. ``second`` lists the
+    words that end a pair, ``together`` the uses of these pairs."""
     # The vocabulary and one place for all other words.
-    single = (counts + 1.0) / (totals + vocabulary + 1.0)
-    chance = single.copy()
-    pairs, second = _pairs(words, starts)
-    together = pair_counts[np.unique(pairs, return_inverse=True)[1]]
-    before = np.maximum(counts[second - 1], 1.0)
-    chance[second] = BIGRAM_WEIGHT * np.minimum(together / before, 1.0) + (1 - BIGRAM_WEIGHT) * single[second]
-    return -np.log(chance)
+    chance = (counts + 1.0) / (total + vocabulary + 1.0)
+    chance[second] = (BIGRAM_WEIGHT * np.minimum(together / np.maximum(counts[second - 1], 1.0), 1.0)
+                      + (1 - BIGRAM_WEIGHT) * chance[second])
+    return -np.log(chance, out=chance)
 
 
 def score_documents(docs: DataFrame, models: Models) -> DataFrame:
@@ -159,7 +157,7 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     and score. Repeated rows give repeated results.
     """
     ship_package(docs.sparkSession)
-    blocks, sums = models.blocks, (models.vocabulary, models.kept, models.totals)
+    blocks, vocabulary, models_kept, models_total = models.blocks, models.vocabulary, models.kept, models.totals
 
     def ask(batches):
         first = TaskContext.get().partitionId() << 32
@@ -193,13 +191,20 @@ def score_documents(docs: DataFrame, models: Models) -> DataFrame:
     def score(_, group):
         run = group[group["length"] == 0].iloc[0]
         group = group.sort_values("block")
-        single, paired = (np.stack([np.concatenate([_unpack(x, np.int64) for x in group.loc[group["length"] == n, c]])
-                                    for c in ("target", "background")], axis=1).astype(np.float64) for n in (1, 2))
+
+        def told(length, model):
+            return np.concatenate([_unpack(x, np.int64) for x in group.loc[group["length"] == length, model]])
+
         places, sizes = _unpack(run["places"], np.uint32), _unpack(run["sizes"], np.int64)
-        words, starts = _unpack(run["grams"], np.uint64)[places], np.concatenate([[0], np.cumsum(sizes)])
-        losses = _losses(words, starts, single[places], paired, *sums)
+        pairs, second = _pairs(_unpack(run["grams"], np.uint64)[places], np.concatenate([[0], np.cumsum(sizes)]))
+        pairs = np.unique(pairs, return_inverse=True)[1]
         row = np.repeat(np.arange(len(sizes)), sizes)
-        means = [np.bincount(row, weights=losses[:, i], minlength=len(sizes)) / np.maximum(sizes, 1) for i in (0, 1)]
+        known, means = told(1, "background") > 0, []
+        # One model at a time: a run's arrays are the worker's largest.
+        for model, kept, total in zip(("target", "background"), models_kept, models_total):
+            counts = np.where(known, told(1, model), total - kept)[places]
+            losses = _losses(counts, second, told(2, model)[pairs], vocabulary, total)
+            means.append(np.bincount(row, weights=losses, minlength=len(sizes)) / np.maximum(sizes, 1))
         ids = pd.arrays.IntegerArray(_unpack(run["ids"], np.int64), np.frombuffer(run["missing"], dtype=bool).copy())
         return pd.DataFrame({"doc_id": ids, "words": sizes, "target_loss": means[0], "background_loss": means[1]})
 

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -282,6 +283,16 @@ def test_scores_tell_held_out_target_texts_apart(spark):
     assert max(s for good, s in held if good) < min(s for good, s in held if not good)
 
 
+def test_losses_take_a_few_arrays_of_the_run(spark):
+    n = 200_000
+    counts, second, together = np.arange(n), np.arange(1, n), np.ones(n - 1, dtype=np.int64)
+    tracemalloc.start()
+    losses = lm_scoring._losses(counts, second, together, n, 1.0 * n)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(losses) == n and peak < 7 * counts.nbytes
+
+
 def test_rare_words_count_however_large_the_corpus(spark):
     # Made-up words, each used twice, beside four million uses of another one.
     few = [(1, "alpha beta", True), (2, "alpha beta", True), (3, "gamma delta", False), (4, "gamma delta", False)]

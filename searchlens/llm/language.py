@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,9 @@ def fit_letter_model(docs: DataFrame, rows: int = LABELLED_ROWS) -> LetterModel:
     labelled = docs.filter("lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    shares = docs.sparkSession.createDataFrame([(x, rows / n) for x, n in sizes.items()], "lang string, share double")
+    # From a list of rows, Spark would start more Python workers on the executors only to read it.
+    shares = docs.sparkSession.createDataFrame(pa.table({
+        "lang": pa.array(sizes, pa.string()), "share": pa.array([rows / n for n in sizes.values()], pa.float64())}))
     place = F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(1 << 40)) / F.lit(float(1 << 40))
     sample = (labelled.join(F.broadcast(shares), "lang").filter(place < F.col("share"))
               .select("lang", whole_text().alias("text")).toPandas())

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from searchlens.llm.common import materialize, number_rows
 from searchlens.llm.tokens import token_pieces
 
 SEQUENCE_TOKENS = 2048
+PLACES = ["_length", "_first", "_end", "_sequence", "offset"]
 
 
 def exact_complement(gap: int, left: Counter) -> tuple[int, ...] | None:
@@ -126,8 +129,9 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     if any(n is None or not 1 <= n <= size for n in counts):
         raise ValueError(f"piece lengths must be between 1 and {size}")
-    places = spark.createDataFrame(placement_rows(plan_sequences(counts, size)),
-                                   "_length bigint, _first bigint, _end bigint, _sequence bigint, offset bigint")
+    # From a list of rows, Spark would start more Python workers on the executors only to read it.
+    rows = np.array(placement_rows(plan_sequences(counts, size)), dtype=np.int64).reshape(-1, len(PLACES))
+    places = spark.createDataFrame(pa.table(dict(zip(PLACES, rows.T))))
     numbered = number_rows(pieces, ["length"], ["doc_id", "piece"], sum(counts.values()), "_number")
     # The plan has a few rows per distinct length, at most some tens of thousands.
     placed = numbered.join(F.broadcast(places), (F.col("length") == F.col("_length"))

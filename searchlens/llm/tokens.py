@@ -25,6 +25,9 @@ from searchlens.llm.common import ship_package, whole_text
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PIECES_WITH_IDS = PIECES + ", ids binary"
 
+FRAME_ROWS = 2_000  # pieces that a task hands over at a time
+FRAME_BYTES = 1 << 20  # the same in bytes of their ids
+
 WORD_END = "</w>"
 LETTERS = "a-zªµºß-öø-ÿ"  # up to U+00FF, after lower-casing
 DIGITS = "0-9²³¹¼½¾"
@@ -119,16 +122,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int, end_id:
     def cut(batches):
         tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = tokenizer.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at:at + step]
                     row = (doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part))
                     rows.append(row + (part,) if with_ids else row)
-                if len(rows) >= 2_000:
-                    yield frame(rows)
-                    rows = []
+                    held += len(part) * with_ids
+                    if len(rows) >= FRAME_ROWS or held >= FRAME_BYTES:
+                        yield frame(rows)
+                        rows, held = [], 0
             yield frame(rows)
 
     def frame(rows):

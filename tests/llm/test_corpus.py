@@ -198,6 +198,22 @@ def test_packed_pieces_give_back_the_tokens(docs, rows):
     assert ids == {i: plain.encode(t or "", add_special_tokens=False).ids + [0] for i, t, *_ in rows}
 
 
+def test_language_shares_are_read_without_python_workers(spark, docs, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("rows of a list are read by Python workers")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", refuse)
+    assert language.fit_letter_model(docs).languages == ["en", "und"]
+
+
+def test_places_are_read_without_python_workers(spark):
+    pieces = spark.range(30).selectExpr("id AS doc_id", "0 AS piece", "id % 7 + 1 AS length")
+    packed = packing.pack_pieces(pieces, 8)
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan and "LocalRelation" in plan
+    assert packed.count() == 30
+
+
 def test_the_pipeline_returns_token_ids(spark, docs):
     packed = corpus_pipeline.packed_sequences(spark, docs, "").collect()
     assert packed and all(len(r.ids) == 4 * r.length for r in packed)
